@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sideline.learn import gram
 from sideline.learn import pipelines as pl
 from sideline.operators import scaling
 
@@ -52,20 +53,22 @@ def linear_prediction(scaler, features, coefs, intercept):
 def lasso_sweep(train: DataFrame, graded: DataFrame, features, alphas, label: str = "margin"):
     """[(alpha, games, hit_rate, best)]: fit each penalty, grade all in one pass.
 
-    ``graded`` carries the differentials, ``home_line`` and ``covered``.  A
-    predicted margin above the line picks the away side (0), otherwise home.
+    The features are z-scored on ``train``; one aggregate gives their
+    sufficient statistics and every penalty is solved from them.  ``graded``
+    carries the differentials, ``home_line`` and ``covered``; a predicted
+    margin above the line picks the away side (0), otherwise home.  The best
+    penalty has the highest hit rate, the earliest in ``alphas`` on ties.
     """
-    n = train.count()
     scaler = scaling.fit_scaler(train, features)
+    zs = [scaler.column(f) for f in features]
+    st = gram.stats_by(train, zs, F.col(label)).get(None)
     preds = []
     for a in alphas:
-        if n == 0:
+        if st is None or st.n < 2:
             preds.append(None)
             continue
-        model = Pipeline(stages=[pl.scaler_stage(scaler), pl.assembler(features),
-                                    pl.lasso(a, label)]).fit(train)
-        coefs, icpt = pl.linear_terms(model, features)
-        preds.append(linear_prediction(scaler, features, coefs, icpt))
+        beta, c = gram.lasso_from_stats(st, a)
+        preds.append(gram.linear_column(zs, beta, c))
     aggs = [F.count(F.lit(1)).alias("games")]
     for i, p in enumerate(preds):
         if p is None:
@@ -82,6 +85,17 @@ def lasso_sweep(train: DataFrame, graded: DataFrame, features, alphas, label: st
     return [(float(a), int(games), rates[i], i == best) for i, a in enumerate(alphas)]
 
 
+def lasso_margin_model(train: DataFrame, features, alpha: float, label: str = "margin"):
+    """(prediction column, scaler) of a Lasso margin model fitted from sufficient statistics."""
+    scaler = scaling.fit_scaler(train, features)
+    zs = [scaler.column(f) for f in features]
+    st = gram.stats_by(train, zs, F.col(label)).get(None)
+    if st is None or st.n < 2:
+        return None, scaler
+    beta, c = gram.lasso_from_stats(st, alpha)
+    return gram.linear_column(zs, beta, c), scaler
+
+
 def _accuracy(model, df: DataFrame, label: str):
     row = model.transform(df).agg(
         F.count(F.lit(1)).alias("n"),

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 
 from sideline.learn import pipelines as pl
@@ -270,7 +271,7 @@ def sweep_by_hit_rate(spark: SparkSession, data_dir: str, alphas=SWEEP_ALPHAS,
 
 
 def learning_curve(spark: SparkSession, data_dir: str, rounds: int = 10, seed: int = 42,
-                   sizes=(0.1, 0.325, 0.55, 0.775, 1.0), parallelism: int = 4) -> DataFrame:
+                   sizes=(0.1, 0.325, 0.55, 0.775, 1.0), parallelism: int = 8) -> DataFrame:
     """Train/test accuracy of the linear SVM at five nested training sizes over shuffle rounds."""
     from sideline.learn.selection import curve_points
     t = cut_lineage(gj.training_differentials(spark, data_dir))
@@ -281,3 +282,59 @@ def learning_curve(spark: SparkSession, data_dir: str, rounds: int = 10, seed: i
     return spark.createDataFrame(
         res, "size double, n_train double, train_mean double, train_std double, "
              "test_mean double, test_std double")
+
+
+PCA_LASSO_ALPHAS = tuple(round(10 ** (k / 4), 8) for k in range(-16, 5))
+
+
+def pca_lasso_matrix(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
+                     alphas=PCA_LASSO_ALPHAS) -> DataFrame:
+    """Centre, rotate onto all principal components, Lasso with a cross-validated penalty.
+
+    Folds come from a hash of the row id and the seed.  One aggregate gives
+    each fold's sufficient statistics; every (penalty, fold) fit, including
+    the fold's own principal axes, is solved from them on the driver, and
+    the penalty with the least out-of-fold squared error wins (the smallest
+    on ties).  Each row is then scored by the model fitted without its fold,
+    as one column expression.
+    """
+    from sideline.learn import gram
+    from sideline.sources.files import scan_labeled_matrix as scan
+    from sideline.storage import read_table
+
+    raw = read_table(spark, data_dir, "labeled_matrix")
+    d = len(raw.columns) - 2
+    m = scan(raw).filter(~F.exists("features", lambda x: x.isNull()))
+    data = cut_lineage(sp.kfold_ids(m, k, seed, key=("row_id",)))
+    xs = [F.col("features")[i] for i in range(d)]
+    per_fold = gram.stats_by(data, xs, F.col("label"), "fold")
+    schema = "row_id bigint, fold int, prediction double"
+    if not per_fold:
+        return spark.createDataFrame([], schema)
+    total = None
+    for st in per_fold.values():
+        total = st if total is None else total + st
+    models = {}
+
+    def fit(train, alpha):
+        return gram.lasso_from_stats(train, alpha, gram.principal_axes(train))
+
+    errors = []
+    for alpha in alphas:
+        err = 0.0
+        for f, held in per_fold.items():
+            train = total - held
+            if train.n < 2:
+                continue
+            beta, c = fit(train, alpha)
+            err += held.sse(beta, c)
+        errors.append(err)
+    chosen = alphas[int(np.argmin(errors))]
+    for f, held in per_fold.items():
+        train = total - held
+        models[f] = fit(train, chosen) if train.n >= 2 else fit(total, chosen)
+    pred = None
+    for f, (beta, c) in models.items():
+        expr = gram.linear_column(xs, beta, c)
+        pred = F.when(F.col("fold") == f, expr) if pred is None else pred.when(F.col("fold") == f, expr)
+    return data.select("row_id", "fold", pred.alias("prediction"))
