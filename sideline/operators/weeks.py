@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sideline.operators.dedupe import one_per_key
+
 SEASON_KEY = ("league", "season")
 
 
@@ -37,8 +39,8 @@ def season_spans(games: DataFrame) -> DataFrame:
 
 def clean_overrides(overrides: DataFrame) -> DataFrame:
     """One override per (league, season, game_date)."""
-    return overrides.select("league", "season", "game_date", F.col("week").alias("override_week")) \
-        .dropDuplicates(["league", "season", "game_date"])
+    ov = overrides.select("league", "season", "game_date", F.col("week").alias("override_week"))
+    return one_per_key(ov, ["league", "season", "game_date"])
 
 
 def with_weeks(games: DataFrame, overrides: DataFrame) -> DataFrame:

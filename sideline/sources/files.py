@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.functions.parsing import nan_to_null
+from sideline.operators.dedupe import one_per_key
 
 CSV_OPTIONS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
                "nullValue": "", "emptyValue": "\"\"", "escape": "\"", "quoteAll": "false"}
@@ -56,5 +57,5 @@ def scan_labeled_matrix(matrix: DataFrame, id_col: str = "row_id", label: str =
     """
     feats = [c for c in matrix.columns if c not in (id_col, label)]
     arr = F.array(*[nan_to_null(F.col(c).cast("double")) for c in feats])
-    return matrix.dropDuplicates([id_col]).select(
+    return one_per_key(matrix, [id_col]).select(
         F.col(id_col).alias("row_id"), arr.alias("features"), F.col(label).cast("double").alias("label"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sideline.functions import parsing as P
+from sideline.operators.dedupe import one_per_key
 from sideline.schema import (GAME_COLUMNS, GAME_HEAD, GAME_KEY, RAW_GAME_FIELDS, RAW_SIDE_FIELDS,
                              SIDE_STAT_NAMES)
 
@@ -116,7 +117,7 @@ def export_rejects(raw: DataFrame) -> DataFrame:
     shuffled, to list a redelivered copy of a line once.
     """
     r = raw.select("export_file", "line_no", reject_reason(raw).alias("reason"))
-    return r.filter(F.col("reason").isNotNull()).dropDuplicates(["export_file", "line_no"])
+    return one_per_key(r.filter(F.col("reason").isNotNull()), ["export_file", "line_no"])
 
 
 def write_games(games: DataFrame, path: str) -> None:

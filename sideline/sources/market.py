@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from sideline.functions import parsing as P
+from sideline.operators.dedupe import one_per_key
 from sideline.schema import GAME_KEY
 
 
@@ -31,11 +32,6 @@ def name_key(c: Column) -> Column:
     return F.lower(F.regexp_replace(F.trim(nfc(c)), r"\s+", " "))
 
 
-def _key_only(c: Column) -> Column:
-    # For values already NFC-composed (keys of the other side).
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
-
-
 def is_pick_text(text: Column) -> Column:
     t = F.lower(F.trim(text))
     return t.startswith("pick") | (t == "pk")
@@ -70,9 +66,10 @@ def clean_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
     q = lines.select(
         "line_id", "book", "league", "game_date", "line_text", "total", "posted_at", "received_at",
         F.trim("home_team").alias("q_home"), F.trim("away_team").alias("q_away"),
-        name_key(F.col("home_team")).alias("hk"), name_key(F.col("away_team")).alias("ak"))
+        name_key(F.col("home_team")).alias("hk"), name_key(F.col("away_team")).alias("ak"),
+        name_key(P.line_favourite(F.col("line_text"))).alias("fk"))
     j = q.join(game_keys(games), ["league", "game_date", "hk", "ak"], "left")
-    fav = _key_only(nfc(P.line_favourite(F.col("line_text"))))
+    fav = F.col("fk")
     pts = P.line_points(F.col("line_text"))
     home_line = (F.when(is_pick_text(F.col("line_text")), F.lit(0.0))
                  .when(fav == F.col("hk"), -pts).when(fav == F.col("ak"), pts)
@@ -83,7 +80,7 @@ def clean_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
         F.when(matched, F.col("g_home")).otherwise(F.col("q_home")).alias("home_team"),
         F.when(matched, F.col("g_away")).otherwise(F.col("q_away")).alias("away_team"),
         home_line.alias("home_line"), "total", "posted_at", "received_at", matched.alias("matched"))
-    return out.dropDuplicates(["league", "game_date", "hk", "ak", "line_id"]).select(*CLEAN_COLUMNS)
+    return one_per_key(out, ["league", "game_date", "hk", "ak", "line_id"]).select(*CLEAN_COLUMNS)
 
 
 def unmatched(clean: DataFrame) -> DataFrame:
