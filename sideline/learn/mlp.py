@@ -1,11 +1,12 @@
-"""A feed-forward regression network trained with full-data gradient steps.
-
-MLlib has no neural regressor, so training is a short distributed loop:
-the rows live in Spark as cached NumPy blocks (one per partition); each
-step broadcasts the current weights, every partition computes the gradient
-of its rows with NumPy, and ``treeReduce`` sums the partial gradients so the
-driver receives one model-sized array per step.  The driver keeps only the
-weights and the Adam moments.
+"""Feed-forward networks (ReLU hidden layers) trained by distributed gradient steps.
+
+MLlib has no neural regressor, and its perceptron classifier takes only
+full-data steps, so training is a short distributed loop: the rows live in
+Spark as cached NumPy blocks (one per partition); each step broadcasts the
+current weights, every partition computes the gradient of its rows (all of
+them, or its share of a minibatch) with NumPy, and ``treeReduce`` sums the
+partial gradients so the driver receives one model-sized array per step.
+The driver keeps only the weights and the optimiser state.
 """
 
 from __future__ import annotations
@@ -37,11 +38,22 @@ def _forward(params, x):
     return acts
 
 
-def _grad_block(params, x, y):
-    """(sum of squared errors, gradient of 0.5 * sum of squared errors) for one block."""
+def _grad_block(params, x, y, loss):
+    """(summed loss, gradient of the summed loss) for one block of rows.
+
+    ``loss`` is 'squared' (half squared error on a linear output) or
+    'logistic' (log loss on a sigmoid output); both give the output delta
+    prediction - y.
+    """
     acts = _forward(params, x)
     out = acts[-1][:, 0]
-    err = out - y
+    if loss == "logistic":
+        p = 1.0 / (1.0 + np.exp(-np.clip(out, -35, 35)))
+        err = p - y
+        value = float(-(y * np.log(p + 1e-12) + (1 - y) * np.log(1 - p + 1e-12)).sum())
+    else:
+        err = out - y
+        value = float(0.5 * err @ err)
     grads = [None] * len(params)
     delta = err[:, None]
     n_layers = len(params) // 2
@@ -50,30 +62,51 @@ def _grad_block(params, x, y):
         grads[2 * k + 1] = delta.sum(axis=0)
         if k > 0:
             delta = (delta @ params[2 * k].T) * (acts[k] > 0)
-    return float(err @ err), grads
+    return value, grads
 
 
-def predict_array(params, x: np.ndarray) -> np.ndarray:
-    return _forward(params, x)[-1][:, 0]
+def predict_array(params, x: np.ndarray, loss: str = "squared") -> np.ndarray:
+    out = _forward(params, x)[-1][:, 0]
+    if loss == "logistic":
+        return 1.0 / (1.0 + np.exp(-np.clip(out, -35, 35)))
+    return out
 
 
-def train_regressor(df: DataFrame, features_col: str, label_col: str, hidden=(100, 100, 100),
-                    steps: int = 500, lr: float = 0.003, seed: int = 42):
-    """Fit the network on every row of ``df``; returns the list of weight arrays."""
+def _slice(block, step, batch, n_total, seed, pid):
+    """This partition's share of the minibatch of ``step``: a cyclic window of a fixed shuffle."""
+    x, y = block
+    m = len(y)
+    if batch is None or batch >= n_total:
+        return x, y
+    share = max(1, int(round(batch * m / n_total)))
+    order = np.random.default_rng(seed + 7919 * pid).permutation(m)
+    start = (step * share) % m
+    idx = order[np.arange(start, start + share) % m]
+    return x[idx], y[idx]
+
+
+def train(df: DataFrame, features_col: str, label_col: str, hidden=(100, 100, 100),
+          steps: int = 500, lr: float = 0.003, seed: int = 42, loss: str = "squared",
+          batch: int | None = None, optimizer: str = "adam"):
+    """Fit the network on the rows of ``df``; returns the list of weight arrays.
+
+    ``batch=None`` takes full-data steps; otherwise each step uses about
+    ``batch`` rows, drawn from every partition in proportion to its size.
+    """
     sc = df.sparkSession.sparkContext
     d = len(df.select(features_col).first()[0])
 
-    def to_block(rows):
+    def to_block(pid, rows):
         xs, ys = [], []
         for r in rows:
             xs.append(r[0])
             ys.append(r[1])
         if xs:
-            yield np.asarray(xs, dtype=np.float64), np.asarray(ys, dtype=np.float64)
+            yield pid, (np.asarray(xs, dtype=np.float64), np.asarray(ys, dtype=np.float64))
 
     blocks = df.select(features_col, F.col(label_col).cast("double")).rdd \
-        .mapPartitions(to_block).persist()
-    n = blocks.map(lambda b: len(b[1])).sum()
+        .mapPartitionsWithIndex(to_block).persist()
+    n = blocks.map(lambda b: len(b[1][1])).sum()
     params = _init([d, *hidden, 1], seed)
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
@@ -81,28 +114,46 @@ def train_regressor(df: DataFrame, features_col: str, label_col: str, hidden=(10
     try:
         for t in range(1, steps + 1):
             bc = sc.broadcast(params)
-            _, grads = blocks.map(lambda blk: _grad_block(bc.value, blk[0], blk[1])) \
+            rows, grads = blocks.map(
+                lambda b, t=t: (_slice(b[1], t, batch, n, seed, b[0]))) \
+                .map(lambda xy: (len(xy[1]), _grad_block(bc.value, xy[0], xy[1], loss)[1])) \
                 .treeReduce(lambda a, b: (a[0] + b[0], [ga + gb for ga, gb in zip(a[1], b[1])]))
             bc.unpersist(blocking=False)
             for i, g in enumerate(grads):
-                g = g / n
-                m[i] = b1 * m[i] + (1 - b1) * g
-                v[i] = b2 * v[i] + (1 - b2) * g * g
-                mh = m[i] / (1 - b1 ** t)
-                vh = v[i] / (1 - b2 ** t)
-                params[i] = params[i] - lr * mh / (np.sqrt(vh) + eps)
+                g = g / max(rows, 1)
+                if optimizer == "adagrad":
+                    v[i] = v[i] + g * g
+                    params[i] = params[i] - lr * g / (np.sqrt(v[i]) + eps)
+                else:
+                    m[i] = b1 * m[i] + (1 - b1) * g
+                    v[i] = b2 * v[i] + (1 - b2) * g * g
+                    mh = m[i] / (1 - b1 ** t)
+                    vh = v[i] / (1 - b2 ** t)
+                    params[i] = params[i] - lr * mh / (np.sqrt(vh) + eps)
     finally:
         blocks.unpersist()
     return params
 
 
-def predict_column(params, cols):
+def train_regressor(df: DataFrame, features_col: str, label_col: str, hidden=(100, 100, 100),
+                    steps: int = 500, lr: float = 0.003, seed: int = 42):
+    """Full-data steps on half squared error (a linear output)."""
+    return train(df, features_col, label_col, hidden, steps, lr, seed, "squared", None, "adam")
+
+
+def train_classifier(df: DataFrame, features_col: str, label_col: str, hidden=(300, 300, 300),
+                     steps: int = 1000, batch: int = 100, lr: float = 0.01, seed: int = 42):
+    """Minibatch Adagrad steps on log loss (a sigmoid output giving P(class 1))."""
+    return train(df, features_col, label_col, hidden, steps, lr, seed, "logistic", batch, "adagrad")
+
+
+def predict_column(params, cols, loss: str = "squared"):
     """An Arrow-batched pandas UDF scoring the network on the given feature columns."""
     weights = [p.copy() for p in params]
 
     @pandas_udf("double")
     def score(*series):
         x = np.column_stack([s.to_numpy(dtype=np.float64) for s in series])
-        return pd.Series(predict_array(weights, x))
+        return pd.Series(predict_array(weights, x, loss))
 
     return score(*cols)

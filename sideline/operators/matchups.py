@@ -18,7 +18,8 @@ MATCHUP_COLUMNS = ("league", "season", "game_date", "home_team", "away_team", "w
                    "played", "home_line", "home_score", "away_score") + DIFFS
 
 
-def matchup_features(weeks: DataFrame, form: DataFrame, min_week: int | None = 5) -> DataFrame:
+def matchup_features(weeks: DataFrame, form: DataFrame, min_week: int | None = 5,
+                     diff_of_stat=DIFF_OF_STAT) -> DataFrame:
     """Home form minus away form at the game's (league, season, week).
 
     Two equi-joins of the games onto the form table, one per side.  Both
@@ -28,7 +29,7 @@ def matchup_features(weeks: DataFrame, form: DataFrame, min_week: int | None = 5
     dropped game.
     """
     g = weeks if min_week is None else weeks.filter(F.col("week") >= min_week)
-    stats = [s for _, s in DIFF_OF_STAT]
+    stats = [s for _, s in diff_of_stat]
     home = form.select(F.col("league"), F.col("season"), F.col("week"),
                        F.col("team").alias("home_team"),
                        *[F.col(s).alias(f"h_{s}") for s in stats])
@@ -37,7 +38,7 @@ def matchup_features(weeks: DataFrame, form: DataFrame, min_week: int | None = 5
                        *[F.col(s).alias(f"a_{s}") for s in stats])
     j = g.join(home, ["league", "season", "week", "home_team"], "left") \
         .join(away, ["league", "season", "week", "away_team"], "left")
-    diffs = [(F.col(f"h_{s}") - F.col(f"a_{s}")).alias(d) for d, s in DIFF_OF_STAT]
+    diffs = [(F.col(f"h_{s}") - F.col(f"a_{s}")).alias(d) for d, s in diff_of_stat]
     return j.select(*MATCHUP_COLUMNS[:10], *diffs)
 
 

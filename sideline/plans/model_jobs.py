@@ -121,13 +121,22 @@ def fit_forest(spark: SparkSession, data_dir: str, trees: int = 500, seed: int =
 
 
 def fit_mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
-                       steps: int = 1000) -> DataFrame:
-    """Three 300-unit hidden layers on raw-yard EFF8 differentials; P(home win)."""
+                       steps: int = 1000, batch: int = 100, hidden=(300, 300, 300)) -> DataFrame:
+    """Three 300-unit hidden layers on raw-yard EFF8 differentials; P(home win).
+
+    1000 Adagrad steps of about 100 rows each, every partition giving its
+    share of each minibatch.
+    """
+    from sideline.learn import mlp
     data = _split_training(raw_yard_differentials(gj.stored_games(spark, data_dir)), seed)
-    preds, _ = fit_and_predict(
-        spark, data, EFF8, lambda n: pl.mlp_classifier(len(EFF8), steps=steps, seed=seed),
-        "probability")
-    return preds
+    train = data.filter(F.col("split") == "train")
+    if train.limit(1).count() == 0:
+        return _empty(spark)
+    scaler = scaling.fit_scaler(train, EFF8)
+    params = mlp.train_classifier(_scaled_array(train, scaler, EFF8), "x", "win", hidden,
+                                  steps, batch, seed=seed)
+    prob = mlp.predict_column(params, [scaler.column(f) for f in EFF8], "logistic")
+    return data.select(*GAME_KEY, "split", prob.alias("prediction"))
 
 
 def fit_ridge_path(spark: SparkSession, data_dir: str, alphas=RIDGE_ALPHAS) -> DataFrame:
@@ -338,3 +347,32 @@ def pca_lasso_matrix(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
         expr = gram.linear_column(xs, beta, c)
         pred = F.when(F.col("fold") == f, expr) if pred is None else pred.when(F.col("fold") == f, expr)
     return data.select("row_id", "fold", pred.alias("prediction"))
+
+
+SEARCH_CUTOFF = "2016-08-01"
+
+
+def model_search(spark: SparkSession, data_dir: str, cutoff: str = SEARCH_CUTOFF,
+                 generations: int = 5, population: int = 10, k: int = 5, seed: int = 42,
+                 model_dir: str | None = None) -> DataFrame:
+    """Leaderboard of an evolutionary pipeline search on volume differentials (margin label).
+
+    Every scored candidate is a row; the winner is refitted on all training
+    rows and saved, and its path is given on the best row.
+    """
+    from sideline.learn import search
+    schema = ("generation int, candidate int, pipeline string, cv_mse double, rank int, "
+              "best boolean, model_path string")
+    t = volume_differentials(gj.stored_games(spark, data_dir), cutoff)
+    data = cut_lineage(sp.kfold_ids(t, k, seed))
+    if data.limit(1).count() == 0:
+        return spark.createDataFrame([], schema)
+    board = search.evolve(data, VOL8, "margin", generations, population, k, seed)
+    order = sorted(board, key=lambda r: (r[3], r[0], r[1]))
+    winner = order[0][2]
+    out = model_dir or run_folder(spark, "search_winner")
+    search.build(search.genome_of(winner), VOL8, "margin", seed).fit(data).write().overwrite().save(out)
+    rank = {id(r): i + 1 for i, r in enumerate(order)}
+    rows = [(g, c, d, s, rank[id(r)], r is order[0], out if r is order[0] else None)
+            for r in board for (g, c, d, s) in [r]]
+    return spark.createDataFrame(rows, schema)

@@ -171,10 +171,15 @@ def neural_classifier_recipe(spark: SparkSession, data_dir: str, cutoff: str = g
     if train.limit(1).count() == 0:
         return _metrics(spark, name, [("holdout_accuracy", None, 0), ("hit_rate", None, 0),
                                       ("pushes", None, 0)])
-    model = pl.fit_scaled(train, EFF8, pl.mlp_classifier(len(EFF8), steps=steps, seed=seed))
-    hold, n_hold = _accuracy(model.transform(data.filter(F.col("split") == "test")), "prediction", "win")
-    fwd = model.transform(forward_matchups(spark, data_dir, cutoff)) \
-        .withColumn("p1", vector_to_array("probability")[1])
+    from sideline.learn import mlp
+    scaler = scaling.fit_scaler(train, EFF8)
+    params = mlp.train_classifier(train.withColumn("x", F.array(*[scaler.column(f) for f in EFF8])),
+                                  "x", "win", steps=steps, seed=seed)
+    prob = mlp.predict_column(params, [scaler.column(f) for f in EFF8], "logistic")
+    test = data.filter(F.col("split") == "test").withColumn(
+        "prediction", (prob >= 0.5).cast("double"))
+    hold, n_hold = _accuracy(test, "prediction", "win")
+    fwd = forward_matchups(spark, data_dir, cutoff).withColumn("p1", prob)
     rate, n, pushes, _ = _spread_metrics(fwd, "p1")
     return _metrics(spark, name, [("holdout_accuracy", hold, n_hold), ("hit_rate", rate, n),
                                   ("pushes", pushes, n)])
@@ -273,3 +278,40 @@ def logistic_selection_recipe(spark: SparkSession, data_dir: str, cutoff: str =
                          F.lit(keep).cast("int").alias("keep"), F.lit(float(c)).alias("c"),
                          "predicted_spread",
                          pick_side(F.col("predicted_spread"), F.col("home_line")).alias("pick"))
+
+
+def model_search_recipe(spark: SparkSession, data_dir: str, cutoff: str = mj.SEARCH_CUTOFF,
+                        min_week: int = 4, max_week: int = 21, seed: int = 42) -> DataFrame:
+    """Search pipelines on volume differentials, then pick the season's games with the winner.
+
+    The winner (saved by the search) predicts the away-minus-home margin
+    from the teams' earlier-week volume form; a predicted margin above the
+    line picks the away side.  Picks are graded where the game is gradable.
+    """
+    from pyspark.ml import PipelineModel
+    from sideline.operators import form as form_ops
+    from sideline.operators import team_games as tg
+    from sideline.operators import weeks as wk
+    from sideline.schema import VOL8, VOL_OF_STAT
+    schema = ("league string, game_date date, home_team string, away_team string, week int, "
+              "predicted_margin double, home_line double, pick int, covered int, hit int, "
+              "pipeline string, model_path string")
+    board = mj.model_search(spark, data_dir, cutoff, seed=seed)
+    best = board.filter("best").collect()
+    if not best:
+        return spark.createDataFrame([], schema)
+    winner = best[0]
+    model = PipelineModel.load(winner["model_path"])
+    w, _ = gj._form_parts(spark, data_dir)
+    form = form_ops.team_form(tg.team_games(w), wk.last_weeks(w), [s for _, s in VOL_OF_STAT])
+    m = mu.matchup_features(w, form, min_week, VOL_OF_STAT) \
+        .filter((F.col("game_date") >= F.lit(cutoff).cast("date")) & (F.col("week") <= max_week))
+    m = m.fillna(0.0, subset=list(VOL8))
+    covers = dec.cover_outcomes(w).select(*GAME_KEY, "covered")
+    scored = model.transform(m).join(covers, list(GAME_KEY), "left")
+    pick = pick_side(F.col("prediction"), F.col("home_line"))
+    return scored.select(
+        "league", "game_date", "home_team", "away_team", "week",
+        F.col("prediction").alias("predicted_margin"), "home_line", pick.alias("pick"), "covered",
+        (pick == F.col("covered")).cast("int").alias("hit"),
+        F.lit(winner["pipeline"]).alias("pipeline"), F.lit(winner["model_path"]).alias("model_path"))

@@ -67,3 +67,10 @@ EFF9 = DIFFS
 EFF8 = DIFFS[:8]
 VOL8 = ("rush_attempt_diff", "turn_diff", "yards_diff", "third_diff", "sack_diff",
         "sack_ydiff", "poss_diff", "p_attempt_diff")
+
+# Volume differentials and the per-game stat each one compares.
+VOL_OF_STAT = (
+    ("rush_attempt_diff", "rush_att"), ("turn_diff", "turnovers"), ("yards_diff", "total_yds"),
+    ("third_diff", "third_rate"), ("sack_diff", "sacks"), ("sack_ydiff", "sack_yds"),
+    ("poss_diff", "poss_share"), ("p_attempt_diff", "pass_att"),
+)
