@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_DOUBLE = F.lit(None).cast("double")
+def null_double() -> Column:
+    return F.lit(None).cast("double")
 
 # cmp-att-yds-td-int; the yards field may carry a sign written as "neg",
 # "-" or "--" (the packing dash followed by a minus).
@@ -32,11 +33,11 @@ def to_int(c: Column) -> Column:
 
 def to_double(c: Column) -> Column:
     """Decimal text to double; 'nan', empty and bad text become NULL."""
-    return F.nanvl(F.trim(c).try_cast("double"), NULL_DOUBLE)
+    return F.nanvl(F.trim(c).try_cast("double"), null_double())
 
 
 def nan_to_null(c: Column) -> Column:
-    return F.nanvl(c, NULL_DOUBLE)
+    return F.nanvl(c, null_double())
 
 
 def iso_date(c: Column) -> Column:
@@ -151,5 +152,5 @@ def home_relative_line(text: Column, home: Column, away: Column,
         F.when(is_pick, F.lit(0.0))
         .when(same_name(fav, home), -pts)
         .when(same_name(fav, away), pts)
-        .otherwise(NULL_DOUBLE)
+        .otherwise(null_double())
     )

@@ -15,13 +15,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from sideline.functions import parsing as P
 from sideline.operators.dedupe import one_per_key
 from sideline.schema import GAME_KEY
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition of each value (NULL stays NULL)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
@@ -73,7 +74,7 @@ def clean_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
     pts = P.line_points(F.col("line_text"))
     home_line = (F.when(is_pick_text(F.col("line_text")), F.lit(0.0))
                  .when(fav == F.col("hk"), -pts).when(fav == F.col("ak"), pts)
-                 .otherwise(P.NULL_DOUBLE))
+                 .otherwise(P.null_double()))
     matched = F.col("g_home").isNotNull()
     out = j.select(
         "line_id", "book", "league", "game_date", "hk", "ak",
