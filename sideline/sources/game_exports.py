@@ -23,7 +23,7 @@ REJECT_BAD_DATE = "bad_date"
 REJECT_MISSING_TEAM = "missing_team"
 
 
-def reject_reason(df: DataFrame) -> Column:
+def reject_reason(df: DataFrame | None = None) -> Column:
     """Why a raw export row cannot become a game, or NULL when it can."""
     is_header = F.lit(True)
     for f in RAW_GAME_FIELDS:
@@ -57,39 +57,58 @@ _ZERO_INTS = SIDE_STAT_NAMES[:15] + ("poss_secs",)
 _ZERO_RATES = ("third_rate", "fourth_rate")
 
 
-def typed_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row typed, with its reject reason and its placeholder flag.
+_EXPRESSIONS: dict = {}
 
-    Fields are bound by column name, so the file's column order is irrelevant.
-    The parse, the placeholder test and the nulling of placeholder stats are
-    separate projections so that each text field is parsed once.
+
+def _typed_expressions():
+    """The parse, placeholder and nulling expressions, built once per Spark context.
+
+    Columns are unresolved expressions, so one set serves every DataFrame
+    with the raw export columns; building them costs thousands of calls into
+    the JVM, which would otherwise be paid on every job.
     """
+    from pyspark import SparkContext
+    sc = SparkContext._active_spark_context
+    key = id(sc)
+    if key in _EXPRESSIONS:
+        return _EXPRESSIONS[key]
     gd = P.iso_date(F.col("game_date"))
-    parsed = raw.select(
+    parsed = [
         "export_file", "exported_at", "line_no", "league",
-        reject_reason(raw).alias("reject"),
+        reject_reason(None).alias("reject"),
         P.season_of(gd).alias("season"), gd.alias("game_date"),
         "home_team", "away_team",
         P.home_relative_line(F.col("vegasline"), F.col("home_team"),
                              F.col("away_team")).alias("home_line"),
         P.to_double(F.col("overunder")).alias("total_line"),
-        *_side_values(0, "home_"), *_side_values(1, "away_"))
+        *_side_values(0, "home_"), *_side_values(1, "away_")]
     zero = F.lit(True)
     for side in ("home_", "away_"):
         for n in _ZERO_INTS:
             zero = zero & (F.coalesce(F.col(side + n), F.lit(0)) == 0)
         for n in _ZERO_RATES:
             zero = zero & (F.coalesce(F.col(side + n), F.lit(0.0)) == 0.0)
-    flagged = parsed.withColumn("played", ~zero)
     stats = []
     for side, other in (("home_", "away_"), ("away_", "home_")):
         for n in SIDE_STAT_NAMES[:-1]:
             stats.append(F.when(F.col("played"), F.col(side + n)).alias(side + n))
         share = P.share(F.col(side + "poss_secs"), F.col(other + "poss_secs"))
         stats.append(F.when(F.col("played"), share).alias(side + "poss_share"))
-    return flagged.select(
-        "export_file", "exported_at", "line_no", "reject",
-        *GAME_HEAD, *stats)
+    _EXPRESSIONS.clear()
+    _EXPRESSIONS[key] = (parsed, (~zero).alias("played"), stats)
+    return _EXPRESSIONS[key]
+
+
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """Every raw row typed, with its reject reason and its placeholder flag.
+
+    Fields are bound by column name, so the file's column order is irrelevant.
+    The parse, the placeholder test and the nulling of placeholder stats are
+    separate projections so that each text field is parsed once.
+    """
+    parsed, played, stats = _typed_expressions()
+    flagged = raw.select(*parsed).select("*", played)
+    return flagged.select("export_file", "exported_at", "line_no", "reject", *GAME_HEAD, *stats)
 
 
 def clean_games(raw: DataFrame) -> DataFrame:

@@ -193,12 +193,17 @@ def extract_boxscores(pages: DataFrame) -> DataFrame:
     return parse_boxscores(good_pages(pages)).filter("parsed").drop("parsed")
 
 
-def page_rejects(pages: DataFrame) -> DataFrame:
-    """Box-score pages that give no record: 'http_status' or 'unparsable'."""
+def page_rejects(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Box-score pages that give no record: 'http_status' or 'unparsable'.
+
+    ``parsed`` may pass in :func:`parse_boxscores` of the good pages when the
+    caller has already computed it, so the pages are parsed once.
+    """
     box = pages.filter(is_boxscore_url(F.col("url")))
     failed = box.filter(F.col("http_status") != 200).select(
         "page_id", "url", "http_status", F.lit("http_status").alias("reason"))
-    bad = parse_boxscores(good_pages(pages)).filter(~F.col("parsed")).select(
+    parsed = parsed if parsed is not None else parse_boxscores(good_pages(pages))
+    bad = parsed.filter(~F.col("parsed")).select(
         "page_id", "url", F.lit(200).alias("http_status"), F.lit("unparsable").alias("reason"))
     return failed.unionByName(bad)
 
