@@ -94,7 +94,9 @@ def normal_qq(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     constants of the plot.
     """
     vals = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    ranked = global_positions(vals, [F.col("v")], "pos")
+    # A row id breaks ties, so one very common value still spreads over ranges.
+    vals = vals.withColumn("_t", F.monotonically_increasing_id())
+    ranked = global_positions(vals, [F.col("v"), F.col("_t")], "pos")
     n = ranked.count()
     spark = df.sparkSession
     if n == 0:
