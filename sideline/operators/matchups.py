@@ -22,24 +22,26 @@ def matchup_features(weeks: DataFrame, form: DataFrame, min_week: int | None = 5
                      diff_of_stat=DIFF_OF_STAT) -> DataFrame:
     """Home form minus away form at the game's (league, season, week).
 
-    Two equi-joins of the games onto the form table, one per side.  Both
-    shuffle the form table on the same key, so Spark reuses that exchange;
-    AQE turns either join into a broadcast when the measured form side is
-    small.  A team without a form row gives NULL differentials, never a
-    dropped game.
+    Two equi-joins of the games onto the same projection of the form table,
+    one per side.  The form side of both joins is one identical subtree, so
+    Spark computes and exchanges it once and reuses it for the second join;
+    AQE broadcasts it when its measured size is small.  A team without a
+    form row gives NULL differentials, never a dropped game.
     """
     g = weeks if min_week is None else weeks.filter(F.col("week") >= min_week)
     stats = [s for _, s in diff_of_stat]
-    home = form.select(F.col("league"), F.col("season"), F.col("week"),
-                       F.col("team").alias("home_team"),
-                       *[F.col(s).alias(f"h_{s}") for s in stats])
-    away = form.select(F.col("league"), F.col("season"), F.col("week"),
-                       F.col("team").alias("away_team"),
-                       *[F.col(s).alias(f"a_{s}") for s in stats])
-    j = g.join(home, ["league", "season", "week", "home_team"], "left") \
-        .join(away, ["league", "season", "week", "away_team"], "left")
-    diffs = [(F.col(f"h_{s}") - F.col(f"a_{s}")).alias(d) for d, s in diff_of_stat]
-    return j.select(*MATCHUP_COLUMNS[:10], *diffs)
+    f = form.select("league", "season", "week", "team", *stats)
+    h, a, gg = f.alias("h"), f.alias("a"), g.alias("g")
+
+    def on(side, team_col):
+        return ((F.col("g.league") == F.col(f"{side}.league"))
+                & (F.col("g.season") == F.col(f"{side}.season"))
+                & (F.col("g.week") == F.col(f"{side}.week"))
+                & (F.col(f"g.{team_col}") == F.col(f"{side}.team")))
+
+    j = gg.join(h, on("h", "home_team"), "left").join(a, on("a", "away_team"), "left")
+    diffs = [(F.col(f"h.{s}") - F.col(f"a.{s}")).alias(d) for d, s in diff_of_stat]
+    return j.select(*[F.col(f"g.{c}") for c in MATCHUP_COLUMNS[:10]], *diffs)
 
 
 TRAINING_COLUMNS = ("league", "season", "game_date", "home_team", "away_team") + DIFFS + (

@@ -1,36 +1,30 @@
 """The market-line feed: de-duplicated quotes tied to games, and closing lines.
 
 Team names in the feed differ from the games' spelling in case, spacing and
-Unicode composition, so both sides are compared on a normalised key:
-NFC-composed, trimmed, inner white space collapsed and lower-cased.  NFC has
-no built-in Spark function, so it is an Arrow-batched pandas UDF; the
-remaining steps are JVM expressions.
+Unicode composition, so both sides are compared on a normalised key: trimmed,
+inner white space collapsed, under the ICU ``UNICODE_CI`` collation.  That
+collation compares canonically equivalent text (composed or decomposed
+accents) as equal and ignores case, and Spark hashes, groups and joins on
+collated strings by their collation keys, so the match stays a JVM hash
+join with no Python in the path.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from sideline.functions import parsing as P
 from sideline.operators.dedupe import one_per_key
 from sideline.schema import GAME_KEY
 
 
-@pandas_udf(StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC composition of each value (NULL stays NULL)."""
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+NAME_COLLATION = "UNICODE_CI"
 
 
 def name_key(c: Column) -> Column:
-    """Comparison key of a team name: NFC, trimmed, single-spaced, lower case."""
-    return F.lower(F.regexp_replace(F.trim(nfc(c)), r"\s+", " "))
+    """Comparison key of a team name: trimmed, single-spaced, canonical and case-free."""
+    return F.collate(F.regexp_replace(F.trim(c), r"\s+", " "), NAME_COLLATION)
 
 
 def is_pick_text(text: Column) -> Column:
