@@ -28,6 +28,11 @@ def _comment_in(container: str) -> str:
             + r"[\"'][^>]*>(?:(?!</div>).)*?<!--(.*?)-->")
 
 
+def _comment_text(match: Column) -> Column:
+    """The trimmed text of the (first) comment in a short matched piece of HTML."""
+    return F.trim(F.regexp_extract(match, r"(?s)<!--(.*?)-->", 1))
+
+
 def good_pages(pages: DataFrame) -> DataFrame:
     return pages.filter(F.col("http_status") == 200)
 
@@ -67,12 +72,13 @@ def boxscore_links(pages: DataFrame, word: str = "boxscore") -> DataFrame:
 
 def stat_comments(pages: DataFrame, containers=CONTAINERS) -> DataFrame:
     """(page_id, container, fragment): first comment inside each named container."""
+    # One scan per container: the whole match is non-empty exactly when the
+    # comment exists, and the fragment is then cut from that short match.
     frags = F.array(*[F.struct(F.lit(c).alias("container"),
-                               F.regexp_extract(F.col("html"), _comment_in(c), 1).alias("raw"),
-                               F.col("html").rlike(_comment_in(c)).alias("found"))
+                               F.regexp_extract(F.col("html"), _comment_in(c), 0).alias("m"))
                       for c in containers])
-    out = good_pages(pages).select("page_id", F.inline(frags))
-    return out.filter("found").select("page_id", "container", F.trim(F.col("raw")).alias("fragment"))
+    out = good_pages(pages).select("page_id", F.inline(frags)).filter(F.col("m") != "")
+    return out.select("page_id", "container", _comment_text(F.col("m")).alias("fragment"))
 
 
 def _strip_tags(c: Column) -> Column:
@@ -98,11 +104,11 @@ def _cut(pages: DataFrame) -> DataFrame:
         F.regexp_extract(html, r"(?is)class=\"scorebox_meta\"[^>]*>\s*<div[^>]*>(.*?)</div>", 1)
         .alias("date_text"),
         F.regexp_extract_all(linescore, F.lit(r"(?is)<tr[^>]*>(.*?)</tr>"), 1).alias("ls_rows"),
-        F.regexp_extract(html, _comment_in("all_game_info"), 1).alias("info"),
-        html.rlike(_comment_in("all_game_info")).alias("has_info"),
-        F.regexp_extract(html, _comment_in("all_team_stats"), 1).alias("stats"),
-        html.rlike(_comment_in("all_team_stats")).alias("has_stats"),
-    )
+        F.regexp_extract(html, _comment_in("all_game_info"), 0).alias("info_m"),
+        F.regexp_extract(html, _comment_in("all_team_stats"), 0).alias("stats_m"),
+    ).select("*", (F.col("info_m") != "").alias("has_info"), (F.col("stats_m") != "").alias("has_stats"),
+             _comment_text(F.col("info_m")).alias("info"), _comment_text(F.col("stats_m")).alias("stats")) \
+        .drop("info_m", "stats_m")
 
 
 def _row_team(row: Column) -> Column:
