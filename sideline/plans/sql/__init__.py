@@ -71,6 +71,25 @@ FINAL = {
                          "count(*) FILTER (WHERE push) AS pushes, count(*) FILTER (WHERE pick = 1) "
                          "AS home_picks, sum(hit) / count(*) AS hit_rate FROM backtest "
                          "GROUP BY GROUPING SETS ((model_id, league, season), (model_id))"),
+    "correlation_matrix": (["games", "training", "profile"],
+                           "SELECT x.name AS a, y.name AS b, count(*) AS n, "
+                           "CASE WHEN count(*) >= 2 AND var_pop(x.v) > 0 AND var_pop(y.v) > 0 "
+                           "THEN corr(x.v, y.v) END AS r "
+                           "FROM xlong x JOIN xlong y USING (rid) GROUP BY x.name, y.name"),
+    "shape_moments": (["games", "training", "profile"],
+                      "SELECT name AS column, n, mean, "
+                      "CASE WHEN m2 > 0 AND n >= 3 THEN m3 / power(m2, 1.5) * sqrt(n * (n - 1)) / (n - 2) "
+                      "END AS skewness, "
+                      "CASE WHEN m2 > 0 AND n >= 4 THEN ((n + 1) * (m4 / (m2 * m2) - 3) + 6) * (n - 1) "
+                      "/ ((n - 2) * (n - 3)) END AS kurtosis FROM xmoments"),
+    "histograms": (["games", "training", "profile"],
+                   "SELECT s.name AS column, b.bin::INT AS bin, "
+                   "s.lo + (b.bin - 1) * (s.hi - s.lo) / 10 AS low, "
+                   "CASE WHEN b.bin = 10 THEN s.hi ELSE s.lo + b.bin * (s.hi - s.lo) / 10 END AS high, "
+                   "count(l.v) AS count FROM xstats s CROSS JOIN range(1, 11) b(bin) "
+                   "LEFT JOIN xlong l ON l.name = s.name AND b.bin = CASE WHEN s.hi = s.lo THEN 1 "
+                   "ELSE least(greatest(floor((l.v - s.lo) / ((s.hi - s.lo) / 10))::INT + 1, 1), 10) END "
+                   "GROUP BY ALL"),
     "scan_labeled_matrix": ([], "SELECT row_id, list_value(" + ", ".join(
         f"CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END" for c in (
             "rush_attempt_diff", "turn_diff", "yards_diff", "third_diff", "sack_diff",

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duck, same_rows
-from sideline.plans import feed_jobs, file_jobs, game_jobs, scoring_jobs
+from sideline.plans import file_jobs, game_jobs, profile_jobs, scoring_jobs
 from sideline.plans import sql as ref
 
 JOBS = {
@@ -25,19 +25,26 @@ JOBS = {
     "backtest_saved_model": scoring_jobs.backtest_saved_model,
     "backtest_summary": scoring_jobs.backtest_summary,
     "scan_labeled_matrix": file_jobs.scan_labeled_matrix,
+    "correlation_matrix": profile_jobs.correlation_matrix,
+    "shape_moments": profile_jobs.shape_moments,
+    "histograms": profile_jobs.histograms,
 }
 
+# Profiles are of the training rows, which the smallest scales do not have.
+BIG = ["correlation_matrix", "shape_moments", "histograms", "training_differentials",
+       "ladder_spreads"]
+
 ODD = ["ingest_game_exports", "export_row_rejects", "season_weeks", "team_form",
        "matchup_features", "backtest_saved_model", "scan_labeled_matrix"]
 
 
-def _check(spark, data_dir, name):
+def _check(spark, data_dir, name, tol=1e-9):
     con = duck(data_dir)
     df = JOBS[name](spark, data_dir)
     expected = con.execute(ref.oracle(name)).fetchall()
     cols = [c[0] for c in con.description]
     assert df.columns == cols
-    ok, msg = same_rows([tuple(r) for r in df.collect()], expected)
+    ok, msg = same_rows([tuple(r) for r in df.collect()], expected, tol=tol)
     assert ok, msg
 
 
@@ -55,6 +62,11 @@ def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
 
 
+@pytest.mark.parametrize("name", BIG)
+def test_matches_reference_at_larger_scale(spark, big_dir, name):
+    _check(spark, big_dir, name, tol=1e-7)
+
+
 def test_training_rows_with_an_earlier_season_cutoff(spark, big_dir):
     con = duck(big_dir)
     df = game_jobs.training_differentials(spark, big_dir, cutoff="2014-08-01")
