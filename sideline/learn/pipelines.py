@@ -92,7 +92,8 @@ def linear_terms(model: PipelineModel, features) -> tuple[list, float]:
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save to a new folder; an existing folder is an error, never replaced."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

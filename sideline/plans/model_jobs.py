@@ -371,7 +371,7 @@ def model_search(spark: SparkSession, data_dir: str, cutoff: str = SEARCH_CUTOFF
     order = sorted(board, key=lambda r: (r[3], r[0], r[1]))
     winner = order[0][2]
     out = model_dir or run_folder(spark, "search_winner")
-    search.build(search.genome_of(winner), VOL8, "margin", seed).fit(data).write().overwrite().save(out)
+    pl.save(search.build(search.genome_of(winner), VOL8, "margin", seed).fit(data), out)
     rank = {id(r): i + 1 for i, r in enumerate(order)}
     rows = [(g, c, d, s, rank[id(r)], r is order[0], out if r is order[0] else None)
             for r in board for (g, c, d, s) in [r]]
