@@ -9,13 +9,10 @@ scaler and a reloaded model scores raw differentials directly.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sideline.operators.scaling import Scaler, fit_scaler
 
@@ -69,28 +66,10 @@ def forest(trees: int = 500, seed: int = 42, label: str = "win") -> RandomForest
                                  featureSubsetStrategy="all", seed=seed)
 
 
-def mlp_classifier(n_features: int, hidden=(300, 300, 300), steps: int = 1000, batch: int = 100,
-                   seed: int = 42, label: str = "win") -> MultilayerPerceptronClassifier:
-    return MultilayerPerceptronClassifier(
-        featuresCol=FEATURES_COL, labelCol=label, layers=[n_features, *hidden, 2],
-        solver="gd", maxIter=steps, blockSize=batch, stepSize=0.03, seed=seed, tol=0.0)
-
-
 def decision_tree(seed: int = 99, label: str = "win") -> DecisionTreeClassifier:
     return DecisionTreeClassifier(featuresCol=FEATURES_COL, labelCol=label, seed=seed)
 
 
-def positive_probability(df: DataFrame, col: str = "probability") -> DataFrame:
-    """Add ``p1`` = P(class 1) from a probability vector column."""
-    return df.withColumn("p1", vector_to_array(F.col(col))[1])
-
-
-def linear_terms(model: PipelineModel, features) -> tuple[list, float]:
-    """(coefficients, intercept) of the last stage of a fitted linear pipeline."""
-    last = model.stages[-1]
-    return [float(x) for x in last.coefficients.toArray()], float(last.intercept)
-
-
 def save(model: PipelineModel, path: str) -> None:
     """Save to a new folder; an existing folder is an error, never replaced."""
     model.write().save(path)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,13 +42,6 @@ def recursive_elimination(data: DataFrame, features: list, keep: int, c: float,
     return removed
 
 
-def linear_prediction(scaler, features, coefs, intercept):
-    expr = F.lit(float(intercept))
-    for f, b in zip(features, coefs):
-        expr = expr + F.lit(float(b)) * scaler.column(f)
-    return expr
-
-
 def lasso_sweep(train: DataFrame, graded: DataFrame, features, alphas, label: str = "margin"):
     """[(alpha, games, hit_rate, best)]: fit each penalty, grade all in one pass.
 

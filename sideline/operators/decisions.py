@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sideline.functions.ladder import pick_side
 from sideline.schema import GAME_KEY
 
 
@@ -32,23 +31,6 @@ def cover_outcomes(games: DataFrame) -> DataFrame:
     )
 
 
-def grade_picks(predictions: DataFrame, covers: DataFrame, spread_col: str = "predicted_spread",
-                line_col: str = "home_line") -> DataFrame:
-    """Join predictions to outcomes on the game key and grade each pick.
-
-    ``pick`` is 0 (away) when the predicted spread is above the line, else 1;
-    ``hit`` is 1 when the pick matches ``covered``.  Rows pair up by key,
-    never by position.
-    """
-    c = covers.select(*GAME_KEY, F.col("home_line").alias("_line"), "covered", "push")
-    j = predictions.join(c, list(GAME_KEY))
-    line = F.col(line_col) if line_col in predictions.columns else F.col("_line")
-    pick = pick_side(F.col(spread_col), line)
-    return j.withColumn("pick", pick) \
-        .withColumn("hit", (F.col("pick") == F.col("covered")).cast("int")) \
-        .drop("_line")
-
-
 def hit_summary(graded: DataFrame, keys=("league", "season"), extra_keys=("model_id",)) -> DataFrame:
     """Hit rate per ``keys`` group plus one overall row with the keys NULL.
 

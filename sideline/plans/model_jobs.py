@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 
 from sideline.learn import pipelines as pl

@@ -72,10 +72,13 @@ FINAL = {
                          "AS home_picks, sum(hit) / count(*) AS hit_rate FROM backtest "
                          "GROUP BY GROUPING SETS ((model_id, league, season), (model_id))"),
     "correlation_matrix": (["games", "training", "profile"],
-                           "SELECT x.name AS a, y.name AS b, count(*) AS n, "
+                           "SELECT p.a, p.b, coalesce(c.n, 0) AS n, c.r FROM "
+                           "(SELECT x.name AS a, y.name AS b FROM xnames x CROSS JOIN xnames y) p "
+                           "LEFT JOIN (SELECT x.name AS a, y.name AS b, count(*) AS n, "
                            "CASE WHEN count(*) >= 2 AND var_pop(x.v) > 0 AND var_pop(y.v) > 0 "
                            "THEN corr(x.v, y.v) END AS r "
-                           "FROM xlong x JOIN xlong y USING (rid) GROUP BY x.name, y.name"),
+                           "FROM xlong x JOIN xlong y USING (rid) GROUP BY x.name, y.name) c "
+                           "USING (a, b)"),
     "shape_moments": (["games", "training", "profile"],
                       "SELECT name AS column, n, mean, "
                       "CASE WHEN m2 > 0 AND n >= 3 THEN m3 / power(m2, 1.5) * sqrt(n * (n - 1)) / (n - 2) "

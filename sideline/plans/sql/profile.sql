@@ -7,6 +7,10 @@ xlong AS (
   UNPIVOT (v FOR name IN (sack_diff, sack_ydiff, pens_diff, poss_diff, third_diff, turn_diff,
                           pass_diff, rush_diff, fourth_diff, margin))
 ),
+xnames AS (
+  SELECT unnest(['sack_diff', 'sack_ydiff', 'pens_diff', 'poss_diff', 'third_diff', 'turn_diff',
+                 'pass_diff', 'rush_diff', 'fourth_diff', 'margin']) AS name
+),
 xstats AS (
   SELECT name, count(*) AS n, avg(v) AS mean, min(v) AS lo, max(v) AS hi FROM xlong GROUP BY name
 ),

@@ -13,10 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("game_rows", "crawl_pages", "market_lines", "week_overrides",
-          "saved_models", "labeled_matrix")
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from sideline.sources import market as mk
 from sideline.sources import pages as pg
