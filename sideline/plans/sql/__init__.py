@@ -101,6 +101,49 @@ FINAL = {
 }
 
 
+GAME_TYPES = (
+    [("league", "string"), ("season", "int"), ("game_date", "date"), ("home_team", "string"),
+     ("away_team", "string"), ("played", "boolean"), ("home_line", "double"), ("total_line", "double")]
+    + [(f"{side}_{n}", t) for side in ("home", "away") for n, t in (
+        ("score", "int"), ("total_yds", "int"), ("rush_yds", "int"), ("rush_att", "int"),
+        ("sacks", "int"), ("sack_yds", "int"), ("net_pass_yds", "int"), ("pass_cmp", "int"),
+        ("pass_att", "int"), ("pass_yds", "int"), ("pass_td", "int"), ("pass_int", "int"),
+        ("turnovers", "int"), ("pens", "int"), ("pen_yds", "int"), ("third_rate", "double"),
+        ("fourth_rate", "double"), ("poss_secs", "int"), ("poss_share", "double"))])
+
+DIFF_NAMES = ("sack_diff", "sack_ydiff", "pens_diff", "poss_diff", "third_diff", "turn_diff",
+              "pass_diff", "rush_diff", "fourth_diff")
+
+FINAL["column_levels"] = (["games"], (
+    "SELECT t.variable, coalesce(l.levels, 0) AS levels, t.dtype, "
+    "row_number() OVER (ORDER BY coalesce(l.levels, 0), t.variable)::INT AS rank "
+    "FROM (VALUES " + ", ".join(f"('{c}', '{t}')" for c, t in GAME_TYPES) + ") t(variable, dtype) "
+    "LEFT JOIN (SELECT variable, count(DISTINCT v) AS levels FROM (SELECT "
+    + ", ".join(f"{c}::VARCHAR AS {c}" for c, _ in GAME_TYPES)
+    + " FROM games) UNPIVOT (v FOR variable IN (" + ", ".join(c for c, _ in GAME_TYPES)
+    + ")) GROUP BY variable) l USING (variable)"))
+FINAL["minmax_scores"] = (["games", "weeks", "form", "matchups", "scoring"], (
+    "SELECT model_id, league, game_date, home_team, away_team, raw_score, "
+    "CASE WHEN max(raw_score) OVER () > min(raw_score) OVER () THEN (raw_score - min(raw_score) OVER ()) "
+    "/ (max(raw_score) OVER () - min(raw_score) OVER ()) END AS scaled FROM probs"))
+FINAL["saved_model_metrics"] = (["games", "weeks", "form", "matchups", "scoring"], (
+    "SELECT p.model_id, count(*) AS n, "
+    "avg(((p.prob_home_win >= 0.5) = (g.home_score > g.away_score))::INT) AS accuracy, "
+    "avg(power((g.home_score > g.away_score)::INT - p.prob_home_win, 2)) AS mse, "
+    "CASE WHEN var_pop((g.home_score > g.away_score)::INT) > 0 THEN 1 - sum(power("
+    "(g.home_score > g.away_score)::INT - p.prob_home_win, 2)) / (var_pop((g.home_score > "
+    "g.away_score)::INT) * count(*)) END AS r2 "
+    "FROM probs p JOIN games g USING (league, game_date, home_team, away_team) "
+    "WHERE g.played AND g.home_score IS NOT NULL AND g.away_score IS NOT NULL GROUP BY p.model_id"))
+FINAL["standardize_features"] = (["games", "weeks", "form", "matchups", "training"], (
+    "SELECT m.league, m.season, m.game_date, m.home_team, m.away_team, "
+    + ", ".join(f"(coalesce(m.{d}, 0) - coalesce(s.m_{d}, 0)) / CASE WHEN coalesce(s.s_{d}, 0) = 0 "
+                f"THEN 1 ELSE s.s_{d} END AS {d}" for d in DIFF_NAMES)
+    + " FROM matchups m CROSS JOIN (SELECT "
+    + ", ".join(f"avg({d}) AS m_{d}, stddev_pop({d}) AS s_{d}" for d in DIFF_NAMES)
+    + " FROM training) s WHERE m.week >= 5 AND m.game_date >= DATE '{cutoff}'"))
+
+
 def fragment(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 

@@ -28,14 +28,18 @@ JOBS = {
     "correlation_matrix": profile_jobs.correlation_matrix,
     "shape_moments": profile_jobs.shape_moments,
     "histograms": profile_jobs.histograms,
+    "column_levels": profile_jobs.column_levels,
+    "minmax_scores": scoring_jobs.minmax_scores,
+    "saved_model_metrics": scoring_jobs.saved_model_metrics,
+    "standardize_features": scoring_jobs.standardize_features,
 }
 
 # Profiles are of the training rows, which the smallest scales do not have.
 BIG = ["correlation_matrix", "shape_moments", "histograms", "training_differentials",
-       "ladder_spreads"]
+       "ladder_spreads", "standardize_features", "column_levels"]
 
 ODD = ["ingest_game_exports", "export_row_rejects", "season_weeks", "team_form",
-       "matchup_features", "backtest_saved_model", "scan_labeled_matrix"]
+       "matchup_features", "backtest_saved_model", "scan_labeled_matrix", "column_levels"]
 
 
 def _check(spark, data_dir, name, tol=1e-9):
