@@ -2,12 +2,12 @@
 
 For every team and every week of its league season, bye weeks included,
 the team's mean per-game stats over strictly earlier weeks.  Team-games are
-first reduced to per-week sums and counts (one row per team-week, so a
-team's heavy weeks cannot skew a task), laid on a dense week spine, and
-then summed with a window that ends one row before the current week.
-Means are sums over counts per stat, so NULLs are skipped per stat and a
-mean of weekly means never occurs.  Because the window frame stops before
-the current week, nothing at week w or later can change a row for week w.
+reduced to per-week sums and counts, turned into running sums over the
+team's played weeks, and each running sum is fanned out to the calendar
+weeks that follow it up to the next played week.  Means are sums over
+counts per stat, so NULLs are skipped per stat and a mean of weekly means
+never occurs.  A week's form only reads weeks before it, so nothing at
+week w or later can change a row for week w.
 """
 
 from __future__ import annotations
@@ -32,19 +32,43 @@ def weekly_sums(team_games: DataFrame, stats=FORM_STATS) -> DataFrame:
 def team_form(team_games: DataFrame, max_weeks: DataFrame, stats=FORM_STATS) -> DataFrame:
     """Form of each team for weeks 1..max_week of its league season.
 
-    ``max_weeks`` is (league, season, max_week).  All work is keyed by
-    (league, season, team): the spine, the join and the window share one
-    hash partitioning, so Spark plans a single exchange for them.
+    ``max_weeks`` is (league, season, max_week).  The team-games are hash
+    partitioned once on (league, season, team); the per-week sums, the
+    running sums (a window over the team's own played weeks) and the fan-out
+    to calendar weeks all reuse that partitioning, so the job has a single
+    exchange of team-game rows plus the small per-season table, which AQE
+    broadcasts when it is small.
+
+    Each played week w with running sums S (weeks <= w) is the form of the
+    weeks after it up to the next played week (or the season's last week);
+    the weeks up to the first played week have no earlier games.
     """
-    weekly = weekly_sums(team_games, stats)
-    teams = weekly.select(*TEAM_KEY).distinct()
-    spine = teams.join(max_weeks, ["league", "season"]) \
-        .select(*TEAM_KEY, F.explode(F.sequence(F.lit(1), F.col("max_week"))).alias("week"))
-    grid = spine.join(weekly, list(TEAM_KEY) + ["week"], "left")
-    before = Window.partitionBy(*TEAM_KEY).orderBy("week") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    cols = [F.coalesce(F.sum("g").over(before), F.lit(0)).cast("bigint").alias("games_before")]
+    by_team = team_games.repartition(*TEAM_KEY)
+    weekly = weekly_sums(by_team, stats)
+    order = Window.partitionBy(*TEAM_KEY).orderBy("week")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = weekly.select(
+        *TEAM_KEY, "week",
+        F.lead("week").over(order).alias("next_week"),
+        F.row_number().over(order).alias("nth"),
+        F.sum("g").over(running).alias("c_g"),
+        *[F.sum(f"s_{s}").over(running).alias(f"c_s_{s}") for s in stats],
+        *[F.sum(f"n_{s}").over(running).alias(f"c_n_{s}") for s in stats])
+    cum = cum.join(max_weeks, ["league", "season"])
+
+    def weeks(start, stop):
+        return F.when(stop >= start, F.sequence(start, stop)).otherwise(F.array().cast("array<int>"))
+
+    after = F.struct(
+        weeks(F.col("week") + 1, F.coalesce(F.col("next_week"), F.col("max_week"))).alias("weeks"),
+        F.lit(False).alias("empty"))
+    before = F.struct(
+        weeks(F.lit(1), F.when(F.col("nth") == 1, F.col("week")).otherwise(F.lit(0))).alias("weeks"),
+        F.lit(True).alias("empty"))
+    spans = cum.select("*", F.inline(F.array(after, before)))
+    rows = spans.select("*", F.explode("weeks").alias("form_week"))
+    cols = [F.when(F.col("empty"), F.lit(0)).otherwise(F.col("c_g")).cast("bigint").alias("games_before")]
     for s in stats:
-        cols.append(F.try_divide(F.sum(f"s_{s}").over(before),
-                                 F.sum(f"n_{s}").over(before)).alias(s))
-    return grid.select(*TEAM_KEY, "week", *cols)
+        cols.append(F.when(~F.col("empty"), F.try_divide(F.col(f"c_s_{s}"), F.col(f"c_n_{s}")))
+                    .cast("double").alias(s))
+    return rows.select(*TEAM_KEY, F.col("form_week").cast("int").alias("week"), *cols)
