@@ -3,9 +3,10 @@
 Each function takes a streaming DataFrame of raw rows (any micro-batch
 sizes, any arrival order) and keeps a Parquet table current through
 ``foreachBatch`` upserts; the final table equals the batch job's result over
-all rows.  Rejected rows go to per-batch quarantine folders written with
-overwrite, so a replayed batch replaces its own quarantine instead of
-doubling it.
+all rows.  Each batch's best rows are also kept in ``<table>_log``, from
+which the table can be rebuilt.  Rejected rows go to per-batch quarantine
+folders written with overwrite, so a replayed batch replaces its own
+quarantine instead of doubling it.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def game_exports_batch(table: str, quarantine: str):
         ranked = typed.select(
             F.col("played").alias("_r_played"), F.col("exported_at").alias("_r_at"),
             F.col("line_no").alias("_r_line"), F.col("export_file").alias("_r_file"), *GAME_COLUMNS)
-        merge_batch(ranked, table, GAME_KEY, EXPORT_RANK, "season")
+        merge_batch(ranked, table, GAME_KEY, EXPORT_RANK, "season", f"{table}_log", epoch)
     return on_batch
 
 
@@ -52,7 +53,7 @@ def crawl_pages_batch(table: str, quarantine: str):
         ranked = recs.select(
             F.col("played").alias("_r_played"), F.col("fetched_at").alias("_r_at"),
             F.col("page_id").alias("_r_id"), "page_id", "url", *GAME_COLUMNS)
-        merge_batch(ranked, table, GAME_KEY, PAGE_RANK, "season")
+        merge_batch(ranked, table, GAME_KEY, PAGE_RANK, "season", f"{table}_log", epoch)
     return on_batch
 
 
@@ -68,7 +69,8 @@ def closing_lines_batch(table: str, games: DataFrame, quarantine: str):
         before = F.col("posted_at") < F.date_add(F.col("game_date"), 1).cast("timestamp")
         quotes = clean.filter(F.col("matched") & before).select(
             *GAME_KEY, "book", "posted_at", "line_id", "home_line", "total")
-        merge_batch(quotes, table, list(GAME_KEY) + ["book"], QUOTE_RANK, "league")
+        merge_batch(quotes, table, list(GAME_KEY) + ["book"], QUOTE_RANK, "league",
+                    f"{table}_log", epoch)
     return on_batch
 
 

@@ -34,10 +34,19 @@ def read_if_exists(spark, path: str) -> DataFrame | None:
         return None
 
 
-def merge_batch(batch: DataFrame, table: str, key, rank, partition: str) -> None:
-    """Merge ``batch`` into the table at ``table`` (rank columns are stored with the rows)."""
+def merge_batch(batch: DataFrame, table: str, key, rank, partition: str,
+                log: str | None = None, epoch: int | None = None) -> None:
+    """Merge ``batch`` into the table at ``table`` (rank columns are stored with the rows).
+
+    With ``log``, the batch's best rows are first written to
+    ``<log>/batch=<epoch>`` (replaced on a replay of the same batch), so the
+    table can always be rebuilt from the log with :func:`rebuild_table`,
+    even if a crash interrupts a partition rewrite.
+    """
     spark = batch.sparkSession
     best = cut_lineage(best_per_key(batch, key, rank))
+    if log is not None:
+        best.write.mode("overwrite").parquet(f"{log}/batch={epoch}")
     touched = [r[0] for r in best.select(partition).distinct().collect()]
     if not touched:
         return
@@ -49,6 +58,14 @@ def merge_batch(batch: DataFrame, table: str, key, rank, partition: str) -> None
      .partitionBy(partition).parquet(table))
 
 
+def rebuild_table(spark, log: str, table: str, key, rank, partition: str) -> None:
+    """Recompute the whole table from the batch log (the highest-ranked row per key)."""
+    rows = spark.read.parquet(log).drop("batch")
+    best = cut_lineage(best_per_key(rows, key, rank))
+    (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(table))
+
+
 def run_to_end(stream: DataFrame, on_batch, checkpoint: str, name: str):
     """Process everything available now through ``on_batch(df, epoch)``, then stop.
 

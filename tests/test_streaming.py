@@ -44,3 +44,23 @@ def test_export_stream_equals_batch(spark):
     assert got == want
     rejects = spark.read.parquet(f"{base}/rejects").collect()
     assert [(r["export_file"], r["reason"]) for r in rejects] == [("w2", "bad_date")]
+
+
+def test_table_rebuilds_from_the_batch_log(spark):
+    from sideline.streaming.jobs import EXPORT_RANK
+    from sideline.streaming.upsert import rebuild_table
+    from sideline.schema import GAME_KEY
+    t0 = dt.datetime(2016, 9, 10)
+    rows = [raw_row(D(2016, 9, 8), "A", "B", export="w1", at=t0, line=1),
+            raw_row(D(2016, 9, 8), "A", "B", hs=28, export="w2", at=t0 + dt.timedelta(days=7), line=1)]
+    base = tempfile.mkdtemp(prefix="stream-log-")
+    landing, table = f"{base}/landing", f"{base}/games"
+    for r in rows:
+        raw_frame(spark, [r]).coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    sj.upsert_game_exports(stream, table, f"{base}/ckpt", f"{base}/rejects")
+    before = sorted(tuple(r) for r in sj.read_games_table(spark, table).collect())
+    rebuilt = f"{base}/rebuilt"
+    rebuild_table(spark, f"{table}_log", rebuilt, GAME_KEY, EXPORT_RANK, "season")
+    after = sorted(tuple(r) for r in sj.read_games_table(spark, rebuilt).collect())
+    assert before == after and before[0][8] == 28
