@@ -122,6 +122,9 @@ FINAL["column_levels"] = (["games"], (
     + ", ".join(f"{c}::VARCHAR AS {c}" for c, _ in GAME_TYPES)
     + " FROM games) UNPIVOT (v FOR variable IN (" + ", ".join(c for c, _ in GAME_TYPES)
     + ")) GROUP BY variable) l USING (variable)"))
+FINAL["weekly_pick_sheet"] = (["games", "weeks", "form", "matchups", "scoring", "sheet"], (
+    "SELECT *, CASE WHEN predicted_spread IS NULL OR home_line IS NULL THEN NULL "
+    "WHEN predicted_spread > home_line THEN 0 ELSE 1 END AS pick FROM sheet"))
 FINAL["minmax_scores"] = (["games", "weeks", "form", "matchups", "scoring"], (
     "SELECT model_id, league, game_date, home_team, away_team, raw_score, "
     "CASE WHEN max(raw_score) OVER () > min(raw_score) OVER () THEN (raw_score - min(raw_score) OVER ()) "

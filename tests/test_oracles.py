@@ -32,11 +32,12 @@ JOBS = {
     "minmax_scores": scoring_jobs.minmax_scores,
     "saved_model_metrics": scoring_jobs.saved_model_metrics,
     "standardize_features": scoring_jobs.standardize_features,
+    "weekly_pick_sheet": scoring_jobs.weekly_pick_sheet,
 }
 
 # Profiles are of the training rows, which the smallest scales do not have.
 BIG = ["correlation_matrix", "shape_moments", "histograms", "training_differentials",
-       "ladder_spreads", "standardize_features", "column_levels"]
+       "ladder_spreads", "standardize_features", "column_levels", "weekly_pick_sheet"]
 
 ODD = ["ingest_game_exports", "export_row_rejects", "season_weeks", "team_form",
        "matchup_features", "backtest_saved_model", "scan_labeled_matrix", "column_levels"]
