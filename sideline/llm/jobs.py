@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sideline.llm import decontaminate, lines, mixing, secrets, shards, urls
+from sideline.llm import (decontaminate, language, lines, mixing, near_duplicates, secrets, shards,
+                          toxicity, urls)
 from sideline.storage import read_table, run_folder
 
 #: host, path, verdict
@@ -70,3 +71,34 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that decides each page's URL, and its verdict."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.filter_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def held_out(parts: int, held: int) -> Column:
+    """Whether a document is kept from learning: the CRC-32 of its id leaves ``held``; so are rows without id."""
+    rest = F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+    return F.coalesce(rest == held, F.lit(True))
+
+
+def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from three quarters of the labelled documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    learn = read_table(spark, data_dir, "labels").filter(~held_out(4, 2))
+    labelled = docs.join(F.broadcast(toxicity.sample_labels(learn)), "doc_id")
+    scores = toxicity.toxicity_scores(docs, *toxicity.fit_toxicity(labelled), keep=["doc_id"])
+    return scores.select("row.doc_id", "score").select(
+        "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from four fifths of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.fit_languages(docs.filter(~held_out(5, 0)))
+    found = language.identify_languages(docs, *model, keep=["doc_id"])
+    return found.select("row.doc_id", "lang_pred", "score").select(
+        "doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one that stays of each."""
+    found = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), 85)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")

@@ -11,6 +11,8 @@ CHUNK_BYTES = 1 << 22
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(b" \t\n\x0b\f\r")] = True
+#: Everything in ASCII but letters; bytes of other characters count as letters.
+_NO_LETTER = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
 
 
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -33,10 +35,15 @@ def chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (A-Z lower-cased, split at ASCII whitespace) and each text's end among them."""
+def word_hashes(texts: list[bytes], letters_only: bool = False,
+                first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (A-Z lower-cased, split at ASCII whitespace) and each text's end among them.
+
+    With ``letters_only``, ASCII digits and punctuation split words too; with ``first``,
+    only so many bytes at a word's start count.
+    """
     data = np.frombuffer(b"\n".join([*texts, b""]).lower(), dtype=np.uint8)
-    inside = ~_IS_SPACE[data]
+    inside = ~(_NO_LETTER if letters_only else _IS_SPACE)[data]
     starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1 if len(data) > 1 else np.zeros(0, np.int64)
     if len(data) and inside[0]:
         starts = np.concatenate([[0], starts])
@@ -46,11 +53,13 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), ends
     letters = data[inside].astype(np.uint64) + np.uint64(1)
     # Letters before each word: its start less the whitespace before it.
-    first = np.cumsum(inside)[starts] - 1
-    lengths = np.diff(np.append(first, len(letters)))
-    place = np.arange(len(letters)) - np.repeat(first, lengths)
+    begin = np.cumsum(inside)[starts] - 1
+    lengths = np.diff(np.append(begin, len(letters)))
+    place = np.arange(len(letters)) - np.repeat(begin, lengths)
     factors = mixed(np.arange(int(lengths.max())), seed=1) | np.uint64(1)
-    return mixed(np.add.reduceat(letters * factors[place], first)), ends
+    if first is not None:
+        factors[first:] = 0
+    return mixed(np.add.reduceat(letters * factors[place], begin)), ends
 
 
 def shingle_sets(texts: list[bytes], words: int = 5) -> list[np.ndarray]:
