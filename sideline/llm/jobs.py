@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.llm import (decontaminate, language, lines, mixing, near_duplicates, secrets, shards,
-                          toxicity, urls)
+                          toxicity, urls, vectors)
 from sideline.storage import read_table, run_folder
 
 #: host, path, verdict
@@ -98,7 +98,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score")
 
 
-def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one that stays of each."""
     found = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), 85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near-duplicates, its group and whether it is the one that stays."""
+    return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.9)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sideline.llm.tables import batch_texts, packed_rows
 from sideline.llm.text_arrays import chunks, mixed
 
 #: Hash buckets of n-grams and the longest n-gram, in characters.
@@ -85,7 +86,7 @@ def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray,
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
+            texts = [t or "" for t in batch_texts(batch).to_pylist()]
             for start, end in chunks(texts):
                 part = texts[start:end]
                 names, scores = [NO_LANGUAGE] * len(part), np.zeros(len(part))
@@ -103,6 +104,6 @@ def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray,
                     [batch.column("row").slice(start, end - start), pa.array(names, pa.string()),
                      pa.array(scores)], names=["row", "lang_pred", "score"])
 
-    packed = docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"), "text")
+    packed = packed_rows(docs, keep)
     schema = f"row {packed.schema['row'].dataType.simpleString()}, lang_pred string, score double"
     return packed.mapInArrow(run, schema)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.llm.components import connected_components
+from sideline.llm.leaves import leaf_members, leaf_tables
 from sideline.llm.tables import broadcast_if_small, stored
 from sideline.llm.text_arrays import chunks, mixed, shingle_sets
 
@@ -32,7 +33,7 @@ LEAF_SETS = 400
 LEAF_SHINGLES = 1_000_000
 
 SKETCH = "doc_id long, text_hash long, n_shingles long, set_id binary, tokens array<int>"
-SETS = "set_id binary, shingles array<long>"
+SETS = "id binary, shingles array<long>"
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
@@ -71,7 +72,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """set_id and all shingles of every document."""
+    """Set id and all shingles of every document."""
     for batch in batches:
         texts = _texts(batch)
         for start, end in chunks(texts):
@@ -80,7 +81,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_set_ids(sets), pa.binary()),
                  pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64)))],
-                names=["set_id", "shingles"])
+                names=["id", "shingles"])
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -113,41 +114,26 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _compared(percent: int):
-    """Links within every leaf; rows come sorted by leaf, so a leaf may go on in the next batch."""
-
-    def links(leaf: list[tuple[bytes, np.ndarray]]) -> list[tuple[bytes, bytes]]:
-        members = dict(leaf)
-        ids = sorted(members)
-        if len(ids) < 2:
-            return []
-        lowest = linked_groups([members[i] for i in ids], percent)
-        return [(ids[k], ids[low]) for k, low in enumerate(lowest.tolist()) if low != k]
-
+    """Links within every leaf, as the shortest list that keeps its groups together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, leaf = None, []
-        for batch in batches:
-            found = []
-            shingles = batch.column("shingles")
-            flat, offsets = shingles.values.to_numpy(), shingles.offsets.to_numpy()
-            for k, (group, set_id) in enumerate(zip(batch.column("leaf").to_pylist(),
-                                                    batch.column("set_id").to_pylist())):
-                if group != current:
-                    found += links(leaf)
-                    current, leaf = group, []
-                leaf.append((set_id, flat[offsets[k]:offsets[k + 1]].copy()))
-            yield _pairs(found)
-        yield _pairs(links(leaf))
+        for leaf in leaf_tables(batches):
+            lists = leaf["shingles"].combine_chunks()
+            ends = lists.value_lengths().to_numpy().cumsum()
+            members = dict(zip(leaf["id"].to_pylist(), np.split(lists.flatten().to_numpy(), ends[:-1])))
+            ids = sorted(members)
+            if len(ids) < 2:
+                continue
+            lowest = linked_groups([members[i] for i in ids], percent)
+            found = np.flatnonzero(lowest != np.arange(len(ids))).tolist()
+            yield pa.RecordBatch.from_arrays([pa.array([ids[k] for k in found], pa.binary()),
+                                              pa.array([ids[lowest[k]] for k in found], pa.binary())],
+                                             names=["a", "b"])
 
     return run
 
 
-def _pairs(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)],
-                                      names=["a", "b"])
-
-
 def _leaves(sets: DataFrame) -> DataFrame:
-    """``leaf`` and ``set_id``: the members of every node that is to be compared."""
+    """``leaf`` and ``id``: the sets that are to be compared with each other."""
     start = F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(t * LEVELS))) for t in range(TREES)])
     rows = sets.select("set_id", "n_shingles", "tokens", F.posexplode(start).alias("tree", "node"))
     members, nodes = [], []
@@ -159,7 +145,7 @@ def _leaves(sets: DataFrame) -> DataFrame:
                        .withColumn("blocks", F.ceil(F.greatest(F.col("n") / LEAF_SETS,
                                                                F.col("shingles") / LEAF_SHINGLES)).cast("int")),
                        "tree-nodes")
-        members.append(rows.select("node", "set_id"))
+        members.append(rows.select("node", F.col("set_id").alias("id")))
         nodes.append(sizes.filter("blocks = 1") if level < LEVELS - 1 else sizes)
         large = sizes.filter("blocks > 1").select("node")
         if level == LEVELS - 1 or large.isEmpty():
@@ -167,26 +153,17 @@ def _leaves(sets: DataFrame) -> DataFrame:
         token = F.get("tokens", F.col("tree") * LEVELS + level + 1)
         rows = stored(rows.join(broadcast_if_small(large), "node", "left_semi")
                       .withColumn("node", F.xxhash64("node", token)), "tree-rows")
-    # Trees often find the same members together; one such node is enough.
-    chosen = stored(reduce(DataFrame.unionByName, nodes).groupBy("mark", "n", "blocks")
-                    .agg(F.min("node").alias("node")).select("node", "blocks"), "tree-leaves")
-    found = reduce(DataFrame.unionByName, members).join(chosen, "node")
-    # A node of several blocks becomes one leaf for each pair of blocks.
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") > 1, F.filter(F.sequence(F.lit(0), F.col("blocks") - 1),
-                                                           lambda b: b != F.col("own")))
-                      .otherwise(F.array(F.lit(0))))
-    return (found.withColumn("own", own).withColumn("other", other)
-            .select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("leaf"),
-                    "set_id"))
+    return leaf_members(reduce(DataFrame.unionByName, members), reduce(DataFrame.unionByName, nodes),
+                        "tree-leaves").select("leaf", "id")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """doc_id, text_hash, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
+    """doc_id, text_hash, n_shingles, group, component_id and kept for every row of ``docs`` (doc_id, text).
 
     Documents are linked if 100 * intersection >= ``percent`` * union of their distinct
     five-word shingles (A-Z lower-cased, words split at ASCII whitespace); links are
-    confirmed on the full sets.  ``component_id`` is the smallest doc_id that links lead to
+    confirmed on the full sets.  ``group`` tells groups apart even where ids repeat (NULL for
+    texts without words).  ``component_id`` is the smallest doc_id that links lead to
     and ``kept`` marks the document that has it.  Texts without words link with nothing.
     Rows without doc_id are kept only where their whole group has none.
     """
@@ -197,12 +174,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     # Full sets are built again from one document of each set that has company.
     first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-    needed = stored(sets.join(leaves.select("set_id").distinct(), "set_id", "left_semi")
+    needed = stored(sets.join(leaves.select(F.col("id").alias("set_id")).distinct(), "set_id", "left_semi")
                     .groupBy("set_id").agg(first).select("first.*"), "compared-documents").alias("n")
     same = docs["doc_id"].eqNullSafe(F.col("n.doc_id")) & (F.xxhash64(docs["text"]) == F.col("n.text_hash"))
     texts = docs.join(broadcast_if_small(needed), same, "left_semi").select("text")
-    links = (texts.mapInArrow(_full_sets, SETS).join(leaves, "set_id")
-             .select("leaf", "set_id", "shingles").repartition("leaf").sortWithinPartitions("leaf")
+    links = (texts.mapInArrow(_full_sets, SETS).join(leaves, "id").select("leaf", "id", "shingles")
+            .repartition("leaf").sortWithinPartitions("leaf")
              .mapInArrow(_compared(percent), "a binary, b binary"))
     components = connected_components(links, "duplicate-links")
 
@@ -211,8 +188,34 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
                .filter("n > 1 or component is not null")
                .withColumn("component", F.coalesce("component", "set_id")))
     lowest = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    labels = grouped.join(lowest, "component").select("set_id", "component_id")
+    labels = grouped.join(lowest, "component").select("set_id", "component", "component_id")
     return (rows.join(labels, "set_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "text_hash", "n_shingles", "component_id",
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_id").alias("group"),
+                    "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id.
+
+    Of rows that agree in id and text, one stays.  Texts without words all stay.
+    """
+    rows = stored(near_duplicate_groups(docs, percent).select("doc_id", "text_hash", "group"), "duplicate-groups")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    chosen = (rows.filter("group is not null").groupBy("group", "doc_id", "text_hash")
+              .agg(F.count(F.lit(1)).alias("n")).groupBy("group").agg(F.min_by("n", key).alias("n"),
+                                                                      F.min(key).alias("key"))
+              .select("key.doc_id", "key.text_hash", "n"))
+    empty = rows.filter("group is null").select("doc_id", "text_hash", F.lit(1).cast("long").alias("n")).distinct()
+    chosen = stored(chosen.unionByName(empty), "chosen-documents")
+
+    def having(keys: DataFrame) -> DataFrame:
+        k = keys.alias("k")
+        same = docs["doc_id"].eqNullSafe(F.col("k.doc_id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("k.text_hash"))
+        return docs.join(broadcast_if_small(k), same, "left_semi")
+
+    repeated = chosen.filter("n > 1")
+    single = having(chosen.filter("n = 1"))
+    return single if repeated.isEmpty() else single.unionByName(
+        having(repeated).dropDuplicates(["doc_id", "text"]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,15 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def packed_rows(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``docs`` (all, if not given) in a struct ``row``, and the text if it isn't there."""
+    keep = keep or docs.columns
+    row = F.struct(*[docs[c] for c in keep]).alias("row")
+    return docs.select(row) if "text" in keep else docs.select(row, "text")
+
+
+def batch_texts(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch of ``packed_rows``."""
+    return batch.column("text") if "text" in batch.schema.names else batch.column("row").field("text")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sideline.llm.tables import batch_texts, packed_rows
 from sideline.llm.text_arrays import chunks, mixed, word_hashes
 
 #: Hash buckets of words and word beginnings.
@@ -32,13 +33,20 @@ ENTRIES = 240
 EVIDENCE = 12.0
 
 
-def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of every text's words and word beginnings, and the text each belongs to."""
+def _features(texts: list[bytes], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of every text's words and word beginnings, and the text each belongs to.
+
+    With ``known`` (true or false for every bucket), only those.
+    """
     words, ends = word_hashes(texts, letters_only=True)
     stems, _ = word_hashes(texts, letters_only=True, first=STEM)
     owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
     buckets = np.concatenate([mixed(words, 7), mixed(stems, 8)]) & np.uint64(BUCKETS - 1)
-    both = np.unique(np.tile(owner, 2) * BUCKETS + buckets.astype(np.int64))
+    buckets, owner = buckets.astype(np.int64), np.tile(owner, 2)
+    if known is not None:
+        found = known[buckets]
+        buckets, owner = buckets[found], owner[found]
+    both = np.unique(owner * BUCKETS + buckets)
     return both % BUCKETS, both // BUCKETS
 
 
@@ -151,14 +159,14 @@ def toxicity_scores(docs: DataFrame, weights: np.ndarray, bias: float,
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            texts = [t or b"" for t in batch_texts(batch).cast(pa.binary()).to_pylist()]
             for start, end in chunks(texts):
-                buckets, owner = _features(texts[start:end])
+                buckets, owner = _features(texts[start:end], weights != 0)
                 total = bias + np.bincount(owner, weights[buckets], minlength=end - start)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(start, end - start),
                      pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], names=["row", "score"])
 
-    packed = docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"), "text")
+    packed = packed_rows(docs, keep)
     schema = f"row {packed.schema['row'].dataType.simpleString()}, score double"
     return packed.mapInArrow(run, schema)
