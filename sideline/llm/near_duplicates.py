@@ -174,8 +174,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     # Full sets are built again from one document of each set that has company.
     first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-    needed = stored(sets.join(leaves.select(F.col("id").alias("set_id")).distinct(), "set_id", "left_semi")
-                    .groupBy("set_id").agg(first).select("first.*"), "compared-documents").alias("n")
+    needed = stored(sets.groupBy("set_id").agg(first)
+                    .join(leaves.select(F.col("id").alias("set_id")).distinct(), "set_id", "left_semi")
+                    .select("first.*"), "compared-documents").alias("n")
     same = docs["doc_id"].eqNullSafe(F.col("n.doc_id")) & (F.xxhash64(docs["text"]) == F.col("n.text_hash"))
     texts = docs.join(broadcast_if_small(needed), same, "left_semi").select("text")
     links = (texts.mapInArrow(_full_sets, SETS).join(leaves, "id").select("leaf", "id", "shingles")
