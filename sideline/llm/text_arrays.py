@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Bytes of text that are turned into arrays at a time; a longer text is taken alone.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(b" \t\n\x0b\f\r")] = True
