@@ -72,16 +72,20 @@ def predict_array(params, x: np.ndarray, loss: str = "squared") -> np.ndarray:
     return out
 
 
-def _slice(block, step, batch, n_total, seed, pid):
-    """This partition's share of the minibatch of ``step``: a cyclic window of a fixed shuffle."""
+def _slice(block, step, batch, n_total, seed, before):
+    """This partition's share of the minibatch of ``step``: a cyclic window of its shuffled rows.
+
+    ``before`` counts the rows of earlier partitions.  The shares of all partitions add up to
+    ``batch``, however many there are; a small partition takes its turn in some steps only.
+    """
     x, y = block
     m = len(y)
     if batch is None or batch >= n_total:
         return x, y
-    share = max(1, int(round(batch * m / n_total)))
-    order = np.random.default_rng(seed + 7919 * pid).permutation(m)
-    start = (step * share) % m
-    idx = order[np.arange(start, start + share) % m]
+    offset = np.random.default_rng([seed, step]).random()
+    share = int(np.floor((before + m) * batch / n_total + offset)) - int(np.floor(before * batch / n_total + offset))
+    start = int(step * batch * m / n_total) % m
+    idx = np.arange(start, start + share) % m
     return x[idx], y[idx]
 
 
@@ -102,11 +106,14 @@ def train(df: DataFrame, features_col: str, label_col: str, hidden=(100, 100, 10
             xs.append(r[0])
             ys.append(r[1])
         if xs:
-            yield pid, (np.asarray(xs, dtype=np.float64), np.asarray(ys, dtype=np.float64))
+            order = np.random.default_rng(seed + 7919 * pid).permutation(len(xs))
+            yield pid, (np.asarray(xs, dtype=np.float64)[order], np.asarray(ys, dtype=np.float64)[order])
 
     blocks = df.select(features_col, F.col(label_col).cast("double")).rdd \
         .mapPartitionsWithIndex(to_block).persist()
-    n = blocks.map(lambda b: len(b[1][1])).sum()
+    before, n = {}, 0
+    for pid, rows in sorted(blocks.map(lambda b: (b[0], len(b[1][1]))).collect()):
+        before[pid], n = n, n + rows
     params = _init([d, *hidden, 1], seed)
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
@@ -115,7 +122,7 @@ def train(df: DataFrame, features_col: str, label_col: str, hidden=(100, 100, 10
         for t in range(1, steps + 1):
             bc = sc.broadcast(params)
             rows, grads = blocks.map(
-                lambda b, t=t: (_slice(b[1], t, batch, n, seed, b[0]))) \
+                lambda b, t=t: (_slice(b[1], t, batch, n, seed, before[b[0]]))) \
                 .map(lambda xy: (len(xy[1]), _grad_block(bc.value, xy[0], xy[1], loss)[1])) \
                 .treeReduce(lambda a, b: (a[0] + b[0], [ga + gb for ga, gb in zip(a[1], b[1])]))
             bc.unpersist(blocking=False)

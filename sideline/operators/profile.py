@@ -34,7 +34,7 @@ def correlation_matrix(df: DataFrame, cols) -> DataFrame:
         for b in cols[i:]:
             tag = f"{i}_{cols.index(b)}"
             aggs.append(F.count_if(_both(a, b)).alias(f"n_{tag}"))
-            aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r_{tag}"))
+            aggs.append(_correlation(a, b).alias(f"r_{tag}"))
             pairs.append((a, b, tag))
     one = df.agg(*aggs)
     rows = []
@@ -48,9 +48,17 @@ def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
+def _correlation(a: str, b: str) -> Column:
+    """Pearson's r over the rows that have both values; NULL if either is constant there."""
+    x = F.when(_both(a, b), F.col(a).cast("double"))
+    y = F.when(_both(a, b), F.col(b).cast("double"))
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(r.isNotNull() & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
 def target_correlations(df: DataFrame, features, target: str) -> DataFrame:
     """Features ranked by |r| with ``target``, ties by name, NULL r last."""
-    one = df.agg(*[F.corr(F.col(f).cast("double"), F.col(target).cast("double")).alias(f)
+    one = df.agg(*[_correlation(f, target).alias(f)
                    for f in features])
     rows = one.select(F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.when(~F.isnan(F.col(f)), F.col(f)).alias("r"))
@@ -273,7 +281,7 @@ def column_levels(df: DataFrame, dtypes: dict) -> DataFrame:
     return out.withColumn("rank", F.row_number().over(Window.orderBy("levels", "variable")).cast("int"))
 
 
-def approx_levels(df: DataFrame, table: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_levels(df: DataFrame, table: str, rsd: float = 0.01, exact_below: int = 110) -> DataFrame:
     """(table, variable, levels): HyperLogLog++ estimates, exact for small counts.
 
     The table is unpivoted to (variable, text) so one sketch per column is

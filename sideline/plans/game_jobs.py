@@ -65,8 +65,13 @@ def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.team_games(_weeks_of(spark, data_dir, stored_games(spark, data_dir)))
 
 
+def stored_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All games with their week, checkpointed."""
+    return cut_lineage(_weeks_of(spark, data_dir, games(spark, data_dir)))
+
+
 def _form_parts(spark, data_dir):
-    w = cut_lineage(_weeks_of(spark, data_dir, stored_games(spark, data_dir)))
+    w = stored_weeks(spark, data_dir)
     form = form_ops.team_form(tg.team_games(w), wk.last_weeks(w))
     return w, form
 

@@ -259,9 +259,9 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, c: float = 0.003,
     return before.join(after, list(GAME_KEY))
 
 
-def tuning_season(cutoff: str) -> int:
-    y, mth = int(cutoff[:4]), int(cutoff[5:7])
-    return y if mth >= 8 else y - 1
+def tuning_season(games: DataFrame, cutoff: str) -> int | None:
+    """The first season in ``games`` with a game on or after ``cutoff``."""
+    return games.filter(F.col("game_date") >= F.lit(cutoff).cast("date")).agg(F.min("season")).first()[0]
 
 
 def sweep_by_hit_rate(spark: SparkSession, data_dir: str, alphas=SWEEP_ALPHAS,
@@ -269,8 +269,8 @@ def sweep_by_hit_rate(spark: SparkSession, data_dir: str, alphas=SWEEP_ALPHAS,
     """Lasso margin model at each penalty, backtested on the tuning seasons."""
     from sideline.learn.selection import lasso_sweep
     t = cut_lineage(gj.training_differentials(spark, data_dir, cutoff))
-    seasons = tuning_seasons or [tuning_season(cutoff)]
     w, form = gj._form_parts(spark, data_dir)
+    seasons = tuning_seasons or [tuning_season(w, cutoff)]
     m = mu.matchup_features(w, form).filter(F.col("season").isin(list(seasons)))
     from sideline.operators.decisions import cover_outcomes
     graded = cut_lineage(m.join(cover_outcomes(w).select(*GAME_KEY, "covered"), list(GAME_KEY)))
@@ -279,10 +279,11 @@ def sweep_by_hit_rate(spark: SparkSession, data_dir: str, alphas=SWEEP_ALPHAS,
 
 
 def learning_curve(spark: SparkSession, data_dir: str, rounds: int = 10, seed: int = 42,
-                   sizes=(0.1, 0.325, 0.55, 0.775, 1.0), parallelism: int = 8) -> DataFrame:
+                   sizes=(0.1, 0.325, 0.55, 0.775, 1.0), parallelism: int = 8,
+                   cutoff: str = gj.DEFAULT_CUTOFF) -> DataFrame:
     """Train/test accuracy of the linear SVM at five nested training sizes over shuffle rounds."""
     from sideline.learn.selection import curve_points
-    t = cut_lineage(gj.training_differentials(spark, data_dir))
+    t = cut_lineage(gj.training_differentials(spark, data_dir, cutoff))
     splits = sp.shuffle_rounds(t, rounds, 0.2, seed)
     data = cut_lineage(splits.join(t, list(GAME_KEY)).withColumn(
         "u_sub", sp.unit_hash(list(GAME_KEY) + ["round"], "subset", seed)))

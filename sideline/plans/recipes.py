@@ -19,12 +19,15 @@ from sideline.learn import pipelines as pl
 from sideline.learn.selection import lasso_margin_model, lasso_sweep
 from sideline.learn.stored import all_null
 from sideline.operators import decisions as dec
+from sideline.operators import form as form_ops
 from sideline.operators import matchups as mu
 from sideline.operators import scaling
 from sideline.operators import splits as sp
+from sideline.operators import team_games as tg
+from sideline.operators import weeks as wk
 from sideline.plans import game_jobs as gj
 from sideline.plans import model_jobs as mj
-from sideline.schema import DIFFS, EFF8, GAME_KEY
+from sideline.schema import DIFF_OF_STAT, DIFFS, EFF8, GAME_KEY, YARDS_OF_STAT
 from sideline.storage import cut_lineage
 
 METRIC_SCHEMA = "recipe string, metric string, value double, n bigint"
@@ -37,15 +40,16 @@ def _metrics(spark, recipe, items) -> DataFrame:
 
 
 def forward_matchups(spark, data_dir, cutoff: str, min_week: int = 5, max_week: int | None = 21,
-                     drop_unknown: bool = True) -> DataFrame:
+                     drop_unknown: bool = True, diff_of_stat=DIFF_OF_STAT) -> DataFrame:
     """Matchups from the cutoff on, with outcome columns when the game is gradable.
 
     Adds ``covered``/``push`` from the cover grading (NULL when the game has
     no line or score) and ``win``; matchups with no form at all are dropped
-    unless ``drop_unknown`` is false.
+    unless ``drop_unknown`` is false.  ``diff_of_stat`` names the form stat of each differential.
     """
-    w, form = gj._form_parts(spark, data_dir)
-    m = mu.matchup_features(w, form, min_week)
+    w = gj.stored_weeks(spark, data_dir)
+    form = form_ops.team_form(tg.team_games(w), wk.last_weeks(w), [s for _, s in diff_of_stat])
+    m = mu.matchup_features(w, form, min_week, diff_of_stat)
     m = m.filter(F.col("game_date") >= F.lit(cutoff).cast("date"))
     if max_week is not None:
         m = m.filter(F.col("week") <= max_week)
@@ -103,9 +107,9 @@ def winner_recipe(spark: SparkSession, data_dir: str, cutoff: str = gj.DEFAULT_C
     hold, n_hold = _accuracy(model.transform(data.filter(F.col("split") == "test")), "prediction", "win")
     fwd_rows = forward_matchups(spark, data_dir, cutoff)
     fwd, n_fwd = _accuracy(model.transform(fwd_rows), "prediction", "win")
-    curve = mj.learning_curve(spark, data_dir).filter(F.col("size") == 1.0).collect()
+    curve = mj.learning_curve(spark, data_dir, seed=seed, sizes=(1.0,), cutoff=cutoff).collect()
     tm = curve[0]["test_mean"] if curve else None
-    n_curve = int(round(curve[0]["n_train"])) if curve and curve[0]["n_train"] else 0
+    n_curve = data.count() - int(round(curve[0]["n_train"])) if curve and curve[0]["n_train"] else 0
     return _metrics(spark, name, [("holdout_accuracy", hold, n_hold), ("forward_accuracy", fwd, n_fwd),
                                   ("test_mean_at_100", tm, n_curve)])
 
@@ -116,7 +120,7 @@ def lasso_spread_recipe(spark: SparkSession, data_dir: str, cutoff: str = gj.DEF
     name = "lasso_spread"
     t = cut_lineage(gj.training_differentials(spark, data_dir, cutoff))
     fwd = forward_matchups(spark, data_dir, cutoff, drop_unknown=False)
-    tune_season = mj.tuning_season(cutoff)
+    tune_season = mj.tuning_season(fwd, cutoff)
     tuning = fwd.filter((F.col("season") == tune_season) & F.col("covered").isNotNull())
     report = fwd.filter(F.col("season") > tune_season)
     sweep = lasso_sweep(t, tuning, EFF8, mj.SWEEP_ALPHAS)
@@ -178,7 +182,7 @@ def neural_classifier_recipe(spark: SparkSession, data_dir: str, cutoff: str = g
     test = data.filter(F.col("split") == "test").withColumn(
         "prediction", (prob >= 0.5).cast("double"))
     hold, n_hold = _accuracy(test, "prediction", "win")
-    fwd = forward_matchups(spark, data_dir, cutoff).withColumn("p1", prob)
+    fwd = forward_matchups(spark, data_dir, cutoff, diff_of_stat=YARDS_OF_STAT).withColumn("p1", prob)
     rate, n, pushes, _ = _spread_metrics(fwd, "p1")
     return _metrics(spark, name, [("holdout_accuracy", hold, n_hold), ("hit_rate", rate, n),
                                   ("pushes", pushes, n)])
@@ -198,7 +202,7 @@ def neural_regressor_recipe(spark: SparkSession, data_dir: str, cutoff: str = gj
     scaler = scaling.fit_scaler(train, EFF8)
     params = mlp.train_regressor(train.withColumn("x", F.array(*[scaler.column(f) for f in EFF8])),
                                  "x", "win", steps=steps, seed=seed)
-    fwd = forward_matchups(spark, data_dir, cutoff)
+    fwd = forward_matchups(spark, data_dir, cutoff, diff_of_stat=YARDS_OF_STAT)
     raw = fwd.withColumn("raw", mlp.predict_column(params, [scaler.column(f) for f in EFF8]))
     scaled = minmax_rescale(raw, "raw", "p")
     rate, n, pushes, _ = _spread_metrics(scaled, "p")
@@ -223,7 +227,7 @@ def logistic_selection_recipe(spark: SparkSession, data_dir: str, cutoff: str =
     fwd = forward_matchups(spark, data_dir, cutoff, min_week=min_week, max_week=None,
                            drop_unknown=False)
     z = fwd.select("*", *[scaler.column(f).alias(f"{f}_z") for f in DIFFS])
-    tune = mj.tuning_season(cutoff)
+    tune = mj.tuning_season(fwd, cutoff)
     schema = ("league string, game_date date, home_team string, away_team string, keep int, "
               "c double, predicted_spread double, pick int")
     if n == 0:
@@ -288,9 +292,6 @@ def model_search_recipe(spark: SparkSession, data_dir: str, cutoff: str = mj.SEA
     line picks the away side.  Picks are graded where the game is gradable.
     """
     from pyspark.ml import PipelineModel
-    from sideline.operators import form as form_ops
-    from sideline.operators import team_games as tg
-    from sideline.operators import weeks as wk
     from sideline.schema import VOL8, VOL_OF_STAT
     schema = ("league string, game_date date, home_team string, away_team string, week int, "
               "predicted_margin double, home_line double, pick int, covered int, hit int, "
@@ -301,7 +302,7 @@ def model_search_recipe(spark: SparkSession, data_dir: str, cutoff: str = mj.SEA
         return spark.createDataFrame([], schema)
     winner = best[0]
     model = PipelineModel.load(winner["model_path"])
-    w, _ = gj._form_parts(spark, data_dir)
+    w = gj.stored_weeks(spark, data_dir)
     form = form_ops.team_form(tg.team_games(w), wk.last_weeks(w), [s for _, s in VOL_OF_STAT])
     m = mu.matchup_features(w, form, min_week, VOL_OF_STAT) \
         .filter((F.col("game_date") >= F.lit(cutoff).cast("date")) & (F.col("week") <= max_week))

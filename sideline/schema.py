@@ -61,6 +61,9 @@ DIFF_OF_STAT = (
     ("fourth_diff", "fourth_rate"),
 )
 DIFFS = tuple(d for d, _ in DIFF_OF_STAT)
+# The same differentials with yards per game in place of yards per play, as the networks use them.
+YARDS_OF_STAT = tuple((d, {"pass_diff": "net_pass_yds", "rush_diff": "rush_yds"}.get(d, s))
+                      for d, s in DIFF_OF_STAT)
 
 # Feature sets of the prediction recipes.
 EFF9 = DIFFS

@@ -8,35 +8,45 @@ rows equal the rows written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.functions.parsing import nan_to_null
 from sideline.operators.dedupe import one_per_key
 
 CSV_OPTIONS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-               "nullValue": "", "emptyValue": "\"\"", "escape": "\"", "quoteAll": "false"}
+               "nullValue": "", "escape": "\"", "quoteAll": "false",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+# What the reader gives for a quoted empty string; without it, that would come back as NULL.
+EMPTY = "\u0001"
+READ_OPTIONS = CSV_OPTIONS | {"emptyValue": EMPTY, "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str, header: bool, partition_by=None) -> None:
-    w = df.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", header)
+    w = df.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", "\"\"").option("header", header)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
 
 
+def _text(column: str) -> Column:
+    return F.when(F.col(column) == EMPTY, "").otherwise(F.col(column))
+
+
 def read_csv_by_name(spark: SparkSession, path: str, types: dict) -> DataFrame:
     """Read header CSV as text, bind each column by its header name, restore types."""
-    raw = spark.read.options(**CSV_OPTIONS).option("header", True) \
+    raw = spark.read.options(**READ_OPTIONS).option("header", True) \
         .option("inferSchema", False).option("recursiveFileLookup", False).csv(path)
-    return raw.select(*[F.col(c).cast("string").try_cast(t).alias(c) for c, t in types.items()])
+    return raw.select(*[_text(c).try_cast(t).alias(c) for c, t in types.items()])
 
 
 def read_csv_positional(spark: SparkSession, path: str, types: dict) -> DataFrame:
     """Read headerless CSV whose columns are, in order, the keys of ``types``."""
     schema = ", ".join(f"`{c}` string" for c in types)
-    raw = spark.read.options(**CSV_OPTIONS).option("header", False).schema(schema).csv(path)
-    return raw.select(*[F.col(c).try_cast(t).alias(c) for c, t in types.items()])
+    raw = spark.read.options(**READ_OPTIONS).option("header", False).schema(schema).csv(path)
+    return raw.select(*[_text(c).try_cast(t).alias(c) for c, t in types.items()])
 
 
 def assert_same_rows(expected: DataFrame, actual: DataFrame) -> None:

@@ -22,10 +22,18 @@ _HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["']"""
 _ANCHOR_TEXT = r"(?is)<a\b[^>]*>(.*?)</a>"
 
 
-def _comment_in(container: str) -> str:
-    """First comment inside the element whose id is ``container`` (no closing div before it)."""
-    return (r"(?s)<[a-zA-Z][^>]*\bid\s*=\s*[\"']" + container
-            + r"[\"'][^>]*>(?:(?!</div>).)*?<!--(.*?)-->")
+def _comment_in(html: Column, container: str) -> Column:
+    """From the element whose id is ``container`` to the end of the first comment inside it, or an empty text.
+
+    Inner divs may be closed before the comment, but not the element itself.
+    """
+    found = F.regexp_extract(html, r"(?s)<[a-zA-Z][^>]*\bid\s*=\s*[\"']" + container
+                             + r"[\"'][^>]*>.*?<!--.*?-->", 0)
+    before = F.regexp_extract(found, r"(?s)^<[^>]*>(.*?)<!--", 1)
+    # Open inner divs so far; once the element is closed, the count stays below zero.
+    depth = F.aggregate(F.regexp_extract_all(before, F.lit(r"(?i)</?div\b"), F.lit(0)), F.lit(0),
+                        lambda n, tag: F.when(n < 0, n).otherwise(n + F.when(tag.startswith("</"), -1).otherwise(1)))
+    return F.when(depth >= 0, found).otherwise("")
 
 
 def _comment_text(match: Column) -> Column:
@@ -75,7 +83,7 @@ def stat_comments(pages: DataFrame, containers=CONTAINERS) -> DataFrame:
     # One scan per container: the whole match is non-empty exactly when the
     # comment exists, and the fragment is then cut from that short match.
     frags = F.array(*[F.struct(F.lit(c).alias("container"),
-                               F.regexp_extract(F.col("html"), _comment_in(c), 0).alias("m"))
+                               _comment_in(F.col("html"), c).alias("m"))
                       for c in containers])
     out = good_pages(pages).select("page_id", F.inline(frags)).filter(F.col("m") != "")
     return out.select("page_id", "container", _comment_text(F.col("m")).alias("fragment"))
@@ -104,8 +112,8 @@ def _cut(pages: DataFrame) -> DataFrame:
         F.regexp_extract(html, r"(?is)class=\"scorebox_meta\"[^>]*>\s*<div[^>]*>(.*?)</div>", 1)
         .alias("date_text"),
         F.regexp_extract_all(linescore, F.lit(r"(?is)<tr[^>]*>(.*?)</tr>"), 1).alias("ls_rows"),
-        F.regexp_extract(html, _comment_in("all_game_info"), 0).alias("info_m"),
-        F.regexp_extract(html, _comment_in("all_team_stats"), 0).alias("stats_m"),
+        _comment_in(html, "all_game_info").alias("info_m"),
+        _comment_in(html, "all_team_stats").alias("stats_m"),
     ).select("*", (F.col("info_m") != "").alias("has_info"), (F.col("stats_m") != "").alias("has_stats"),
              _comment_text(F.col("info_m")).alias("info"), _comment_text(F.col("stats_m")).alias("stats")) \
         .drop("info_m", "stats_m")
