@@ -40,7 +40,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of each kind in every document, with their spans as ``kind:start:end`` and a digest of them."""
-    found = secrets.scan_secrets(read_table(spark, data_dir, "documents"), run_folder(spark, "ledger"))
+    found = secrets.scan_secrets(read_table(spark, data_dir, "documents"), run_folder(spark, "ledger"),
+                                 keep=["doc_id"])
 
     def count(kind: str) -> Column:
         return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -103,8 +103,9 @@ def scan_new_blobs(texts: DataFrame, ledger: str, rules: Sequence[Rule] = RULES)
      .select("blob", "scan.*").write.mode("append").parquet(ledger))
 
 
-def scan_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """``versions`` in a struct ``row``, beside ``findings``: kind, start and end of every secret.
+def scan_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES,
+                 keep: Sequence[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``versions`` (all, if not given) in a struct ``row``, beside ``findings``: kind, start and end of every secret.
 
     ``versions`` has a column ``text`` and one row per path and historical version.  ``ledger``
     is a shared folder that later scans use again.  Findings are sorted by start, then in the
@@ -118,7 +119,7 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
              .select("blob", "kind", "rule", F.explode("spans").alias("span")))
     found = spans.groupBy("blob").agg(F.array_sort(F.collect_set(
         F.struct("span.start", "rule", "span.end", "kind"))).alias("findings"))
-    rows = versions.select(F.struct(*[versions[c] for c in versions.columns]).alias("row"),
+    rows = versions.select(F.struct(*[versions[c] for c in keep or versions.columns]).alias("row"),
                            blob_id(versions["text"]).alias("blob"))
     none = F.array().cast(found.schema["findings"].dataType)
     return (rows.join(found, "blob", "left")
