@@ -40,6 +40,13 @@ def prob_to_spread(p: Column, thresholds=SPREAD_THRESHOLDS, digits: int = 6) ->
         .when(pr < 0.5, size).otherwise(-size)
 
 
+def least_probability(size: Column, thresholds=SPREAD_THRESHOLDS) -> Column:
+    """The smallest probability from one half up that gives a spread of ``size`` points; NULL if none does."""
+    step = size * 2
+    place = F.when(step == F.floor(step), step.cast("int") - 1)
+    return F.when(place >= 0, F.get(F.array(*[F.lit(float(t)) for t in (0.5, *thresholds)]), place))
+
+
 def pick_side(predicted_spread: Column, home_line: Column) -> Column:
     """0 (away) when the predicted spread is above the line, else 1 (home).
 

@@ -12,12 +12,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sideline.learn import gram
 from sideline.learn import pipelines as pl
 from sideline.operators import scaling
+from sideline.operators.splits import unit_hash
+from sideline.schema import GAME_KEY
 
 
 def recursive_elimination(data: DataFrame, features: list, keep: int, c: float,
@@ -96,20 +98,25 @@ def _accuracy(model, df: DataFrame, label: str):
     return row["n"], row["acc"]
 
 
+def round_draws(round_number, seed: int) -> tuple[Column, Column]:
+    """A game's two uniform draws of one shuffle round: for the test share, and for the nested subsets."""
+    key = list(GAME_KEY)
+    return unit_hash(key, round_number, "shuffle", seed), unit_hash(key, round_number, "subset", seed)
+
+
 def curve_points(data: DataFrame, features, label: str, make_estimator, rounds: int, sizes,
-                 parallelism: int = 4):
+                 parallelism: int = 4, seed: int = 42, test_fraction: float = 0.2):
     """[(size, n_train, train_mean, train_std, test_mean, test_std)] over shuffle rounds.
 
-    ``data`` has one row per (round, game) with ``role`` and a uniform
-    ``u_sub``; the training subset of a size keeps rows with ``u_sub < size``,
-    so smaller subsets are nested in larger ones.  Fits run concurrently as
-    separate Spark jobs.
+    ``data`` has one row per game; a game's role in a round follows from a hash in
+    the filter, so no copy per round is stored.  Smaller training subsets are nested in
+    larger ones.  Fits run concurrently as separate Spark jobs.
     """
     def one(args):
         r, size = args
-        rd = data.filter(F.col("round") == r)
-        train = rd.filter((F.col("role") == "train") & (F.col("u_sub") < size))
-        test = rd.filter(F.col("role") == "test")
+        role, subset = round_draws(r, seed)
+        train = data.filter((role >= test_fraction) & (subset < size))
+        test = data.filter(role < test_fraction)
         n_train = train.count()
         if n_train == 0 or train.select(label).distinct().count() < 2:
             return size, n_train, None, None
@@ -121,6 +128,46 @@ def curve_points(data: DataFrame, features, label: str, make_estimator, rounds:
     tasks = [(r, s) for s in sizes for r in range(rounds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(one, tasks))
+    return _summary(results, sizes)
+
+
+def least_squares_curve(data: DataFrame, features, label: str, alpha: float, rounds: int, sizes, seed: int = 42,
+                        test_fraction: float = 0.2):
+    """:func:`curve_points` of a Lasso regression scored by R2, from one aggregate for all rounds.
+
+    Each round's games fall into a test part and one part per step between sizes.  The
+    sufficient statistics of those parts add up to every subset, so each fit and score is
+    solved on the driver from a few small matrices.
+    """
+    ordered = sorted(sizes)
+    rows = data.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))))
+    role, subset = round_draws(F.col("round"), seed)
+    part = F.when(role < test_fraction, len(ordered))
+    for k, size in enumerate(ordered):
+        part = part.when(subset < size, k)
+    parts = gram.stats_by(rows.withColumn("part", F.col("round") * (len(ordered) + 1) + part).filter("part is not null"),
+                          [F.col(f) for f in features], F.col(label), "part")
+
+    def r2(stats, beta, c):
+        total = 0.0 if stats is None else stats.yy - stats.n * stats.mean_y ** 2
+        return round(1 - stats.sse(beta, c) / total, 12) if total > 1e-9 else None
+
+    results = []
+    for r in range(rounds):
+        first, train = r * (len(ordered) + 1), None
+        for k, size in enumerate(ordered):
+            more = parts.get(first + k)
+            train = more if train is None else train if more is None else train + more
+            if train is None:
+                results.append((size, 0, None, None))
+                continue
+            beta, c = gram.lasso_from_stats(train, alpha)
+            results.append((size, train.n, r2(train, beta, c), r2(parts.get(first + len(ordered)), beta, c)))
+    return _summary(results, sizes)
+
+
+def _summary(results, sizes):
+    """Mean and deviation over rounds of (size, n_train, train score, test score), per size."""
     out = []
     for s in sizes:
         pts = [x for x in results if x[0] == s]

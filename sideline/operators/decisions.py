@@ -31,6 +31,18 @@ def cover_outcomes(games: DataFrame) -> DataFrame:
     )
 
 
+def favourite_wins(covers: DataFrame) -> DataFrame:
+    """Per absolute line: games, how many the favourite won and the share; even lines and ties are left out.
+
+    ``covers`` is the result of :func:`cover_outcomes`.
+    """
+    decided = covers.filter((F.col("home_line") != 0) & (F.col("margin") != 0))
+    won = ((F.col("home_line") < 0) == (F.col("margin") < 0)).cast("long")
+    sums = decided.groupBy(F.abs("home_line").alias("size")).agg(
+        F.count(F.lit(1)).alias("games"), F.sum(won).alias("favourite_wins"))
+    return sums.withColumn("win_rate", F.col("favourite_wins") / F.col("games"))
+
+
 def hit_summary(graded: DataFrame, keys=("league", "season"), extra_keys=("model_id",)) -> DataFrame:
     """Hit rate per ``keys`` group plus one overall row with the keys NULL.
 

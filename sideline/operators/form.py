@@ -32,19 +32,17 @@ def weekly_sums(team_games: DataFrame, stats=FORM_STATS) -> DataFrame:
 def team_form(team_games: DataFrame, max_weeks: DataFrame, stats=FORM_STATS) -> DataFrame:
     """Form of each team for weeks 1..max_week of its league season.
 
-    ``max_weeks`` is (league, season, max_week).  The team-games are hash
-    partitioned once on (league, season, team); the per-week sums, the
-    running sums (a window over the team's own played weeks) and the fan-out
-    to calendar weeks all reuse that partitioning, so the job has a single
-    exchange of team-game rows plus the small per-season table, which AQE
-    broadcasts when it is small.
+    ``max_weeks`` is (league, season, max_week).  Team-games are summed per
+    week before they are shuffled, so a team name with very many rows never
+    lands on one task.  The running sums (a window over the team's own played
+    weeks) and the fan-out to calendar weeks then see at most one row per
+    team and week.
 
     Each played week w with running sums S (weeks <= w) is the form of the
     weeks after it up to the next played week (or the season's last week);
     the weeks up to the first played week have no earlier games.
     """
-    by_team = team_games.repartition(*TEAM_KEY)
-    weekly = weekly_sums(by_team, stats)
+    weekly = weekly_sums(team_games, stats)
     order = Window.partitionBy(*TEAM_KEY).orderBy("week")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = weekly.select(

@@ -10,6 +10,8 @@ single grouped aggregate with map-side partial aggregation.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -186,79 +188,70 @@ def pair_grid(df: DataFrame, cols, bins: int = 10) -> DataFrame:
     return exploded.groupBy("a", "b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("count"))
 
 
-def density_by_class(df: DataFrame, var: str, label: str, points: int = 100) -> DataFrame:
-    """Gaussian kernel density of ``var`` per class on a common grid from 0 to max(var).
+def density_by_group(df: DataFrame, var: str, groups, points: int = 100) -> DataFrame:
+    """(groups, point, x, density): Gaussian kernel density of ``var`` per group on one grid from 0 to max(var).
 
-    Values are first reduced to (class, value, count), so repeated values
+    Values are first reduced to (group, value, count), so repeated values
     cost one kernel term each; each distinct value then contributes to the
     ``points`` grid cells through an ``explode``, and the sums are a grouped
-    aggregate.  Bandwidth: sample deviation * n^(-1/5) per class.
+    aggregate.  Bandwidth: sample deviation * n^(-1/5) per group; groups with
+    fewer than two values or a constant one give no rows, nor does any group
+    if the maximum is not above 0.
     """
-    x = F.col(var).cast("double")
-    base = df.select(F.col(label).cast("int").alias("cls"), x.alias("v")).filter(
-        F.col("v").isNotNull() & F.col("cls").isNotNull())
+    base = df.select(*groups, F.col(var).cast("double").alias("v")).filter(F.col("v").isNotNull())
     top = base.agg(F.max("v")).collect()[0][0]
-    if top is None:
-        return df.sparkSession.createDataFrame([], f"{label} int, x double, density double")
-    stats = base.groupBy("cls").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s")) \
-        .filter((F.col("n") >= 2) & (F.col("s") > 0))
-    stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    distinct = base.groupBy("cls", "v").agg(F.count(F.lit(1)).alias("c"))
-    step = top / (points - 1) if points > 1 else 0.0
-    # One row per class: broadcasting it is bounded by the number of classes.
-    j = distinct.join(F.broadcast(stats), "cls")
-    grid = j.select("cls", "v", "c", "n", "h",
-                    F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
-    gx = F.col("k") * F.lit(step)
-    if points > 1:
-        gx = F.when(F.col("k") == points - 1, F.lit(float(top))).otherwise(gx)
-    z = (gx - F.col("v")) / F.col("h")
+    top = 0.0 if top is None else float(top)
+    stats = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s")) \
+        .filter((F.col("n") >= 2) & (F.col("s") > 0) & F.lit(top > 0))
+    stats = stats.select("n", (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
+                         *[F.col(g).alias(f"of_{g}") for g in groups])
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in groups])
+    distinct = base.groupBy(*groups, "v").agg(F.count(F.lit(1)).alias("c"))
+    grid = distinct.join(stats, same).select(
+        *groups, "v", "c", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    last = points - 1
+    x = F.when(F.col("point") == last, F.lit(top)).otherwise(F.col("point") * F.lit(top / max(last, 1)))
+    z = (x - F.col("v")) / F.col("h")
     term = F.col("c") * F.exp(-z * z / 2) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    return grid.groupBy("cls", "k").agg(F.first(gx).alias("x"), F.sum(term).alias("density")) \
-        .select(F.col("cls").alias(label), "x", "density")
+    return grid.groupBy(*groups, "point").agg(F.first(x).alias("x"), F.sum(term).alias("density"))
+
 
+def density_by_class(df: DataFrame, var: str, label: str, points: int = 100) -> DataFrame:
+    """(label, x, density): :func:`density_by_group` for the classes of ``label``."""
+    return density_by_group(df.filter(F.col(label).isNotNull()), var, [label], points).drop("point")
 
-# Poisson(1) cumulative probabilities for k = 0..9: the inverse CDF turns a
-# uniform hash into a bootstrap weight.
-_POISSON1_CDF = (0.36787944117144233, 0.7357588823428847, 0.9196986029286058,
-                 0.9810118431238462, 0.9963401531726563, 0.9994058151824183,
-                 0.9999167588507119, 0.9999897508033253, 0.9999988747974149,
-                 0.9999998885745217)
 
+def _resampled(n: Column, keys: list) -> Column:
+    """How often ``n`` equal rows occur in a bootstrap resample: Poisson(n), drawn from a hash of ``keys``.
 
-def _poisson_weight(u: Column) -> Column:
-    w = F.lit(len(_POISSON1_CDF))
-    for k in reversed(range(len(_POISSON1_CDF))):
-        w = F.when(u < F.lit(_POISSON1_CDF[k]), F.lit(k)).otherwise(w)
-    return w
+    A normal deviate with the Cornish-Fisher correction for skewness, which is
+    within one percent of the Poisson probabilities even for a single row.
+    """
+    u, v = [(F.pmod(F.xxhash64(*keys, F.lit(k)), F.lit(1 << 30)) + 1) / F.lit(float(1 << 30)) for k in (1, 2)]
+    z = F.sqrt(-2 * F.log(u)) * F.cos(F.lit(2 * math.pi) * v)
+    return F.greatest(F.lit(0.0), F.round(n + F.sqrt(n) * z + (z * z - 1) / 6))
 
 
-def category_means(df: DataFrame, category: str, target: str, key_cols,
-                   replicates: int = 1000, seed: int = 7) -> DataFrame:
-    """(category, n, mean, lo, hi): exact mean and a 95% Poisson-bootstrap interval.
+def category_means(df: DataFrame, groups, target: str, replicates: int = 1000, seed: int = 7) -> DataFrame:
+    """(groups, n, mean, lo, hi): exact mean and a 95% bootstrap interval per group.
 
-    Each row takes a Poisson(1) weight per replicate from a hash of its key,
-    the replicate and the seed, so no resample is materialised: the weighted
-    sums per (category, replicate) are a grouped aggregate, and the interval
-    is a percentile over the bounded set of replicate means of a category.
+    Rows are first counted per group and value, and each replicate draws how often
+    every value occurs, so the work grows with distinct values and not with rows.  The
+    replicate numbered -1 holds the counts themselves and gives n and mean.
     """
     y = F.col(target).cast("double")
-    base = df.select(F.col(category).alias("cat"), y.alias("y"), *key_cols) \
-        .filter(F.col("y").isNotNull())
-    exact = base.groupBy("cat").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"))
-    reps = base.select("cat", "y", *key_cols,
-                       F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
-    h = F.xxhash64(*[F.col(c) for c in key_cols], F.col("rep"), F.lit(seed), F.lit("boot"))
-    u = F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
-    wt = _poisson_weight(u)
-    sums = reps.select("cat", "rep", "y", wt.alias("w")).groupBy("cat", "rep").agg(
-        F.sum(F.col("w") * F.col("y")).alias("sw"), F.sum("w").alias("w"))
-    means = sums.filter(F.col("w") > 0).select("cat", (F.col("sw") / F.col("w")).alias("m"))
-    ci = means.groupBy("cat").agg(F.percentile("m", F.lit(0.025)).alias("lo"),
-                                  F.percentile("m", F.lit(0.975)).alias("hi"))
-    out = exact.join(ci, "cat", "left")
-    return out.select(F.col("cat").alias(category), "n", "mean",
-                      F.least("lo", "mean").alias("lo"), F.greatest("hi", "mean").alias("hi"))
+    counts = df.select(*groups, y.alias("y")).filter(F.col("y").isNotNull()) \
+        .groupBy(*groups, "y").agg(F.count(F.lit(1)).cast("double").alias("c"))
+    reps = counts.select("*", F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("rep"))
+    keys = [*[F.col(g) for g in groups], F.col("y"), F.col("rep"), F.lit(seed)]
+    weight = F.when(F.col("rep") < 0, F.col("c")).otherwise(_resampled(F.col("c"), keys))
+    sums = reps.select(*groups, "rep", "y", weight.alias("w")).groupBy(*groups, "rep").agg(
+        F.sum("w").alias("w"), F.try_divide(F.sum(F.col("w") * F.col("y")), F.sum("w")).alias("m"))
+    drawn, exact = F.when(F.col("rep") >= 0, F.col("m")), F.col("rep") < 0
+    out = sums.groupBy(*groups).agg(
+        F.max(F.when(exact, F.col("w"))).cast("long").alias("n"), F.max(F.when(exact, F.col("m"))).alias("mean"),
+        F.percentile(drawn, F.lit(0.025)).alias("lo"), F.percentile(drawn, F.lit(0.975)).alias("hi"))
+    return out.select(*groups, "n", "mean", F.least("lo", "mean").alias("lo"), F.greatest("hi", "mean").alias("hi"))
 
 
 def column_levels(df: DataFrame, dtypes: dict) -> DataFrame:

@@ -15,6 +15,7 @@ from sideline.operators import matchups as mu
 from sideline.operators import team_games as tg
 from sideline.operators import weeks as wk
 from sideline.sources import game_exports as gx
+from sideline.schema import VOLUME_STATS
 from sideline.storage import cut_lineage, read_table, run_folder
 
 DEFAULT_CUTOFF = "2015-08-01"
@@ -52,13 +53,19 @@ def export_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return gx.export_rejects(read_table(spark, data_dir, "game_rows"))
 
 
+def export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure that a later export corrected, with its old and new value."""
+    return gx.corrections(read_table(spark, data_dir, "game_rows"))
+
+
 def _weeks_of(spark, data_dir, g: DataFrame) -> DataFrame:
     return wk.with_weeks(g, read_table(spark, data_dir, "week_overrides"))
 
 
 def season_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _weeks_of(spark, data_dir, stored_games(spark, data_dir))
-    return w.select("league", "season", "game_date", "home_team", "away_team", "played", "week")
+    columns = ("league", "season", "game_date", "home_team", "away_team", "played")
+    g = cut_lineage(gx.clean_games(read_table(spark, data_dir, "game_rows"), columns))
+    return _weeks_of(spark, data_dir, g).select(*columns, "week")
 
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +87,12 @@ def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return _form_parts(spark, data_dir)[1]
 
 
+def volume_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team form of the volume and yardage stats, for the search and neural models' matchups."""
+    w = stored_weeks(spark, data_dir)
+    return form_ops.team_form(tg.team_games(w), wk.last_weeks(w), VOLUME_STATS)
+
+
 def matchup_features(spark: SparkSession, data_dir: str, min_week: int | None = 5) -> DataFrame:
     w, form = _form_parts(spark, data_dir)
     return mu.matchup_features(w, form, min_week)

@@ -284,13 +284,48 @@ def learning_curve(spark: SparkSession, data_dir: str, rounds: int = 10, seed: i
     """Train/test accuracy of the linear SVM at five nested training sizes over shuffle rounds."""
     from sideline.learn.selection import curve_points
     t = cut_lineage(gj.training_differentials(spark, data_dir, cutoff))
-    splits = sp.shuffle_rounds(t, rounds, 0.2, seed)
-    data = cut_lineage(splits.join(t, list(GAME_KEY)).withColumn(
-        "u_sub", sp.unit_hash(list(GAME_KEY) + ["round"], "subset", seed)))
-    res = curve_points(data, EFF8, "win", lambda: pl.linear_svm(), rounds, sizes, parallelism)
-    return spark.createDataFrame(
-        res, "size double, n_train double, train_mean double, train_std double, "
-             "test_mean double, test_std double")
+    res = curve_points(t, EFF8, "win", lambda: pl.linear_svm(), rounds, sizes, parallelism, seed)
+    return spark.createDataFrame(res, CURVE_SCHEMA)
+
+
+CURVE_SCHEMA = ("size double, n_train double, train_mean double, train_std double, "
+                "test_mean double, test_std double")
+
+
+def margin_learning_curve(spark: SparkSession, data_dir: str, alpha: float = 10.0, rounds: int = 100, seed: int = 42,
+                          sizes=(0.1, 0.325, 0.55, 0.775, 1.0), cutoff: str = gj.DEFAULT_CUTOFF) -> DataFrame:
+    """R2 of the Lasso margin model at five nested training sizes over many shuffle rounds."""
+    from sideline.learn.selection import least_squares_curve
+    t = gj.training_differentials(spark, data_dir, cutoff)
+    return spark.createDataFrame(least_squares_curve(t, EFF8, "margin", alpha, rounds, sizes, seed), CURVE_SCHEMA)
+
+
+def explain_trees(model, train: DataFrame, features, label: str) -> DataFrame:
+    """(feature, importance, rank, score) of a fitted pipeline that ends in a tree or forest.
+
+    ``score`` is R2 of a regressor, or accuracy of a classifier, on ``train``.
+    """
+    trees = model.stages[-1]
+    y, p = F.col(label).cast("double"), F.col(trees.getPredictionCol())
+    if hasattr(trees, "numClasses"):
+        score = F.avg((p == y).cast("double"))
+    else:
+        score = 1 - F.try_divide(F.sum((y - p) ** 2), F.var_pop(y) * F.count(y))
+    score = model.transform(train).agg(score).first()[0]
+    found = trees.featureImportances.toArray()
+    ranked = sorted(zip(features, found.tolist()), key=lambda x: (-x[1], x[0]))
+    return train.sparkSession.createDataFrame(
+        [(f, v, k, score) for k, (f, v) in enumerate(ranked, 1)],
+        "feature string, importance double, rank int, score double")
+
+
+def model_importances(spark: SparkSession, data_dir: str, trees: int = 500, seed: int = 42) -> DataFrame:
+    """Importances of the regression forest's features, with its score on its training games."""
+    data = _split_training(gj.training_differentials(spark, data_dir), seed)
+    _, model = fit_and_predict(spark, data, DIFFS, lambda n: pl.forest(trees, seed), "value")
+    if model is None:
+        return spark.createDataFrame([], "feature string, importance double, rank int, score double")
+    return explain_trees(model, data.filter(F.col("split") == "train"), DIFFS, "win")
 
 
 PCA_LASSO_ALPHAS = tuple(round(10 ** (k / 4), 8) for k in range(-16, 5))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sideline.operators import profile as pr
 from sideline.plans import game_jobs as gj
-from sideline.schema import DIFFS, GAME_KEY, GAME_TYPES
+from sideline.schema import DIFFS, GAME_TYPES
 from sideline.storage import cut_lineage, read_table
 
 X_COLUMNS = DIFFS + ("margin",)
@@ -48,8 +48,19 @@ def density_by_class(spark: SparkSession, data_dir: str, variable: str = "turn_d
 
 def category_means(spark: SparkSession, data_dir: str, category: str = "season",
                    target: str = "win") -> DataFrame:
-    return pr.category_means(gj.training_differentials(spark, data_dir), category, target,
-                             list(GAME_KEY))
+    return pr.category_means(gj.training_differentials(spark, data_dir), [category], target)
+
+
+def category_means_by_facet(spark: SparkSession, data_dir: str, facet: str = "league", category: str = "season",
+                            target: str = "win") -> DataFrame:
+    """Mean of ``target`` with its interval per category, in a panel per facet."""
+    return pr.category_means(gj.training_differentials(spark, data_dir), [facet, category], target)
+
+
+def density_by_facet(spark: SparkSession, data_dir: str, variable: str = "turn_diff", row: str = "league",
+                     column: str = "season", points: int = 100) -> DataFrame:
+    """Density of ``variable`` for home wins and losses, in a grid of panels that share their axis."""
+    return pr.density_by_group(_training(spark, data_dir), variable, [row, column, "win"], points)
 
 
 def column_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sideline.functions.ladder import pick_side, prob_to_spread
 from sideline.learn import pipelines as pl
 from sideline.learn.selection import lasso_margin_model, lasso_sweep
-from sideline.learn.stored import all_null
+from sideline.learn.stored import LinearModel, all_null
 from sideline.operators import decisions as dec
 from sideline.operators import form as form_ops
 from sideline.operators import matchups as mu
@@ -142,6 +142,45 @@ def lasso_spread_recipe(spark: SparkSession, data_dir: str, cutoff: str = gj.DEF
                                   ("pushes", pushes, n)])
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str, c: float = 0.003, parallelism: int = 4) -> DataFrame:
+    """Before each season the win model learns from all earlier ones; its picks of that season are graded.
+
+    One row per season whose earlier games hold both outcomes.  The driver keeps each season's
+    coefficients, and one pass over the matchups applies the model of a game's own season.
+    """
+    w, form = gj._form_parts(spark, data_dir)
+    t = cut_lineage(mu.training_differentials(w, "9999-12-31"))
+
+    def fit(season: int):
+        train = t.filter(F.col("game_date") < F.lit(f"{season}-08-01").cast("date"))
+        n, classes = train.agg(F.count(F.lit(1)), F.count_distinct("win")).first()
+        if classes < 2:
+            return None
+        fitted = pl.fit_scaled(train, DIFFS, pl.logistic(c, n)).stages[-1]
+        scale = scaling.fit_scaler(train, DIFFS).rows()
+        terms = tuple((f, float(b), m, s) for (f, m, s), b in zip(scale, fitted.coefficients.toArray()))
+        return season, n, LinearModel(season, "logistic", None, float(fitted.intercept), terms)
+
+    seasons = [r["season"] for r in w.select("season").distinct().orderBy("season").collect()]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        models = [m for m in pool.map(fit, seasons) if m is not None]
+    learned = spark.createDataFrame([(s, n) for s, n, _ in models], "season int, train_games bigint")
+    prob = F.lit(None).cast("double")
+    for season, _, model in models:
+        prob = F.when(F.col("season") == season, model.probability()).otherwise(prob)
+    # Stored, because the ladder reads the probability once per threshold.
+    scored = cut_lineage(mu.matchup_features(w, form).filter(~all_null(DIFFS))
+                         .select("season", *GAME_KEY, "home_line", prob.alias("prob")))
+    m = scored.withColumn("spread", prob_to_spread(F.col("prob")))
+    graded = m.join(dec.cover_outcomes(w).select(*GAME_KEY, "covered", "push"), list(GAME_KEY)) \
+        .withColumn("pick", pick_side(F.col("spread"), F.col("home_line"))).filter(F.col("pick").isNotNull())
+    sums = graded.groupBy("season").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("push")).alias("pushes"),
+        F.count_if(F.col("pick") == 1).alias("home_picks"), F.count_if(F.col("pick") == F.col("covered")).alias("hits"))
+    return learned.join(sums, "season", "left").fillna(0).withColumn(
+        "hit_rate", F.try_divide(F.col("hits").cast("double"), F.col("games")))
+
+
 def _spread_metrics(fwd: DataFrame, prob_col: str):
     scored = fwd.withColumn("spread", prob_to_spread(F.col(prob_col)))
     return _grade(scored, "spread")

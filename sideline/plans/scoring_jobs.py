@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sideline.functions.ladder import pick_side, prob_to_spread
+from sideline.functions.ladder import least_probability, pick_side, prob_to_spread
 from sideline.learn.stored import all_null, load_linear_model
 from sideline.operators import decisions as dec
 from sideline.operators import matchups as mu
@@ -13,6 +14,7 @@ from sideline.operators import scaling
 from sideline.operators import splits as sp
 from sideline.operators import weeks as wk
 from sideline.plans import game_jobs as gj
+from sideline.plans.feed_jobs import closing_lines
 from sideline.schema import DIFFS, GAME_KEY
 from sideline.storage import cut_lineage, read_table, run_folder
 
@@ -23,14 +25,14 @@ def cover_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.cover_outcomes(gj.games(spark, data_dir))
 
 
-def _scored(model, matchups: DataFrame, date_filter: bool) -> DataFrame:
+def _scored(model, matchups: DataFrame, date_filter: bool, keep=()) -> DataFrame:
     m = matchups
     if date_filter:
         m = m.filter(F.col("game_date") > F.lit(model.trained_through))
     m = m.filter(~all_null(DIFFS))
     return m.select(
         F.lit(model.model_id).cast("bigint").alias("model_id"), "league", "season", "game_date",
-        "home_team", "away_team", "week", "home_line",
+        "home_team", "away_team", "week", "home_line", *keep,
         model.raw_score().alias("raw_score"), model.probability().alias("prob_home_win"))
 
 
@@ -47,20 +49,58 @@ def ladder_spreads(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_M
                     prob_to_spread(F.col("prob_home_win")).alias("predicted_spread"))
 
 
+BACKTEST_COLUMNS = ("model_id", "league", "season", "game_date", "home_team", "away_team", "home_line",
+                    "prob_home_win", "predicted_spread", "pick", "covered", "push", "hit")
+
+
 def backtest_saved_model(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Every played, gradable game after the model's cutoff, picked and graded."""
+    return _graded_picks(spark, data_dir, model_id).select(*BACKTEST_COLUMNS)
+
+
+def _graded_picks(spark: SparkSession, data_dir: str, model_id: int) -> DataFrame:
+    """The backtest's rows with the game's ``margin``."""
     model = load_linear_model(read_table(spark, data_dir, "saved_models"), model_id)
     w, form = gj._form_parts(spark, data_dir)
     s = _scored(model, mu.matchup_features(w, form), True) \
         .filter(F.col("prob_home_win").isNotNull()) \
         .select("model_id", "league", "season", "game_date", "home_team", "away_team",
                 "prob_home_win", prob_to_spread(F.col("prob_home_win")).alias("predicted_spread"))
-    covers = dec.cover_outcomes(w).select(*GAME_KEY, "home_line", "covered", "push")
+    covers = dec.cover_outcomes(w).select(*GAME_KEY, "home_line", "margin", "covered", "push")
     j = s.join(covers, list(GAME_KEY))
     pick = pick_side(F.col("predicted_spread"), F.col("home_line"))
-    return j.select("model_id", "league", "season", "game_date", "home_team", "away_team",
-                    "home_line", "prob_home_win", "predicted_spread", pick.alias("pick"),
-                    "covered", "push", (pick == F.col("covered")).cast("int").alias("hit"))
+    return j.select("*", pick.alias("pick"), (pick == F.col("covered")).cast("int").alias("hit"))
+
+
+def closing_line_value(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Each backtest pick against every book's closing line.
+
+    ``line_value`` is how many points better the line of the pick was for the picked side, and
+    ``hit_close`` grades the same pick against the closing line.
+    """
+    closing = closing_lines(spark, data_dir).filter(F.col("home_line").isNotNull()) \
+        .select(*GAME_KEY, "book", F.col("home_line").alias("closing_line"))
+    j = _graded_picks(spark, data_dir, model_id).join(closing, list(GAME_KEY))
+    gain = F.col("home_line") - F.col("closing_line")
+    covered = (F.col("closing_line") > F.col("margin")).cast("int")
+    return j.select("model_id", "league", "season", "game_date", "home_team", "away_team", "book", "pick",
+                    "home_line", "closing_line",
+                    F.when(F.col("pick") == 1, gain).otherwise(-gain).alias("line_value"),
+                    covered.alias("covered_close"),
+                    (F.col("closing_line") == F.col("margin")).alias("push_close"),
+                    (F.col("pick") == covered).cast("int").alias("hit_close"))
+
+
+def refit_spread_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often favourites of each line win, smoothed to rise with the line, beside the fixed ladder."""
+    sizes = cut_lineage(dec.favourite_wins(dec.cover_outcomes(gj.games(spark, data_dir))))
+    if sizes.isEmpty():
+        fitted = sizes.withColumn("fitted_rate", F.lit(None).cast("double"))
+    else:
+        rising = IsotonicRegression(featuresCol="size", labelCol="win_rate", weightCol="games",
+                                    predictionCol="fitted_rate")
+        fitted = rising.fit(sizes).transform(sizes)
+    return fitted.withColumn("ladder_rate", least_probability(F.col("size")))
 
 
 def backtest_summary(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
@@ -111,12 +151,11 @@ def minmax_rescale(df: DataFrame, col: str, out: str) -> DataFrame:
 
 def saved_model_metrics(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Accuracy, MSE and R2 of a stored model's probabilities on played games after its cutoff."""
-    s = score_saved_model(spark, data_dir, model_id)
-    g = gj.games(spark, data_dir).filter(
-        F.col("played") & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()) \
-        .select(*GAME_KEY, (F.col("home_score") > F.col("away_score")).cast("double").alias("y"))
-    j = s.join(g, list(GAME_KEY))
-    return probability_metrics(j, "prob_home_win", "y", ["model_id"])
+    model = load_linear_model(read_table(spark, data_dir, "saved_models"), model_id)
+    s = _scored(model, gj.matchup_features(spark, data_dir), True, ["played", "home_score", "away_score"])
+    s = s.filter(F.col("played") & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()) \
+        .withColumn("y", (F.col("home_score") > F.col("away_score")).cast("double"))
+    return probability_metrics(s, "prob_home_win", "y", ["model_id"])
 
 
 def probability_metrics(df: DataFrame, prob: str, y: str, keys) -> DataFrame:

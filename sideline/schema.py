@@ -65,6 +65,10 @@ DIFFS = tuple(d for d, _ in DIFF_OF_STAT)
 YARDS_OF_STAT = tuple((d, {"pass_diff": "net_pass_yds", "rush_diff": "rush_yds"}.get(d, s))
                       for d, s in DIFF_OF_STAT)
 
+# Volume and yardage stats of a team's form.
+VOLUME_STATS = ("rush_att", "total_yds", "pass_att", "sacks", "sack_yds", "poss_share", "third_rate",
+                "turnovers", "net_pass_yds", "rush_yds")
+
 # Feature sets of the prediction recipes.
 EFF9 = DIFFS
 EFF8 = DIFFS[:8]

@@ -10,7 +10,7 @@ lands whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sideline.functions import parsing as P
@@ -111,22 +111,47 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     return flagged.select("export_file", "exported_at", "line_no", "reject", *GAME_HEAD, *stats)
 
 
-def clean_games(raw: DataFrame) -> DataFrame:
+def clean_games(raw: DataFrame, columns=GAME_COLUMNS) -> DataFrame:
     """One typed row per game key from the raw export rows.
 
     Among a game's rows a played row beats a placeholder, then the latest
     ``exported_at``, then the largest ``line_no`` (export file name breaks
     any remaining tie, so the choice never depends on row order).
+    ``columns`` limits what is carried through the shuffle.
     """
     typed = typed_rows(raw).filter(F.col("reject").isNull())
-    payload = [c for c in GAME_COLUMNS if c not in GAME_KEY]
+    payload = [c for c in columns if c not in GAME_KEY]
     best = F.max(F.struct(
         F.col("played").alias("r_played"), F.col("exported_at").alias("r_at"),
         F.col("line_no").alias("r_line"), F.col("export_file").alias("r_file"),
         *[F.col(c) for c in payload])).alias("best")
     agg = typed.groupBy(*GAME_KEY).agg(best)
     return agg.select(*[F.col(c) if c in GAME_KEY else F.col("best")[c].alias(c)
-                        for c in GAME_COLUMNS])
+                        for c in columns])
+
+
+#: Numbers that a later export may correct.
+CORRECTED_FIELDS = ("home_line", "total_line") + tuple(
+    c for c in GAME_COLUMNS if c not in GAME_HEAD and not c.endswith("poss_share"))
+
+
+def corrections(raw: DataFrame) -> DataFrame:
+    """One row per game, field and export that changed the field's last known value.
+
+    Rejected rows and placeholders are no versions of a game; of versions exported at the
+    same time, the one with the largest ``line_no`` counts.  A NULL changes nothing.
+    """
+    typed = typed_rows(raw).filter(F.col("reject").isNull() & F.col("played"))
+    version = F.max(F.struct("line_no", "export_file", *CORRECTED_FIELDS)).alias("version")
+    versions = typed.groupBy(*GAME_KEY, "exported_at").agg(version).select(*GAME_KEY, "exported_at", "version.*")
+    earlier = Window.partitionBy(*GAME_KEY).orderBy("exported_at").rowsBetween(Window.unboundedPreceding, -1)
+    known = versions.select("*", *[F.last(f, ignorenulls=True).over(earlier).alias(f"known_{f}")
+                                   for f in CORRECTED_FIELDS])
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"known_{f}").cast("double").alias("old_value"),
+                                F.col(f).cast("double").alias("new_value")) for f in CORRECTED_FIELDS])
+    changed = F.filter(fields, lambda x: x["old_value"] != x["new_value"])
+    return known.select(*GAME_KEY, "exported_at", F.inline(changed)).select(
+        *GAME_KEY, "field", "exported_at", "old_value", "new_value")
 
 
 def export_rejects(raw: DataFrame) -> DataFrame:

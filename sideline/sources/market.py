@@ -53,16 +53,16 @@ CLEAN_COLUMNS = ("line_id", "book", "league", "game_date", "home_team", "away_te
 def clean_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
     """One row per line_id, tied to its game, with a home-relative line.
 
-    The join to the games and the removal of redelivered copies share one
-    hash partitioning on the normalised game key: copies of a message carry
-    the same key, so they meet in the same task and the dedupe plans no
-    second exchange.
+    Redelivered copies are removed first, by message, so the quotes of a very
+    popular game spread over tasks and the join that follows can be split
+    where one game holds most of the rows.
     """
     q = lines.select(
         "line_id", "book", "league", "game_date", "line_text", "total", "posted_at", "received_at",
         F.trim("home_team").alias("q_home"), F.trim("away_team").alias("q_away"),
         name_key(F.col("home_team")).alias("hk"), name_key(F.col("away_team")).alias("ak"),
         name_key(P.line_favourite(F.col("line_text"))).alias("fk"))
+    q = one_per_key(q, ["league", "game_date", "hk", "ak", "line_id"])
     j = q.join(game_keys(games), ["league", "game_date", "hk", "ak"], "left")
     fav = F.col("fk")
     pts = P.line_points(F.col("line_text"))
@@ -70,12 +70,12 @@ def clean_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
                  .when(fav == F.col("hk"), -pts).when(fav == F.col("ak"), pts)
                  .otherwise(P.null_double()))
     matched = F.col("g_home").isNotNull()
-    out = j.select(
-        "line_id", "book", "league", "game_date", "hk", "ak",
+    return j.select(
+        "line_id", "book", "league", "game_date",
         F.when(matched, F.col("g_home")).otherwise(F.col("q_home")).alias("home_team"),
         F.when(matched, F.col("g_away")).otherwise(F.col("q_away")).alias("away_team"),
-        home_line.alias("home_line"), "total", "posted_at", "received_at", matched.alias("matched"))
-    return one_per_key(out, ["league", "game_date", "hk", "ak", "line_id"]).select(*CLEAN_COLUMNS)
+        home_line.alias("home_line"), "total", "posted_at", "received_at", matched.alias("matched")) \
+        .select(*CLEAN_COLUMNS)
 
 
 def unmatched(clean: DataFrame) -> DataFrame:
@@ -102,3 +102,11 @@ def closing_lines(clean: DataFrame) -> DataFrame:
     return agg.select(*GAME_KEY, "book", F.col("b.home_line").alias("home_line"),
                       F.col("b.total").alias("total"), F.col("b.posted_at").alias("posted_at"),
                       F.col("b.line_id").alias("line_id"))
+
+
+def consensus_lines(closing: DataFrame) -> DataFrame:
+    """Per game the number of books with a closing line, and the median, ends and spread of those lines."""
+    lowest, highest = F.min("home_line"), F.max("home_line")
+    return closing.filter(F.col("home_line").isNotNull()).groupBy(*GAME_KEY).agg(
+        F.count(F.lit(1)).alias("books"), F.median("home_line").alias("consensus_line"),
+        lowest.alias("lowest_line"), highest.alias("highest_line"), (highest - lowest).alias("line_spread"))

@@ -9,7 +9,7 @@ parsed in the next.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sideline.functions import parsing as P
@@ -64,8 +64,8 @@ def resolve_link(href: Column, page_url: Column) -> Column:
                                 href)))
 
 
-def boxscore_links(pages: DataFrame, word: str = "boxscore") -> DataFrame:
-    """(page_id, url, link) for every anchor whose text contains ``word``.
+def boxscore_links(pages: DataFrame, word: str = "boxscore", keep=()) -> DataFrame:
+    """(page_id, url, link), and the page's columns ``keep``, for every anchor whose text contains ``word``.
 
     Links are de-duplicated inside each page's array, so no shuffle is needed
     (page ids are unique).
@@ -75,7 +75,7 @@ def boxscore_links(pages: DataFrame, word: str = "boxscore") -> DataFrame:
     hrefs = F.transform(wanted, lambda a: F.regexp_extract(a, _HREF, 1))
     links = F.array_distinct(F.transform(F.filter(hrefs, lambda h: h != ""),
                                          lambda h: resolve_link(h, F.col("url"))))
-    return good_pages(pages).select("page_id", "url", F.explode(links).alias("link"))
+    return good_pages(pages).select("page_id", "url", *keep, F.explode(links).alias("link"))
 
 
 def stat_comments(pages: DataFrame, containers=CONTAINERS) -> DataFrame:
@@ -233,3 +233,29 @@ def latest_records(records: DataFrame) -> DataFrame:
     agg = records.groupBy(*GAME_KEY).agg(best.alias("best"))
     return agg.select(*[F.col(c) if c in GAME_KEY else F.col("best")[c].alias(c)
                         for c in ("page_id", "url") + GAME_COLUMNS])
+
+
+def fetch_worklist(pages: DataFrame) -> DataFrame:
+    """Box-score links of every stored page whose game was not in store when the page was fetched.
+
+    Returns page_id, link, fetched_at (of the page), tries (fetches of the link until then) and
+    reason: 'new' without a try, 'preview' if a try gave an unplayed game, else 'failed'.
+    Fetches and links of one URL are put in order of time, and running counts tell what
+    was known at each link; a fetch at the same moment counts as known.
+    """
+    none = F.lit(0)
+    records = extract_boxscores(pages).select("url", "fetched_at", none.alias("tries"),
+                                              F.col("played").cast("int").alias("stored"),
+                                              (~F.col("played")).cast("int").alias("previews"))
+    fetches = pages.select("url", "fetched_at", F.lit(1).alias("tries"), none.alias("stored"), none.alias("previews"))
+    known = fetches.unionByName(records).groupBy("url", "fetched_at").agg(
+        *[F.sum(c).alias(c) for c in ("tries", "stored", "previews")])
+    links = boxscore_links(pages, keep=["fetched_at"]).select(F.col("link").alias("url"), "fetched_at", "page_id")
+    until = Window.partitionBy("url").orderBy("fetched_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = known.unionByName(links, allowMissingColumns=True).select(
+        "page_id", "url", "fetched_at",
+        *[F.coalesce(F.sum(c).over(until), none).alias(c) for c in ("tries", "stored", "previews")])
+    reason = F.when(F.col("tries") == 0, "new").when(F.col("previews") > 0, "preview").otherwise("failed")
+    return counted.filter("page_id is not null and stored = 0").select(
+        "page_id", F.col("url").alias("link"), "fetched_at", F.col("tries").cast("long").alias("tries"),
+        reason.alias("reason"))
