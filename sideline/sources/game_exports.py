@@ -165,8 +165,12 @@ def export_rejects(raw: DataFrame) -> DataFrame:
 
 
 def write_games(games: DataFrame, path: str) -> None:
-    """Store games as Parquet, one folder per season, for partition pruning."""
-    games.write.mode("errorifexists").partitionBy("season").parquet(path)
+    """Store games as Parquet, one folder per season, for partition pruning.
+
+    Rows are rebalanced by season first, so each season gets few files, and a large
+    season is split over tasks.
+    """
+    games.hint("rebalance", "season").write.mode("errorifexists").partitionBy("season").parquet(path)
 
 
 def read_games(spark, path: str) -> DataFrame:
