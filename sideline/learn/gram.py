@@ -113,6 +113,13 @@ def lasso_from_stats(s: Stats, alpha: float, rotation: np.ndarray | None = None,
     return beta, c
 
 
+def ridge_from_stats(s: Stats, alpha: float):
+    """(beta, intercept) minimising sum((y - c - x.beta)^2) + alpha * |beta|^2; the intercept is free."""
+    sxx, sxy = s.centred()
+    beta = np.linalg.solve(sxx + alpha * np.eye(len(sxy)), sxy)
+    return beta, s.mean_y - float(s.mean_x @ beta)
+
+
 def principal_axes(s: Stats) -> np.ndarray:
     """Eigenvectors of the covariance matrix, largest variance first (all components)."""
     sxx, _ = s.centred()

@@ -29,9 +29,14 @@ def matchup_features(weeks: DataFrame, form: DataFrame, min_week: int | None = 5
     form row gives NULL differentials, never a dropped game.
     """
     g = weeks if min_week is None else weeks.filter(F.col("week") >= min_week)
-    stats = [s for _, s in diff_of_stat]
+    diffs = [(F.col(f"h.{s}") - F.col(f"a.{s}")).alias(d) for d, s in diff_of_stat]
+    return with_both_forms(g, form, [s for _, s in diff_of_stat]) \
+        .select(*[F.col(f"g.{c}") for c in MATCHUP_COLUMNS[:10]], *diffs)
+
+
+def with_both_forms(games: DataFrame, form: DataFrame, stats) -> DataFrame:
+    """``games`` (alias g) beside the form of the home team (h) and of the away team (a) going into the week."""
     f = form.select("league", "season", "week", "team", *stats)
-    h, a, gg = f.alias("h"), f.alias("a"), g.alias("g")
 
     def on(side, team_col):
         return ((F.col("g.league") == F.col(f"{side}.league"))
@@ -39,9 +44,8 @@ def matchup_features(weeks: DataFrame, form: DataFrame, min_week: int | None = 5
                 & (F.col("g.week") == F.col(f"{side}.week"))
                 & (F.col(f"g.{team_col}") == F.col(f"{side}.team")))
 
-    j = gg.join(h, on("h", "home_team"), "left").join(a, on("a", "away_team"), "left")
-    diffs = [(F.col(f"h.{s}") - F.col(f"a.{s}")).alias(d) for d, s in diff_of_stat]
-    return j.select(*[F.col(f"g.{c}") for c in MATCHUP_COLUMNS[:10]], *diffs)
+    return (games.alias("g").join(f.alias("h"), on("h", "home_team"), "left")
+            .join(f.alias("a"), on("a", "away_team"), "left"))
 
 
 TRAINING_COLUMNS = ("league", "season", "game_date", "home_team", "away_team") + DIFFS + (

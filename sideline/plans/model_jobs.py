@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.functions import vector_to_array
 
+from sideline.learn import gram
 from sideline.learn import pipelines as pl
 from sideline.operators import matchups as mu
 from sideline.operators import scaling
@@ -146,30 +147,11 @@ def fit_ridge_path(spark: SparkSession, data_dir: str, alphas=RIDGE_ALPHAS) -> D
     """
     t = gj.training_differentials(spark, data_dir)
     scaler = scaling.fit_scaler(t, DIFFS)
-    z = scaler.transform(t, ["margin"])
-    d = len(DIFFS)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("margin").cast("double")).alias("sy")]
-    aggs += [F.sum(F.col(f)).alias(f"s{i}") for i, f in enumerate(DIFFS)]
-    aggs += [F.sum(F.col(f) * F.col("margin")).alias(f"sy{i}") for i, f in enumerate(DIFFS)]
-    aggs += [F.sum(F.col(a) * F.col(b)).alias(f"g{i}_{j}")
-             for i, a in enumerate(DIFFS) for j, b in enumerate(DIFFS) if j >= i]
-    row = z.agg(*aggs).collect()[0]
-    n = row["n"]
+    stats = gram.stats_by(t, [scaler.column(f) for f in DIFFS], F.col("margin")).get(None)
     rows = []
-    if n:
-        s = np.array([row[f"s{i}"] for i in range(d)])
-        sy = row["sy"]
-        gram = np.zeros((d, d))
-        for i in range(d):
-            for j in range(i, d):
-                gram[i, j] = gram[j, i] = row[f"g{i}_{j}"]
-        szz = gram - np.outer(s, s) / n
-        szy = np.array([row[f"sy{i}"] for i in range(d)]) - s * sy / n
-        for a in alphas:
-            b = np.linalg.solve(szz + a * np.eye(d), szy)
-            c = sy / n - float(s @ b) / n
-            rows += [(float(a), f, float(v)) for f, v in zip(DIFFS, b)]
-            rows.append((float(a), "intercept", float(c)))
+    for a in alphas if stats else ():
+        beta, intercept = gram.ridge_from_stats(stats, a)
+        rows += [(float(a), f, float(v)) for f, v in zip(DIFFS + ("intercept",), [*beta, intercept])]
     return spark.createDataFrame(rows, "alpha double, term string, value double")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.functions.ladder import pick_side, prob_to_spread
+from sideline.learn import gram
 from sideline.learn import pipelines as pl
 from sideline.learn.selection import lasso_margin_model, lasso_sweep
 from sideline.learn.stored import LinearModel, all_null
@@ -322,6 +323,41 @@ def logistic_selection_recipe(spark: SparkSession, data_dir: str, cutoff: str =
                          pick_side(F.col("predicted_spread"), F.col("home_line")).alias("pick"))
 
 
+TOTAL_STATS = ("rush_att", "total_yds", "pass_att", "sacks", "sack_yds", "third_rate", "turnovers")
+
+
+def totals_recipe(spark: SparkSession, data_dir: str, cutoff: str = gj.DEFAULT_CUTOFF, min_week: int = 5) -> DataFrame:
+    """Over or under: total points predicted from both teams' form, picked against the total line and graded.
+
+    A ridge regression learns the points of a game from both teams' summed stats in games
+    before ``cutoff``; later games are predicted from the teams' earlier weeks.  Without
+    games to learn from, predictions and picks are NULL.
+    """
+    w = gj.stored_weeks(spark, data_dir)
+    points = F.col("home_score") + F.col("away_score")
+    day = F.lit(cutoff).cast("date")
+    train = w.filter(F.col("played") & (F.col("game_date") < day) & points.isNotNull()).select(
+        points.alias("points"), *[(F.col(f"home_{s}") + F.col(f"away_{s}")).cast("double").alias(s) for s in TOTAL_STATS])
+    scaler = scaling.fit_scaler(train, TOTAL_STATS)
+    # A missing stat counts as the mean.
+    z = [F.coalesce((F.col(s) - F.lit(m)) / F.lit(d), F.lit(0.0)) for s, m, d in scaler.rows()]
+    stats = gram.stats_by(train, z, F.col("points")).get(None)
+    predicted = gram.linear_column(z, *gram.ridge_from_stats(stats, 1.0)) if stats else F.lit(None).cast("double")
+
+    form = form_ops.team_form(tg.team_games(w), wk.last_weeks(w), TOTAL_STATS)
+    later = w.filter((F.col("game_date") >= day) & (F.col("week") >= min_week)).withColumn("total_points", points)
+    m = mu.with_both_forms(later, form, TOTAL_STATS).select(
+        *[f"g.{c}" for c in ("league", "season", "week", *GAME_KEY[1:], "total_line", "total_points")],
+        *[(F.col(f"h.{s}") + F.col(f"a.{s}")).alias(s) for s in TOTAL_STATS])
+    line = F.col("total_line")
+    return m.filter(~all_null(TOTAL_STATS)).withColumn("predicted_total", predicted).select(
+        "league", "season", "week", *GAME_KEY[1:], "total_line", "predicted_total",
+        (F.col("predicted_total") > line).cast("int").alias("pick_over"), "total_points",
+        (F.col("total_points") > line).cast("int").alias("went_over"),
+        (F.col("total_points") == line).alias("push")) \
+        .withColumn("hit", (F.col("pick_over") == F.col("went_over")).cast("int"))
+
+
 def model_search_recipe(spark: SparkSession, data_dir: str, cutoff: str = mj.SEARCH_CUTOFF,
                         min_week: int = 4, max_week: int = 21, seed: int = 42) -> DataFrame:
     """Search pipelines on volume differentials, then pick the season's games with the winner.

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from sideline.functions.ladder import least_probability, pick_side, prob_to_spread
 from sideline.learn.stored import all_null, load_linear_model
 from sideline.operators import decisions as dec
+from sideline.operators import form as form_ops
 from sideline.operators import matchups as mu
 from sideline.operators import scaling
 from sideline.operators import splits as sp
+from sideline.operators import team_games as tg
 from sideline.operators import weeks as wk
 from sideline.plans import game_jobs as gj
-from sideline.plans.feed_jobs import closing_lines
+from sideline.plans.feed_jobs import closing_lines, ingest_crawled_games
 from sideline.schema import DIFFS, GAME_KEY
+from sideline.sources import market as mk
 from sideline.storage import cut_lineage, read_table, run_folder
 
 DEFAULT_MODEL = 101
@@ -110,17 +113,18 @@ def backtest_summary(spark: SparkSession, data_dir: str, model_id: int = DEFAULT
                     "hit_rate")
 
 
+def current_week(weeks: DataFrame) -> DataFrame:
+    """The games of each league's latest week."""
+    latest_season = weeks.groupBy("league").agg(F.max("season").alias("season"))
+    return wk.latest_week_games(weeks.join(latest_season, ["league", "season"], "left_semi"))
+
+
 def weekly_pick_sheet(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL,
                       out_dir: str | None = None) -> DataFrame:
     """Picks for each league's latest week, written to storage and read back."""
     model = load_linear_model(read_table(spark, data_dir, "saved_models"), model_id)
     w, form = gj._form_parts(spark, data_dir)
-    latest_season = w.groupBy("league").agg(F.max("season").alias("season"))
-    last = wk.last_weeks(w).join(latest_season, ["league", "season"])
-    week_games = w.join(last, ["league", "season"]).filter(F.col("week") == F.col("max_week")) \
-        .drop("max_week")
-    m = mu.matchup_features(week_games, form, None)
-    s = _scored(model, m, False)
+    s = _scored(model, mu.matchup_features(current_week(w), form, None), False)
     spread = prob_to_spread(F.col("prob_home_win"))
     sheet = s.select("league", "season", "week", "game_date", "home_team", "away_team",
                      "home_line", "prob_home_win", spread.alias("predicted_spread"),
@@ -130,6 +134,34 @@ def weekly_pick_sheet(spark: SparkSession, data_dir: str, model_id: int = DEFAUL
     return spark.read.parquet(out)
 
 
+def crawl_to_picks(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL,
+                   out_dir: str | None = None) -> DataFrame:
+    """The weekly run from stored pages: games, form, predictions of the latest week and picks.
+
+    Picks go against the median closing line of the books, or the line on the game's page where
+    no book has one.  Only quotes of the days on which that week is played are read on.
+    """
+    model = load_linear_model(read_table(spark, data_dir, "saved_models"), model_id)
+    games = ingest_crawled_games(spark, data_dir)
+    w = cut_lineage(wk.with_weeks(games, read_table(spark, data_dir, "week_overrides")))
+    form = form_ops.team_form(tg.team_games(w), wk.last_weeks(w))
+    week = cut_lineage(current_week(w))
+    s = _scored(model, mu.matchup_features(week, form, None), False)
+
+    days = week.select("league", "game_date").distinct()
+    quotes = read_table(spark, data_dir, "market_lines").join(days, ["league", "game_date"], "left_semi")
+    books = mk.consensus_lines(mk.closing_lines(mk.clean_lines(quotes, week))).select(*GAME_KEY, "consensus_line")
+    source = F.when(F.col("consensus_line").isNotNull(), "books").when(F.col("home_line").isNotNull(), "page")
+    sheet = s.withColumn("predicted_spread", prob_to_spread(F.col("prob_home_win"))) \
+        .join(books, list(GAME_KEY), "left") \
+        .withColumn("line", F.coalesce("consensus_line", "home_line")) \
+        .select("league", "season", "week", *GAME_KEY[1:], "prob_home_win", "predicted_spread", "line",
+                source.alias("line_source"), pick_side(F.col("predicted_spread"), F.col("line")).alias("pick"))
+    out = out_dir or run_folder(spark, "crawl_picks")
+    sheet.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def minmax_scores(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     s = score_saved_model(spark, data_dir, model_id)
     return minmax_rescale(s, "raw_score", "scaled").select(
