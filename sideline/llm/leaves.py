@@ -11,21 +11,32 @@ from pyspark.sql import functions as F
 from sideline.llm.tables import stored
 
 
-def leaf_members(members: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
-    """``leaf``, ``id`` and ``block`` of everything that is to be compared, from ``members`` (node, id).
+def distinct_nodes(nodes: DataFrame, name: str) -> DataFrame:
+    """``node`` and ``blocks`` of ``nodes``, stored; of nodes with the same members, one.
 
     ``nodes`` has node, n (its members), mark (a hash of all of them) and blocks (how many
-    parts it is too large by).  Nodes with the same members are compared once.  A node of
-    several blocks becomes one leaf for each pair of blocks, so no leaf is larger than two.
+    parts it is too large by).
+    """
+    return stored(nodes.groupBy("mark", "n", "blocks").agg(F.min("node").alias("node")).select("node", "blocks"), name)
+
+
+def leaf_members(members: DataFrame, nodes: DataFrame, hub: bool = False) -> DataFrame:
+    """``leaf``, ``id`` and ``block`` of everything that is to be compared, from ``members`` (node, id).
+
+    A node of several blocks becomes one leaf for each pair of blocks, so no leaf is larger
+    than two.  With ``hub``, only for the pairs that hold the first block.
     """
-    chosen = stored(nodes.groupBy("mark", "n", "blocks").agg(F.min("node").alias("node"))
-                    .select("node", "blocks"), name)
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("block"))
-    other = F.explode(F.when(F.col("blocks") > 1, others).otherwise(F.array(F.lit(0))))
-    return (members.join(chosen, "node").withColumn("block", own).withColumn("other", other)
-            .select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("leaf"),
-                    "id", "block"))
+    several = (F.col("blocks") > 1) & (F.col("block") == 0) if hub else F.col("blocks") > 1
+    return in_leaves(members.join(nodes, "node").withColumn("block", own)
+                     .withColumn("other", F.explode(F.when(several, others).otherwise(F.array(F.lit(0))))))
+
+
+def in_leaves(rows: DataFrame) -> DataFrame:
+    """``leaf``, ``id`` and ``block`` of ``rows`` (node, id, block, other): a leaf for each pair of blocks."""
+    return rows.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("leaf"),
+                       "id", "block")
 
 
 def leaf_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

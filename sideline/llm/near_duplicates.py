@@ -4,8 +4,9 @@ Every distinct shingle set walks down a number of independent trees.  At each no
 it follows one of its minwise tokens, so similar sets tend to take the same path,
 while others part.  A node with few members is compared exhaustively on the full sets;
 a larger one branches on the next token.  Members that still share a node at the
-last level are compared in blocks, each pair of blocks on its own, so no group
-has to fit into one task.  Two sets of similarity s meet in a tree of depth d with
+last level are compared in blocks, so no group has to fit into one task: first every
+block with the same one, which links most near-copies of one text, then only those pairs
+of blocks whose members are not known to belong together.  Two sets of similarity s meet in a tree of depth d with
 probability s**d, and independent trees make up for the misses.
 """
 
@@ -16,11 +17,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sideline.llm.components import connected_components
-from sideline.llm.leaves import leaf_members, leaf_tables
+from sideline.llm.leaves import distinct_nodes, in_leaves, leaf_members, leaf_tables
 from sideline.llm.tables import broadcast_if_small, stored
 from sideline.llm.text_arrays import chunks, mixed, shingle_sets
 
@@ -132,8 +133,13 @@ def _compared(percent: int):
     return run
 
 
-def _leaves(sets: DataFrame) -> DataFrame:
-    """``leaf`` and ``id``: the sets that are to be compared with each other."""
+def _blocks(n: Column, shingles: Column) -> Column:
+    """How many blocks ``n`` sets with so many shingles in all are compared in."""
+    return F.ceil(F.greatest(n / LEAF_SETS, shingles / LEAF_SHINGLES)).cast("int")
+
+
+def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes at which paths end, with their members (node, id, n_shingles)."""
     start = F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(t * LEVELS))) for t in range(TREES)])
     rows = sets.select("set_id", "n_shingles", "tokens", F.posexplode(start).alias("tree", "node"))
     members, nodes = [], []
@@ -142,10 +148,9 @@ def _leaves(sets: DataFrame) -> DataFrame:
         sizes = stored(rows.groupBy("node").agg(count.alias("n"), F.sum("n_shingles").alias("shingles"),
                                                 F.bit_xor(F.xxhash64("set_id")).alias("mark"))
                        .filter("n > 1")
-                       .withColumn("blocks", F.ceil(F.greatest(F.col("n") / LEAF_SETS,
-                                                               F.col("shingles") / LEAF_SHINGLES)).cast("int")),
+                       .withColumn("blocks", _blocks(F.col("n"), F.col("shingles"))),
                        "tree-nodes")
-        members.append(rows.select("node", F.col("set_id").alias("id")))
+        members.append(rows.select("node", F.col("set_id").alias("id"), "n_shingles"))
         nodes.append(sizes.filter("blocks = 1") if level < LEVELS - 1 else sizes)
         large = sizes.filter("blocks > 1").select("node")
         if level == LEVELS - 1 or large.isEmpty():
@@ -153,8 +158,49 @@ def _leaves(sets: DataFrame) -> DataFrame:
         token = F.get("tokens", F.col("tree") * LEVELS + level + 1)
         rows = stored(rows.join(broadcast_if_small(large), "node", "left_semi")
                       .withColumn("node", F.xxhash64("node", token)), "tree-rows")
-    return leaf_members(reduce(DataFrame.unionByName, members), reduce(DataFrame.unionByName, nodes),
-                        "tree-leaves").select("leaf", "id")
+    return (reduce(DataFrame.unionByName, members),
+            distinct_nodes(reduce(DataFrame.unionByName, nodes), "tree-leaves"))
+
+
+def _unsettled(members: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Leaves for the pairs in ``nodes`` that are not known to belong together.
+
+    The members of a node's largest component need no comparison among themselves.  All
+    others are compared with each other and with the largest component.
+    """
+    own = stored(members.join(broadcast_if_small(nodes.select("node")), "node")
+                 .join(components.withColumnRenamed("node", "id"), "id", "left")
+                 .withColumn("component", F.coalesce("component", "id")), "large-nodes")
+    parts = own.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    main = F.max(F.struct("n", "shingles", "component"))
+    sizes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.sum("shingles").alias("shingles"), main.alias("main"))
+    sizes = stored(sizes.filter(F.col("n") > F.col("main.n")).select(
+        "node", F.col("main.component").alias("largest"), _blocks(F.col("main.n"), F.col("main.shingles")).alias("inside"),
+        _blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("outside")),
+        "large-node-blocks")
+
+    # Blocks of the others come first; one of them is in every pair.
+    settled = F.col("component") == F.col("largest")
+    block = F.when(settled, F.col("outside") + F.pmod(F.xxhash64("id"), F.col("inside"))) \
+        .otherwise(F.pmod(F.xxhash64("id"), F.col("outside"))).cast("int")
+    last = F.when(settled, F.col("outside")).otherwise(F.col("outside") + F.col("inside")) - 1
+    rows = own.join(broadcast_if_small(sizes), "node").withColumn("block", block)
+    return in_leaves(rows.withColumn("other", F.explode(F.sequence(F.lit(0), last))).filter("block <> other"))
+
+
+def _links(docs: DataFrame, sets: DataFrame, leaves: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets that share one of ``leaves`` (leaf, id), confirmed on the full sets."""
+    leaves = stored(leaves.select("leaf", "id"), "leaves")
+    # Full sets are built again from one document of each set that has company.
+    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
+    needed = stored(sets.groupBy("set_id").agg(first)
+                    .join(leaves.select(F.col("id").alias("set_id")).distinct(), "set_id", "left_semi")
+                    .select("first.*"), "compared-documents").alias("n")
+    same = docs["doc_id"].eqNullSafe(F.col("n.doc_id")) & (F.xxhash64(docs["text"]) == F.col("n.text_hash"))
+    texts = docs.join(broadcast_if_small(needed), same, "left_semi").select("text")
+    return (texts.mapInArrow(_full_sets, SETS).join(leaves, "id").select("leaf", "id", "shingles")
+            .repartition("leaf").sortWithinPartitions("leaf")
+            .mapInArrow(_compared(percent), "a binary, b binary"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -170,19 +216,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     rows = stored(docs.select("doc_id", F.xxhash64(docs["text"]).alias("text_hash"), "text")
                   .mapInArrow(_sketches, SKETCH), "sketches")
     sets = rows.filter("set_id is not null")
-    leaves = stored(_leaves(sets.select("set_id", "n_shingles", "tokens").distinct()), "leaves")
-
-    # Full sets are built again from one document of each set that has company.
-    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-    needed = stored(sets.groupBy("set_id").agg(first)
-                    .join(leaves.select(F.col("id").alias("set_id")).distinct(), "set_id", "left_semi")
-                    .select("first.*"), "compared-documents").alias("n")
-    same = docs["doc_id"].eqNullSafe(F.col("n.doc_id")) & (F.xxhash64(docs["text"]) == F.col("n.text_hash"))
-    texts = docs.join(broadcast_if_small(needed), same, "left_semi").select("text")
-    links = (texts.mapInArrow(_full_sets, SETS).join(leaves, "id").select("leaf", "id", "shingles")
-            .repartition("leaf").sortWithinPartitions("leaf")
-             .mapInArrow(_compared(percent), "a binary, b binary"))
+    members, nodes = _nodes(sets.select("set_id", "n_shingles", "tokens").distinct())
+    links = _links(docs, sets, leaf_members(members, nodes, hub=True), percent)
     components = connected_components(links, "duplicate-links")
+    large = nodes.filter("blocks > 2")
+    if not large.isEmpty():
+        links = _links(docs, sets, _unsettled(members, large, components), percent)
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.unionByName(links), "duplicate-links")
 
     own = sets.groupBy("set_id").agg(F.min("doc_id").alias("lowest"), F.count(F.lit(1)).alias("n"))
     grouped = (own.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.llm.components import connected_components
-from sideline.llm.leaves import leaf_members, leaf_tables
+from sideline.llm.leaves import distinct_nodes, leaf_members, leaf_tables
 from sideline.llm.tables import stored
 
 #: About so many vectors, chosen by hash, teach the rotations.
@@ -150,7 +150,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     size = F.count(F.lit(1))
     nodes = (members.groupBy("node").agg(size.alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark"))
              .filter("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
-    leaves = leaf_members(members, nodes, "vector-leaves")
+    leaves = leaf_members(members, distinct_nodes(nodes, "vector-nodes"))
     links = (leaves.join(distinct, "id").select("leaf", "id", "vector")
              .repartition("leaf").sortWithinPartitions("leaf").mapInArrow(_linked(cosine), "a long, b long"))
     groups = stored(connected_components(links, "vector-links"), "vector-groups")

@@ -45,12 +45,8 @@ def shingles(text):
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(spark):
-    docs = odd_rows()
-    for group in range(6):
-        base = prose(f"g{group}", 150)
-        docs += [(group * 100 + k, changed(base, 400 // (k + 1)), "en", "a") for k in range(12)]
-        docs.append((group * 100 + 50, base.upper(), "en", "b"))
+def all_pairs(docs):
+    """Shingle set and group of every document, by comparing all pairs."""
     sets = [shingles(d[1]) for d in docs]
     group = list(range(len(docs)))
     for a in range(len(docs)):
@@ -59,22 +55,38 @@ def test_near_duplicates_equal_all_pairs(spark):
             if common and 100 * common >= 85 * len(sets[a] | sets[b]):
                 old, new = group[a], group[b]
                 group = [new if g == old else g for g in group]
+    return sets, group
+
+
+def same_groups(found, docs, sets, group):
     lowest = {g: min((d[0] for d, h in zip(docs, group) if h == g and d[0] is not None), default=None)
               for g in group}
-    found = near_duplicates.near_duplicate_groups(frame(spark, docs)).collect()
     want = Counter((d[0], len(s), lowest[g]) for d, s, g in zip(docs, sets, group))
-    assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == want
+    return Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found.collect()) == want
+
+
+def test_near_duplicates_equal_all_pairs(spark):
+    docs = odd_rows()
+    for group in range(6):
+        base = prose(f"g{group}", 150)
+        docs += [(group * 100 + k, changed(base, 400 // (k + 1)), "en", "a") for k in range(12)]
+        docs.append((group * 100 + 50, base.upper(), "en", "b"))
+    sets, group = all_pairs(docs)
+    assert same_groups(near_duplicates.near_duplicate_groups(frame(spark, docs)), docs, sets, group)
     left = near_duplicates.drop_near_duplicates(frame(spark, docs), 85).collect()
     assert len(left) == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
 
 
 def test_large_leaves_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LEAF_SETS", 4)
-    base = prose("large", 200)
-    docs = [(k, " ".join(f"x{k}" if n == 5 * k else w for n, w in enumerate(base.split())), "en", "a")
-            for k in range(30)]
-    found = near_duplicates.near_duplicate_groups(frame(spark, docs)).collect()
-    assert {r["component_id"] for r in found} == {0} and sum(r["kept"] for r in found) == 1
+    base = prose("large", 200).split()
+    # One to six changed words: close texts form one large group, others pairs or none.
+    docs = [(k, " ".join(f"x{k // 2 if k > 60 else k}y{n}" if (n + 3 * k) % 200 < 5 * (k % 6 + 1) and n % 5 == 0 else w
+                         for n, w in enumerate(base)), "en", "a") for k in range(80)]
+    sets, group = all_pairs(docs)
+    sizes = Counter(group).values()
+    assert max(sizes) > 20 and len(sizes) > 10
+    assert same_groups(near_duplicates.near_duplicate_groups(frame(spark, docs)), docs, sets, group)
 
 
 def test_lines_repeated_in_five_documents_stay_in_the_last(spark):
