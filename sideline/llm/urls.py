@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from sideline.llm.tables import ascii_lower, broadcast_if_small, stored
 
-#: Parts that the URLs of one host are spread over; each part sees all rules of the host.
-SPREAD = 64
+#: URLs of one domain that are swept together.  Each part of a domain sees all its rules, so a
+#: domain with more rules than this has parts of as many URLs as it has rules.
+PART_URLS = 2_000
 
 
 def url_host(url: Column) -> Column:
@@ -64,11 +65,14 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     parents = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(deepest, 1)))),
                           lambda n: F.array_join(F.slice(labels, 1, n), "."))
     lookups = pages.select("host", "path", F.posexplode(parents).alias("level", "domain"))
-    lookups = lookups.join(broadcast_if_small(rules.select("domain").distinct()), "domain", "left_semi")
+    known = stored(rules.groupBy("domain").agg(F.count(F.lit(1)).alias("rules")), "url-domains")
+    lookups = stored(lookups.join(broadcast_if_small(known), "domain"), "url-lookups")
+    parts = F.ceil(F.count(F.lit(1)) / F.greatest(F.max("rules"), F.lit(PART_URLS))).cast("int")
+    parts = broadcast_if_small(stored(lookups.groupBy("domain").agg(parts.alias("parts")), "url-parts"))
 
-    part = F.pmod(F.xxhash64("host", "path"), F.lit(SPREAD)).cast("int")
+    lookups = lookups.join(parts, "domain").withColumn("part", F.pmod(F.xxhash64("host", "path"), "parts").cast("int"))
     key = F.col("path").cast("binary")
-    spread_rules = rules.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    spread_rules = rules.join(parts, "domain").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     found = F.struct("labels", F.length("path").alias("length"), "rule", "verdict")
     # No UTF-8 text holds the byte FF, so path + FF follows every path that starts with path.
     # At one key, rules open first and the shorter path is always the smaller key.
@@ -76,7 +80,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
                                 found.alias("found"), F.lit(None).cast("string").alias("host"),
                                 F.lit(None).cast("string").alias("path"))
     closes = opens.withColumn("key", F.concat("key", F.lit(b"\xff"))).withColumn("step", F.lit(-1))
-    points = lookups.select("domain", part.alias("part"), key.alias("key"), F.lit(0).alias("step"),
+    points = lookups.select("domain", "part", key.alias("key"), F.lit(0).alias("step"),
                             F.lit(None).cast(opens.schema["found"].dataType).alias("found"),
                             "host", "path")
 

@@ -68,7 +68,8 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
-def test_url_rules_equal_a_scan_of_all_rules(spark):
+def test_url_rules_equal_a_scan_of_all_rules(spark, monkeypatch):
+    monkeypatch.setattr(urls, "PART_URLS", 3)  # so that one domain is swept in several parts
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow"),
              ("example.org", "/en/1", "block"), ("com", "", "block"), ("a.example.org", "/es/", "allow")]
     hosts = ["example.org", "a.example.org", "b.a.example.org", "notexample.org", "x.com", "com", "org", "x.net", ""]
