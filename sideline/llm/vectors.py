@@ -4,7 +4,7 @@ A rotation is learned that brings centred vectors as near as possible to the cor
 a cube; the signs of the rotated vector are its code.  Codes are cut into pieces and
 each piece is the key of a table, so vectors whose codes differ in few bits share some
 key.  Several rotations, each from another start, give as many tables as the wanted
-recall needs.  Vectors that share a key are compared by their true cosine.  All links of a
+recall needs, which is measured on pairs made from a sample.  Vectors that share a key are compared by their true cosine.  All links of a
 vector lie within its group, so they are counted exactly there, block by block.
 """
 
@@ -22,10 +22,13 @@ from sideline.llm.components import connected_components
 from sideline.llm.leaves import distinct_nodes, leaf_members, leaf_tables
 from sideline.llm.tables import stored
 
-#: About so many vectors, chosen by hash, teach the rotations.
-FIT_ROWS = 10_000
+#: About so many vectors, chosen by hash: two thirds teach the rotations, the rest measure them.
+FIT_ROWS = 15_000
 #: Share of the pairs exactly at the least cosine that a shared key should find.
 RECALL = 0.97
+#: Pairs on which that share is measured, and tables at most.
+FIT_PAIRS = 4_000
+MOST_TABLES = 256
 #: Vectors of one block of a comparison.
 BLOCK = 1_000
 
@@ -39,16 +42,42 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 25) -> np.ndarra
     return rotation
 
 
-def table_plan(vectors: int, dims: int, cosine: float) -> tuple[int, int]:
-    """Bits of a key and the number of tables.
+def turned(x: np.ndarray, toward: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit vectors ``x``, each turned toward the same row of ``toward`` until their cosine is ``cosine``."""
+    across = toward - (toward * x).sum(axis=1, keepdims=True) * x
+    across /= np.maximum(np.sqrt((across * across).sum(axis=1, keepdims=True)), 1e-12)
+    return cosine * x + math.sqrt(max(0.0, 1 - cosine * cosine)) * across
+
+
+def table_plan(sample: np.ndarray, vectors: int, cosine: float) -> tuple[np.ndarray, list[np.ndarray], int, int]:
+    """Mean, rotations, bits of a key and number of tables for ``vectors`` vectors like those of ``sample``.
 
     Keys grow with the logarithm of the table, so that unrelated vectors rarely share one.
-    A sign differs with probability angle / pi, which gives the chance that all bits of a
-    key agree, and from it the tables needed for RECALL.
+    Centring widens angles, the more the longer the mean is, so the tables needed for RECALL
+    are counted on pairs made from vectors that taught no rotation: each and a copy turned to
+    exactly the least cosine, half of them in any direction and half toward another vector.
+    If MOST_TABLES are too few, keys get shorter; without bits, all vectors share one key.
     """
-    bits = min(dims, max(8, math.ceil(math.log2(max(vectors, 2))) + 2))
-    agree = (1 - math.acos(cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - RECALL) / math.log(1 - agree))
+    dims, mean = sample.shape[1], sample.mean(axis=0)
+    rng = np.random.default_rng(0)
+    order = rng.permutation(len(sample))
+    held, taught = order[:-(-len(order) // 3)], order[len(order) // 3:]
+    x = sample[np.resize(held, FIT_PAIRS)]
+    toward = rng.normal(size=x.shape)
+    toward[::2] = sample[rng.integers(len(sample), size=len(x[::2]))] - mean
+    copies = turned(x, toward, cosine)
+    rotations, agree = [], []
+    for bits in range(min(dims, max(8, math.ceil(math.log2(max(vectors, 2))) + 2)), 0, -1):
+        found, each = np.zeros(len(x), bool), dims // bits
+        for table in range(MOST_TABLES):
+            k, start = table // each, table % each * bits
+            if k == len(rotations):
+                rotations.append(learn_rotation(sample[taught] - mean, k))
+                agree.append(((x - mean) @ rotations[k] > 0) == ((copies - mean) @ rotations[k] > 0))
+            found |= agree[k][:, start:start + bits].all(axis=1)
+            if found.mean() >= RECALL:
+                return mean, rotations[:k + 1], bits, table + 1
+    return mean, rotations[:1], 0, 1
 
 
 def _keyed(mean: np.ndarray, rotations: list[np.ndarray], bits: int, tables: int):
@@ -60,7 +89,7 @@ def _keyed(mean: np.ndarray, rotations: list[np.ndarray], bits: int, tables: int
             keys = []
             for rotation in rotations:
                 code = (x @ rotation > 0).astype(np.uint64)
-                for start in range(0, code.shape[1] - bits + 1, bits):
+                for start in range(0, code.shape[1] - bits + 1, max(bits, 1)):
                     keys.append(code[:, start:start + bits] @ powers)
             keys = np.stack(keys[:tables], axis=1).view(np.int64)
             ends = np.arange(len(keys) + 1, dtype=np.int32) * tables
@@ -140,10 +169,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / F.lit(1 << 20)
     sample = _matrix(distinct.filter(place < min(1.0, FIT_ROWS / n)).unionByName(distinct.limit(1))
                      .select("vector").toArrow()["vector"].combine_chunks())
-    mean = sample.mean(axis=0)
-    bits, tables = table_plan(n, dims, cosine)
-    rotations = [learn_rotation(sample - mean, seed) for seed in range(-(-tables // (dims // bits)))]
-    keys = distinct.select("id", "vector").mapInArrow(_keyed(mean, rotations, bits, tables),
+    keys = distinct.select("id", "vector").mapInArrow(_keyed(*table_plan(sample, n, cosine)),
                                                       "id long, keys array<long>")
     members = stored(keys.select("id", F.posexplode("keys").alias("table", "key"))
                      .select(F.xxhash64("table", "key").alias("node"), "id"), "vector-keys")

@@ -68,6 +68,18 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_links_of_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(4)
+    common = np.eye(64)[0]
+    x = rng.normal(size=(2000, 64))
+    x = common + x / np.linalg.norm(x, axis=1, keepdims=True)  # the mean has a squared length of a half
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    pairs = vectors.turned(x[:1000], rng.normal(size=(1000, 64)), 0.901)
+    rows = [(k, r.tolist()) for k, r in enumerate(np.concatenate([x, pairs]))]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert found.filter("vec_id >= 2000 and n_links > 0").count() >= 950
+
+
 def test_url_rules_equal_a_scan_of_all_rules(spark, monkeypatch):
     monkeypatch.setattr(urls, "PART_URLS", 3)  # so that one domain is swept in several parts
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow"),
