@@ -40,6 +40,23 @@ def test_benchmark_passages_survive_changed_words(spark):
     assert decontaminate.decontaminate(df.limit(0), items).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Questions and sentences made up for the test.
+    chinese, thai = "长江是亚洲最长的河流，它从青藏高原流向哪一片海？", "แม่น้ำสายใดยาวที่สุด"
+    items = [(1, "Who wrote Hamlet?"), (2, chinese), (3, thai), (4, "?!"), (5, "Osmium"),
+             (6, "Which metal melts at the lowest temperature of all?"), (7, ""),
+             (8, "name the ten largest moons of the outer planets now")]
+    docs = [(1, prose(1) + " who wrote  HAMLET, " + prose(2), "en", "a"), (2, "他问：" + chinese + "没有人知道。", "zh", "a"),
+            (3, "ถามว่า" + thai + "ครับ", "th", "a"), (4, "osmium", "en", "a"), (5, "Who wrote the Hamlet", "en", "a"),
+            (6, prose(3) + " which metal melts at the lowest temperature of all", "en", "a"),
+            (7, "which metal melts at the lowest temperature of them", "en", "a"), (8, "?!", "en", "a"),
+            (9, "name the ten largest moons of the outer planets now", "en", "a"),
+            (10, "name the ten largest moons of the outer planets then", "en", "a"), *odd_rows()]
+    found = decontaminate.benchmark_overlaps(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["matched"]) for r in found.collect()} == {
+        (1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 5, 1.0), (6, 6, 1.0), (9, 8, 1.0)}
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
