@@ -29,6 +29,8 @@ RECALL = 0.97
 #: Pairs on which that share is measured, and tables at most.
 FIT_PAIRS = 4_000
 MOST_TABLES = 256
+#: Up to so many vectors of one length are all compared, as they are too few to teach a rotation.
+FEW = 100
 #: Vectors of one block of a comparison.
 BLOCK = 1_000
 
@@ -80,22 +82,32 @@ def table_plan(sample: np.ndarray, vectors: int, cosine: float) -> tuple[np.ndar
     return mean, rotations[:1], 0, 1
 
 
-def _keyed(mean: np.ndarray, rotations: list[np.ndarray], bits: int, tables: int):
+def _keys(x: np.ndarray, mean: np.ndarray, rotations: list[np.ndarray], bits: int, tables: int) -> np.ndarray:
+    """The key of every vector in each table."""
+    if not bits:
+        return np.zeros((len(x), 1), np.int64)
     powers = np.left_shift(np.uint64(1), np.arange(bits, dtype=np.uint64))
+    keys = []
+    for rotation in rotations:
+        code = ((x - mean) @ rotation > 0).astype(np.uint64)
+        for start in range(0, code.shape[1] - bits + 1, bits):
+            keys.append(code[:, start:start + bits] @ powers)
+    return np.stack(keys[:tables], axis=1).view(np.int64)
 
+
+def _keyed(plans: dict[int, tuple[np.ndarray, list[np.ndarray], int, int]]):
+    """Keys by the plan for each vector's length; lengths without one have a single key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column("vector")) - mean
-            keys = []
-            for rotation in rotations:
-                code = (x @ rotation > 0).astype(np.uint64)
-                for start in range(0, code.shape[1] - bits + 1, max(bits, 1)):
-                    keys.append(code[:, start:start + bits] @ powers)
-            keys = np.stack(keys[:tables], axis=1).view(np.int64)
-            ends = np.arange(len(keys) + 1, dtype=np.int32) * tables
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))],
-                names=["id", "keys"])
+            lengths = batch.column("vector").value_lengths().to_numpy()
+            for dims in np.unique(lengths).tolist():
+                part = batch.filter(pa.array(lengths == dims))
+                keys = (_keys(_matrix(part.column("vector")), *plans[dims]) if dims in plans
+                        else np.zeros((len(part), 1), np.int64))
+                ends = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(np.full(len(keys), dims, np.int32)),
+                     pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))], names=["id", "dims", "keys"])
 
     return run
 
@@ -148,31 +160,31 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
 
     ``n_links`` counts the other rows whose cosine is at least ``cosine``, ``component_id``
     is the smallest vec_id that links lead to, ``kept`` marks the row that has it.  Vectors that are
-    NULL, empty, zero or hold NULL, NaN or infinite numbers link with nothing, nor do those
-    of another length than most.
+    NULL, empty, zero or hold NULL, NaN or infinite numbers link with nothing; others link
+    with vectors of their own length.
     """
     sound = (F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
              & F.exists("vector", lambda v: v != 0))
     rows = stored(vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
                   .withColumn("vector", F.when(sound, F.col("vector")))
                   .withColumn("id", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))), "vectors")
-    lengths = (rows.filter("id is not null").groupBy(F.size("vector").alias("dims"))
-               .agg(F.countDistinct("id").alias("n")).orderBy(F.desc("n"), "dims").first())
-    if lengths is None:
+    usable = rows.filter("id is not null")
+    lengths = usable.groupBy(F.size("vector").alias("dims")).agg(F.countDistinct("id").alias("n")).collect()
+    if not lengths:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    dims, n = lengths
-    usual = rows.filter((F.size("vector") == dims) & F.col("id").isNotNull())
-    copies = usual.groupBy("id", "vector").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("lowest"))
+    copies = usable.groupBy("id", "vector").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("lowest"))
     distinct = stored(copies, "distinct-vectors")
 
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / F.lit(1 << 20)
-    sample = _matrix(distinct.filter(place < min(1.0, FIT_ROWS / n)).unionByName(distinct.limit(1))
-                     .select("vector").toArrow()["vector"].combine_chunks())
-    keys = distinct.select("id", "vector").mapInArrow(_keyed(*table_plan(sample, n, cosine)),
-                                                      "id long, keys array<long>")
-    members = stored(keys.select("id", F.posexplode("keys").alias("table", "key"))
-                     .select(F.xxhash64("table", "key").alias("node"), "id"), "vector-keys")
+    plans = {}
+    for dims, n in lengths:
+        if n > FEW:
+            sample = distinct.filter((F.size("vector") == dims) & (place < min(1.0, FIT_ROWS / n)))
+            plans[dims] = table_plan(_matrix(sample.select("vector").toArrow()["vector"].combine_chunks()), n, cosine)
+    keys = distinct.select("id", "vector").mapInArrow(_keyed(plans), "id long, dims int, keys array<long>")
+    members = stored(keys.select("id", "dims", F.posexplode("keys").alias("table", "key"))
+                     .select(F.xxhash64("dims", "table", "key").alias("node"), "id"), "vector-keys")
     size = F.count(F.lit(1))
     nodes = (members.groupBy("node").agg(size.alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark"))
              .filter("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))

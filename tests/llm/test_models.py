@@ -80,6 +80,17 @@ def test_links_of_vectors_with_a_common_direction(spark):
     assert found.filter("vec_id >= 2000 and n_links > 0").count() >= 950
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for dims, n in ((32, 150), (16, 120), (8, 3)):
+        x = rng.normal(size=(n, dims)).tolist()
+        rows += [(len(rows) + k, v) for k, v in enumerate(x + x)]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(found) == len(rows) and all(r["n_links"] >= 1 for r in found)
+    assert sum(r["kept"] for r in found) <= len(rows) // 2
+
+
 def test_url_rules_equal_a_scan_of_all_rules(spark, monkeypatch):
     monkeypatch.setattr(urls, "PART_URLS", 3)  # so that one domain is swept in several parts
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow"),
