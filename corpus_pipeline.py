@@ -1,6 +1,6 @@
 """From raw documents to training shards.
 
-Five stages, each over everything that the one before kept: documents without a language
+Five stages, each over everything that the one before kept: documents without letters
 go, one document of each group of near-duplicates stays, documents with benchmark
 passages go, sources are mixed to their target weights, and the result is dealt into
 shards.  Every stage is written to the shared folder before the next one reads it.
@@ -9,7 +9,6 @@ shards.  Every stage is written to the shared folder before the next one reads i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sideline.llm import decontaminate, language, mixing, near_duplicates, shards
 from sideline.llm.tables import stored
@@ -17,9 +16,9 @@ from sideline.storage import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which a language can be told; NULL texts and texts without letters go."""
+    """Documents with text in some language, learned or not; NULL texts and texts without letters go."""
     found = language.identify_languages(docs, *language.fit_languages(docs))
-    return found.filter(F.col("lang_pred") != language.NO_LANGUAGE).select("row.*")
+    return found.filter("lettered").select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

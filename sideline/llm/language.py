@@ -79,10 +79,10 @@ def fit_languages(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[list[s
 
 def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray,
                        keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` of ``docs`` (all, if not given) in a struct ``row``, beside lang_pred and score (its probability).
+    """The columns ``keep`` of ``docs`` (all, if not given) in a struct ``row``, beside lang_pred, score (its probability) and lettered.
 
-    Texts that are NULL or have no letter get ``und`` and score 0, as does everything
-    if no language was learned.
+    Texts that are NULL or have no letter (``lettered`` is false) get ``und`` and score 0,
+    as does everything if no language was learned.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,6 +90,7 @@ def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray,
             for start, end in chunks(texts):
                 part = texts[start:end]
                 names, scores = [NO_LANGUAGE] * len(part), np.zeros(len(part))
+                lettered = [_LETTER.search(t) is not None for t in part]
                 if languages:
                     grams, starts = _grams(part)
                     logs = np.stack([
@@ -97,13 +98,14 @@ def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray,
                         for k in range(len(languages))], axis=1)
                     best = logs.argmax(axis=1)
                     sure = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-                    for k, t in enumerate(part):
-                        if _LETTER.search(t):
+                    for k in range(len(part)):
+                        if lettered[k]:
                             names[k], scores[k] = languages[best[k]], sure[k]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(start, end - start), pa.array(names, pa.string()),
-                     pa.array(scores)], names=["row", "lang_pred", "score"])
+                     pa.array(scores), pa.array(lettered, pa.bool_())],
+                    names=["row", "lang_pred", "score", "lettered"])
 
     packed = packed_rows(docs, keep)
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, lang_pred string, score double"
+    schema = f"row {packed.schema['row'].dataType.simpleString()}, lang_pred string, score double, lettered boolean"
     return packed.mapInArrow(run, schema)

@@ -211,3 +211,10 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     copies = Counter(r["doc_id"] for r in out)
     assert set(copies) == {d[0] for d in clean} and set(copies.values()) == {1, 2}
     assert {hashlib.md5(r["text"].encode()).digest() for r in out} == {hashlib.md5(d[1].encode()).digest() for d in clean}
+
+
+def test_language_stage_keeps_texts_without_any_label(spark):
+    docs = [(d[0], d[1], None, d[3]) for d in [*odd_rows(), (1, prose(1), None, "a")]]
+    left = corpus_pipeline.with_language(spark, frame(spark, docs), "")
+    assert Counter(r["doc_id"] for r in left.collect()) == Counter(
+        d[0] for d in docs if d[1] and re.search("[a-z]", d[1]))
