@@ -2,20 +2,15 @@
 
 import hashlib
 import re
-import sys
 from collections import Counter, defaultdict
-from os.path import dirname
 
 import pytest
 
-sys.path.insert(0, dirname(__file__))
-sys.path.insert(0, dirname(dirname(dirname(__file__))))
+from corpus_rows import frame, odd_rows, prose
 
-from rows import frame, odd_rows, prose  # noqa: E402
-
-import corpus_pipeline  # noqa: E402
-from sideline.llm import decontaminate, lines, mixing, near_duplicates, secrets, shards  # noqa: E402
-from sideline.storage import run_folder  # noqa: E402
+import corpus_pipeline
+from sideline.llm import decontaminate, lines, mixing, near_duplicates, secrets, shards
+from sideline.storage import run_folder
 
 
 def changed(text, every):

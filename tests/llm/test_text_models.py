@@ -1,16 +1,12 @@
 """Language, toxicity, vector and URL operators on small made-up tables."""
 
 import random
-import sys
-from os.path import dirname
 
 import numpy as np
 
-sys.path.insert(0, dirname(__file__))
+from corpus_rows import frame, odd_rows, prose
 
-from rows import frame, odd_rows, prose  # noqa: E402
-
-from sideline.llm import language, toxicity, urls, vectors  # noqa: E402
+from sideline.llm import language, toxicity, urls, vectors
 
 
 def test_languages_of_held_out_texts(spark):
