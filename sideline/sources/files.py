@@ -32,7 +32,9 @@ def write_csv(df: DataFrame, path: str, header: bool, partition_by=None) -> None
 
 
 def _text(column: str) -> Column:
-    return F.when(F.col(column) == EMPTY, "").otherwise(F.col(column))
+    """A column read as text; folder columns arrive typed by Spark."""
+    text = F.col(column).cast("string")
+    return F.when(text == EMPTY, "").otherwise(text)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, types: dict) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sideline.learn import mlp
 from sideline.operators import profile
-from sideline.plans import game_jobs, model_jobs, recipes
+from sideline.plans import file_jobs, game_jobs, model_jobs, recipes
 from sideline.schema import EFF8, YARDS_OF_STAT
 from sideline.sources import files, pages
 from sideline.storage import run_folder
@@ -39,6 +39,20 @@ def test_csv_keeps_every_character(spark):
     files.assert_same_rows(df, files.read_csv_by_name(spark, path, {"name": "string", "n": "int"}))
 
 
+def test_csv_folders_by_season_come_back_whole(spark):
+    df = spark.createDataFrame([("A", 2015, None), ("B", 2016, 1.5), ("", 2016, 0.0), (None, None, 2.0)],
+                               "home_team string, season int, home_line double")
+    path = run_folder(spark, "csv-folders")
+    files.write_csv(df, path, header=True, partition_by=["season"])
+    types = {"home_team": "string", "season": "int", "home_line": "double"}
+    files.assert_same_rows(df, files.read_csv_by_name(spark, path, types))
+
+
+def test_exported_games_come_back_whole(spark, small_dir):
+    back = file_jobs.export_games_csv(spark, small_dir)
+    assert back.count() == game_jobs.ingest_game_exports(spark, small_dir).count()
+
+
 def test_minibatches_have_one_size_on_any_number_of_partitions():
     for parts in (2, 200):
         sizes = np.random.default_rng(parts).multinomial(1000, np.ones(parts) / parts)
