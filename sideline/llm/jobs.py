@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sideline.llm import (decontaminate, language, lines, mixing, near_duplicates, secrets, shards,
-                          toxicity, urls, vectors)
+from sideline.llm import (decontaminate, language, lines, mixing, near_duplicates, ranked_search,
+                          secrets, shards, toxicity, urls, vectors)
 from sideline.storage import read_table, run_folder
 
 #: host, path, verdict
@@ -108,3 +108,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near-duplicates, its group and whether it is the one that stays."""
     return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.9)
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, rare words counting more."""
+    index = ranked_search.build_index(read_table(spark, data_dir, "documents"))
+    return ranked_search.search(index, read_table(spark, data_dir, "benchmark"), 10)
