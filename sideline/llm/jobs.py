@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sideline.llm import (decontaminate, language, lines, mixing, near_duplicates, ranked_search,
-                          secrets, shards, toxicity, urls, vectors)
+from sideline.llm import (decontaminate, language, licenses, lines, mixing, near_duplicates,
+                          ranked_search, repetitions, secrets, shards, toxicity, urls, vectors)
 from sideline.storage import read_table, run_folder
 
 #: host, path, verdict
@@ -23,6 +23,9 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+#: The first templates of the licence scan: the names of the MIT, Apache and GNU licences.
+COMMON_LICENSES = 3
+
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage: doc_id, item_id, word (where it starts), matched."""
@@ -114,3 +117,42 @@ def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that share most with each benchmark item, rare words counting more."""
     index = ranked_search.build_index(read_table(spark, data_dir, "documents"))
     return ranked_search.search(index, read_table(spark, data_dir, "benchmark"), 10)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and where it names one of the three most common."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    places = F.filter("spans", lambda s: s["template"] < F.lit(COMMON_LICENSES))
+    found = found.withColumn("places", places)
+
+    def labels(spans: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(spans)["label"])), ",")
+
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"), "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(F.col("places")["start"]).alias("first_word"), F.array_max(F.col("places")["start"]).alias("last_word"),
+        labels("places").alias("base_labels"), labels("spans").alias("labels"),
+        F.coalesce(F.array_max(F.col("spans")["covered"]), F.lit(0.0)).alias("score"))
+
+
+def repetition_summary(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in ``docs`` (doc_id, text): how many, the one with most periods, and digests.
+
+    Of runs with equally many periods, the first counts, then the one with the shortest period.
+    ``runs_sha256`` is taken over all runs as lines of start, length and period, ``collapsed_sha256``
+    over the text without its repeats.
+    """
+    def order(a: Column, b: Column) -> Column:
+        more = b["length"] * a["period"] - a["length"] * b["period"]
+        rest = F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])
+        return F.signum(F.when(more != 0, more).otherwise(rest)).cast("int")
+
+    found = repetitions.find_repetitions(docs, keep=["doc_id"])
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in (
+        "start", "length", "period")]), F.lit("\n")))
+    best = F.get(F.array_sort("runs", order), F.lit(0))
+    return found.withColumn("best", best).select(
+        F.col("row.doc_id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
