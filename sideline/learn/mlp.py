@@ -1,18 +1,20 @@
-"""Feed-forward networks (ReLU hidden layers) trained by distributed gradient steps.
-
-MLlib has no neural regressor, and its perceptron classifier takes only
-full-data steps, so training is a short distributed loop: the rows live in
-Spark as cached NumPy blocks (one per partition); each step broadcasts the
-current weights, every partition computes the gradient of its rows (all of
-them, or its share of a minibatch) with NumPy, and ``treeReduce`` sums the
-partial gradients so the driver receives one model-sized array per step.
+"""Feed-forward networks (ReLU hidden layers) trained with few Spark jobs.
+
+MLlib has no neural regressor, and its perceptron classifier takes only full-data steps.
+Steps on minibatches read a bounded number of rows however large the table is, so one job
+draws those rows over the whole table and one task learns from them, batch by batch.  Steps on
+all rows run where the rows are: in every job each partition takes several steps from the
+same weights, and the weights are averaged by the partitions' rows.
 The driver keeps only the weights and the optimiser state.
 """
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -72,86 +74,119 @@ def predict_array(params, x: np.ndarray, loss: str = "squared") -> np.ndarray:
     return out
 
 
-def _slice(block, step, batch, n_total, seed, before):
-    """This partition's share of the minibatch of ``step``: a cyclic window of its shuffled rows.
+class Optimizer:
+    """Weights with the running moments of Adam or Adagrad."""
+
+    def __init__(self, params, kind: str, lr: float):
+        self.params, self.kind, self.lr, self.steps = params, kind, lr, 0
+        self.m = [np.zeros_like(p) for p in params]
+        self.v = [np.zeros_like(p) for p in params]
+
+    def step(self, x, y, loss: str) -> None:
+        """One step along the mean gradient of the rows."""
+        self.steps += 1
+        b1, b2, eps = 0.9, 0.999, 1e-8
+        for i, g in enumerate(_grad_block(self.params, x, y, loss)[1]):
+            g = g / len(y)
+            if self.kind == "adagrad":
+                self.v[i] = self.v[i] + g * g
+                self.params[i] = self.params[i] - self.lr * g / (np.sqrt(self.v[i]) + eps)
+            else:
+                self.m[i] = b1 * self.m[i] + (1 - b1) * g
+                self.v[i] = b2 * self.v[i] + (1 - b2) * g * g
+                mh, vh = self.m[i] / (1 - b1 ** self.steps), self.v[i] / (1 - b2 ** self.steps)
+                self.params[i] = self.params[i] - self.lr * mh / (np.sqrt(vh) + eps)
+
 
-    ``before`` counts the rows of earlier partitions.  The shares of all partitions add up to
-    ``batch``, however many there are; a small partition takes its turn in some steps only.
+def drawn_rows(df: DataFrame, features_col: str, label_col: str, rows: int, seed: int) -> DataFrame:
+    """place, x and y of ``rows`` draws and a few more, in random order by ``place``.
+
+    The table is gone through once in the order of a hash of each row, again with another hash if it
+    has fewer rows, and no further than needed.  The draws do not depend on partitions.
     """
-    x, y = block
-    m = len(y)
-    if batch is None or batch >= n_total:
-        return x, y
-    offset = np.random.default_rng([seed, step]).random()
-    share = int(np.floor((before + m) * batch / n_total + offset)) - int(np.floor(before * batch / n_total + offset))
-    start = int(step * batch * m / n_total) % m
-    idx = np.arange(start, start + share) % m
-    return x[idx], y[idx]
-
-
-def train(df: DataFrame, features_col: str, label_col: str, hidden=(100, 100, 100),
-          steps: int = 500, lr: float = 0.003, seed: int = 42, loss: str = "squared",
-          batch: int | None = None, optimizer: str = "adam"):
-    """Fit the network on the rows of ``df``; returns the list of weight arrays.
-
-    ``batch=None`` takes full-data steps; otherwise each step uses about
-    ``batch`` rows, drawn from every partition in proportion to its size.
+    rows += 100 + rows // 20
+    n = max(df.count(), 1)
+    passes = -(-rows // n)
+    row = df.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
+    place = F.col("_pass") + F.pmod(F.xxhash64(F.lit(seed), *row.columns), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return row.select(place.alias("place"), F.col(features_col).alias("x"), F.col(label_col).cast("double").alias("y")) \
+        .filter(F.col("place") < rows / n)
+
+
+def train_on_batches(df: DataFrame, features_col: str, label_col: str, hidden, steps: int, batch: int,
+                     lr: float, seed: int, loss: str, optimizer: str):
+    """The weights after ``steps`` steps of ``batch`` rows each."""
+    sizes = [len(df.select(features_col).first()[0]), *hidden, 1]
+
+    def learn(batches):
+        table = pa.Table.from_batches(batches)
+        if not len(table):
+            return
+        x = np.stack(table["x"].to_numpy())
+        y = table["y"].to_numpy()
+        fit = Optimizer(_init(sizes, seed), optimizer, lr)
+        for k in range(steps):
+            at = np.arange(k * batch, (k + 1) * batch) % len(y)
+            fit.step(x[at], y[at], loss)
+        flat = np.concatenate([p.ravel() for p in fit.params])
+        yield pa.RecordBatch.from_arrays([pa.array([flat])], names=["weights"])
+
+    drawn = drawn_rows(df, features_col, label_col, steps * batch, seed)
+    flat = np.array(drawn.repartition(1).sortWithinPartitions("place", "x", "y")
+                    .mapInArrow(learn, "weights array<double>").first()["weights"])
+    shapes = [p.shape for p in _init(sizes, seed)]
+    ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
+
+
+def train_on_all_rows(df: DataFrame, features_col: str, label_col: str, hidden, steps: int, lr: float,
+                      seed: int, loss: str, optimizer: str, steps_per_job: int = 25):
+    """The weights after ``steps`` steps, each over all rows.
+
+    Every job takes up to ``steps_per_job`` steps in each partition and averages what they lead to.
     """
     sc = df.sparkSession.sparkContext
-    d = len(df.select(features_col).first()[0])
-
-    def to_block(pid, rows):
-        xs, ys = [], []
-        for r in rows:
-            xs.append(r[0])
-            ys.append(r[1])
-        if xs:
-            order = np.random.default_rng(seed + 7919 * pid).permutation(len(xs))
-            yield pid, (np.asarray(xs, dtype=np.float64)[order], np.asarray(ys, dtype=np.float64)[order])
-
-    blocks = df.select(features_col, F.col(label_col).cast("double")).rdd \
-        .mapPartitionsWithIndex(to_block).persist()
-    before, n = {}, 0
-    for pid, rows in sorted(blocks.map(lambda b: (b[0], len(b[1][1]))).collect()):
-        before[pid], n = n, n + rows
-    params = _init([d, *hidden, 1], seed)
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    b1, b2, eps = 0.9, 0.999, 1e-8
+
+    def to_block(rows):
+        rows = list(rows)
+        if rows:
+            yield np.asarray([r[0] for r in rows], np.float64), np.asarray([r[1] for r in rows], np.float64)
+
+    def weighted(parts, n):
+        return [p * n for p in parts]
+
+    blocks = df.select(features_col, F.col(label_col).cast("double")).rdd.mapPartitions(to_block).persist()
+    fit = Optimizer(_init([len(df.select(features_col).first()[0]), *hidden, 1], seed), optimizer, lr)
     try:
-        for t in range(1, steps + 1):
-            bc = sc.broadcast(params)
-            rows, grads = blocks.map(
-                lambda b, t=t: (_slice(b[1], t, batch, n, seed, before[b[0]]))) \
-                .map(lambda xy: (len(xy[1]), _grad_block(bc.value, xy[0], xy[1], loss)[1])) \
-                .treeReduce(lambda a, b: (a[0] + b[0], [ga + gb for ga, gb in zip(a[1], b[1])]))
-            bc.unpersist(blocking=False)
-            for i, g in enumerate(grads):
-                g = g / max(rows, 1)
-                if optimizer == "adagrad":
-                    v[i] = v[i] + g * g
-                    params[i] = params[i] - lr * g / (np.sqrt(v[i]) + eps)
-                else:
-                    m[i] = b1 * m[i] + (1 - b1) * g
-                    v[i] = b2 * v[i] + (1 - b2) * g * g
-                    mh = m[i] / (1 - b1 ** t)
-                    vh = v[i] / (1 - b2 ** t)
-                    params[i] = params[i] - lr * mh / (np.sqrt(vh) + eps)
+        while fit.steps < steps:
+            count, shared = min(steps_per_job, steps - fit.steps), sc.broadcast(fit)
+
+            def run(block, count=count, shared=shared):
+                own, n = copy.deepcopy(shared.value), len(block[1])
+                for _ in range(count):
+                    own.step(*block, loss)
+                return n, weighted(own.params, n), weighted(own.m, n), weighted(own.v, n)
+
+            n, *sums = blocks.map(run).treeReduce(
+                lambda a, b: (a[0] + b[0], *[[x + y for x, y in zip(p, q)] for p, q in zip(a[1:], b[1:])]))
+            shared.unpersist(blocking=False)
+            fit.params, fit.m, fit.v = ([x / n for x in part] for part in sums)
+            fit.steps += count
     finally:
         blocks.unpersist()
-    return params
+    return fit.params
 
 
 def train_regressor(df: DataFrame, features_col: str, label_col: str, hidden=(100, 100, 100),
                     steps: int = 500, lr: float = 0.003, seed: int = 42):
     """Full-data steps on half squared error (a linear output)."""
-    return train(df, features_col, label_col, hidden, steps, lr, seed, "squared", None, "adam")
+    return train_on_all_rows(df, features_col, label_col, hidden, steps, lr, seed, "squared", "adam")
 
 
 def train_classifier(df: DataFrame, features_col: str, label_col: str, hidden=(300, 300, 300),
                      steps: int = 1000, batch: int = 100, lr: float = 0.01, seed: int = 42):
     """Minibatch Adagrad steps on log loss (a sigmoid output giving P(class 1))."""
-    return train(df, features_col, label_col, hidden, steps, lr, seed, "logistic", batch, "adagrad")
+    return train_on_batches(df, features_col, label_col, hidden, steps, batch, lr, seed, "logistic", "adagrad")
 
 
 def predict_column(params, cols, loss: str = "squared"):

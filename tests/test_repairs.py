@@ -53,14 +53,32 @@ def test_exported_games_come_back_whole(spark, small_dir):
     assert back.count() == game_jobs.ingest_game_exports(spark, small_dir).count()
 
 
-def test_minibatches_have_one_size_on_any_number_of_partitions():
-    for parts in (2, 200):
-        sizes = np.random.default_rng(parts).multinomial(1000, np.ones(parts) / parts)
-        before = np.cumsum(sizes) - sizes
-        for step in range(1, 20):
-            rows = sum(len(mlp._slice((np.zeros((m, 1)), np.zeros(m)), step, 100, 1000, 7, b)[1])
-                       for m, b in zip(sizes.tolist(), before.tolist()) if m)
-            assert rows == 100
+def test_minibatches_do_not_depend_on_partitions(spark):
+    df = spark.range(1000).select(F.array(F.col("id").cast("double")).alias("x"), (F.col("id") % 2).alias("y"))
+    for rows in (150, 2500):
+        draws = [mlp.drawn_rows(df.repartition(parts), "x", "y", rows, 7).orderBy("place").collect() for parts in (1, 9)]
+        assert draws[0] == draws[1] and rows <= len(draws[0]) <= 1.2 * rows + 200
+        times = np.bincount([int(r["x"][0]) for r in draws[0][:rows]], minlength=1000)
+        assert times.max() - times.min() <= 1
+    weights = [mlp.train_classifier(df.repartition(parts), "x", "y", (4,), steps=20, batch=10) for parts in (1, 9)]
+    assert all(np.array_equal(a, b) for a, b in zip(*weights))
+
+
+def test_networks_need_few_jobs(spark):
+    """Both fits learn a curved function with one job for very many steps."""
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(3000, 2))
+    y = (x[:, 0] * x[:, 1] > 0).astype(float)
+    df = spark.createDataFrame([(a.tolist(), b) for a, b in zip(x, y.tolist())], "x array<double>, y double").repartition(5)
+    sc = spark.sparkContext
+    for name, train, loss, args in (("batches", mlp.train_classifier, "logistic", {"steps": 1000, "lr": 0.05}),
+                                    ("all-rows", mlp.train_regressor, "squared", {"steps": 500})):
+        sc.setJobGroup(name, name)
+        params = train(df, "x", "y", (30, 30), **args)
+        jobs = len(sc.statusTracker().getJobIdsForGroup(name))
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        assert jobs <= 60
+        assert ((mlp.predict_array(params, x, loss) > 0.5) == (y > 0.5)).mean() > 0.93
 
 
 def test_networks_score_the_features_they_learn(spark, big_dir):
