@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from sideline.functions import parsing as P
 from sideline.schema import GAME_COLUMNS, GAME_KEY, SIDE_STAT_NAMES
+from sideline.sources.links import attribute, before_attribute, resolved
 
 CONTAINERS = ("all_game_info", "all_team_stats")
 
 _ANCHOR = r"(?is)<a\b[^>]*>.*?</a>"
-_HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["']"""
 _ANCHOR_TEXT = r"(?is)<a\b[^>]*>(.*?)</a>"
 
 
@@ -27,8 +27,8 @@ def _comment_in(html: Column, container: str) -> Column:
 
     Inner divs may be closed before the comment, but not the element itself.
     """
-    found = F.regexp_extract(html, r"(?s)<[a-zA-Z][^>]*\bid\s*=\s*[\"']" + container
-                             + r"[\"'][^>]*>.*?<!--.*?-->", 0)
+    found = F.regexp_extract(html, rf"(?s)<[a-zA-Z][^\s/>]*+{before_attribute('id')}"
+                             rf"(?:\"{container}\"|'{container}'|{container}(?=[\s/>]))[^>]*>.*?<!--.*?-->", 0)
     before = F.regexp_extract(found, r"(?s)^<[^>]*>(.*?)<!--", 1)
     # Open inner divs so far; once the element is closed, the count stays below zero.
     depth = F.aggregate(F.regexp_extract_all(before, F.lit(r"(?i)</?div\b"), F.lit(0)), F.lit(0),
@@ -54,14 +54,8 @@ def is_boxscore_url(url: Column) -> Column:
 
 
 def resolve_link(href: Column, page_url: Column) -> Column:
-    """Resolve ``href`` against ``page_url``: absolute, root-relative or directory-relative."""
-    origin = F.regexp_extract(page_url, r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/]+)", 1)
-    directory = F.regexp_extract(page_url, r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^?#]*/)", 1)
-    return (F.when(href.rlike(r"(?i)^https?://"), href)
-            .when(href.startswith("//"), F.concat(F.regexp_extract(page_url, r"^([a-zA-Z]+:)", 1), href))
-            .when(href.startswith("/"), F.concat(origin, href))
-            .otherwise(F.concat(F.when(directory != "", directory).otherwise(F.concat(origin, F.lit("/"))),
-                                href)))
+    """``href`` as an absolute URL: one with http or https as it is, others resolved against ``page_url``."""
+    return F.when(href.rlike(r"(?i)^https?://"), href).otherwise(resolved(href, page_url))
 
 
 def boxscore_links(pages: DataFrame, word: str = "boxscore", keep=()) -> DataFrame:
@@ -71,8 +65,9 @@ def boxscore_links(pages: DataFrame, word: str = "boxscore", keep=()) -> DataFra
     (page ids are unique).
     """
     anchors = F.regexp_extract_all(F.col("html"), F.lit(_ANCHOR), 0)
-    wanted = F.filter(anchors, lambda a: F.regexp_extract(a, _ANCHOR_TEXT, 1).contains(word))
-    hrefs = F.transform(wanted, lambda a: F.regexp_extract(a, _HREF, 1))
+    text = r"(?s)<!--.*?-->|<[^>]*>"
+    wanted = F.filter(anchors, lambda a: F.regexp_replace(F.regexp_extract(a, _ANCHOR_TEXT, 1), text, "").contains(word))
+    hrefs = F.transform(wanted, lambda a: F.replace(attribute(a, "href"), F.lit("&amp;"), F.lit("&")))
     links = F.array_distinct(F.transform(F.filter(hrefs, lambda h: h != ""),
                                          lambda h: resolve_link(h, F.col("url"))))
     return good_pages(pages).select("page_id", "url", *keep, F.explode(links).alias("link"))
