@@ -17,6 +17,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sideline.operators.levels import column_sketches, sketched_levels
 from sideline.operators.ranking import global_positions
 
 
@@ -27,27 +28,27 @@ def _both(a: str, b: str) -> Column:
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     """(a, b, n, r) for every ordered pair, Pearson over pairwise-complete rows.
 
-    One aggregate computes every unordered pair; the ordered rows are
-    unpivoted from it inside Spark.  r is NULL with fewer than two rows or a
-    zero variance.
+    One aggregate gives every column's deviation and every pair's covariance, which is all
+    that a table without NULLs needs.  With NULLs, each pair has rows of its own, and a second
+    aggregate works them out.  r is NULL with fewer than two rows or a constant column.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            aggs.append(F.count_if(_both(a, b)).alias(f"n_{tag}"))
-            aggs.append(_correlation(a, b).alias(f"r_{tag}"))
-            pairs.append((a, b, tag))
-    one = df.agg(*aggs)
-    rows = []
-    for a, b, tag in pairs:
-        r = F.col(f"r_{tag}")
-        n = F.col(f"n_{tag}")
-        r = F.when((n >= 2) & ~F.isnan(r), r)
-        rows.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), n.alias("n"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), n.alias("n"), r.alias("r")))
-    return one.select(F.inline(F.array(*rows)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    x = [F.col(c).cast("double") for c in cols]
+    one = df.agg(F.count(F.lit(1)).alias("n"), *[F.count(c).alias(f"n_{i}") for i, c in enumerate(cols)],
+                 *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(x)],
+                 *[F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i, j in pairs]).first()
+    if any(one[f"n_{i}"] < one["n"] for i in range(len(cols))):
+        one = df.agg(*[F.count_if(_both(cols[i], cols[j])).alias(f"n_{i}_{j}") for i, j in pairs],
+                     *[_correlation(cols[i], cols[j]).alias(f"r_{i}_{j}") for i, j in pairs]).first()
+        found = {(i, j): (one[f"n_{i}_{j}"], one[f"r_{i}_{j}"]) for i, j in pairs}
+    else:
+        found = {}
+        for i, j in pairs:
+            deviations = (one[f"s_{i}"] or 0.0) * (one[f"s_{j}"] or 0.0)
+            r = one[f"c_{i}_{j}"] / deviations if deviations > 0 else None
+            found[i, j] = one["n"], None if r is None or math.isnan(r) else max(-1.0, min(1.0, r))
+    rows = [(cols[a], cols[b], n, r if n >= 2 else None) for (i, j), (n, r) in found.items() for a, b in {(i, j), (j, i)}]
+    return df.sparkSession.createDataFrame(rows, "a string, b string, n bigint, r double")
 
 
 def _correlation(a: str, b: str) -> Column:
@@ -262,8 +263,10 @@ def column_levels(df: DataFrame, dtypes: dict) -> DataFrame:
     aggregate is expanded.
     """
     cols = list(dtypes)
+    # Adding 0.0 makes -0.0 the same value as 0.0.
+    values = {c: F.col(c) + 0.0 if t in ("double", "float") else F.col(c) for c, t in dtypes.items()}
     long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("v")) for c in cols])))
+        F.struct(F.lit(c).alias("variable"), v.cast("string").alias("v")) for c, v in values.items()])))
     distinct = long.filter(F.col("v").isNotNull()).select("variable", "v").distinct()
     counts = distinct.groupBy("variable").agg(F.count(F.lit(1)).alias("levels"))
     spark = df.sparkSession
@@ -274,23 +277,6 @@ def column_levels(df: DataFrame, dtypes: dict) -> DataFrame:
     return out.withColumn("rank", F.row_number().over(Window.orderBy("levels", "variable")).cast("int"))
 
 
-def approx_levels(df: DataFrame, table: str, rsd: float = 0.01, exact_below: int = 110) -> DataFrame:
-    """(table, variable, levels): HyperLogLog++ estimates, exact for small counts.
-
-    The table is unpivoted to (variable, text) so one sketch per column is
-    built by a grouped aggregate (partial sketches merge map-side).  Columns
-    whose estimate is under ``exact_below`` are recounted exactly, which is
-    cheap for columns with few values, so small counts carry no error.
-    """
-    cols = df.columns
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("v")) for c in cols])))
-    long = long.filter(F.col("v").isNotNull())
-    est = long.groupBy("variable").agg(F.approx_count_distinct("v", rsd).alias("levels"))
-    small = [r["variable"] for r in est.filter(F.col("levels") < exact_below).select("variable").collect()]
-    exact = long.filter(F.col("variable").isin(small)).distinct() \
-        .groupBy("variable").agg(F.count(F.lit(1)).alias("exact"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "variable string")
-    out = names.join(est, "variable", "left").join(exact, "variable", "left")
-    return out.select(F.lit(table).alias("table"), "variable",
-                      F.coalesce("exact", "levels", F.lit(0)).cast("bigint").alias("levels"))
+def approx_levels(df: DataFrame, table: str) -> DataFrame:
+    """(table, variable, levels): distinct non-NULL values per column from sketches, exact for small counts."""
+    return sketched_levels(column_sketches(df, df.columns)).select(F.lit(table).alias("table"), "variable", "levels")

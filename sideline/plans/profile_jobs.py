@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sideline.functions.parsing import season_of
+from sideline.operators import levels as lv
 from sideline.operators import profile as pr
 from sideline.plans import game_jobs as gj
 from sideline.schema import DIFFS, GAME_TYPES
-from sideline.storage import cut_lineage, read_table
+from sideline.storage import cut_lineage, read_table, run_folder
 
+#: Folder column of stored seasons; no column of the feed has this name.
+SEASON_PART = "feed_season"
 X_COLUMNS = DIFFS + ("margin",)
 
 
@@ -71,3 +76,22 @@ def approx_column_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = pr.approx_levels(read_table(spark, data_dir, "game_rows"), "game_rows")
     games = pr.approx_levels(cut_lineage(gj.games(spark, data_dir)), "ingest_game_exports")
     return raw.unionByName(games)
+
+
+def feed_levels_by_season(spark: SparkSession, data_dir: str, store: str | None = None,
+                          since: int | None = None) -> DataFrame:
+    """Distinct values of every column of the line feed, per season and overall (season NULL).
+
+    ``store`` keeps the seasons' sketches.  With ``since``, only that season and later ones are read
+    and stored anew; all other rows come from the store.
+    """
+    lines = read_table(spark, data_dir, "market_lines")
+    store = store or run_folder(spark, "feed_levels")
+    dated = lines.withColumn(SEASON_PART, season_of(F.col("game_date")))
+    if since is not None:
+        dated = dated.filter((F.col("game_date") >= F.make_date(F.lit(since), F.lit(8), F.lit(1))))
+    lv.keep_sketches(dated, lines.columns, SEASON_PART, store)
+    kept = spark.read.parquet(store).withColumn("season", F.col(SEASON_PART).cast("int"))
+    seasons = lv.sketched_levels(kept.filter("season is not null"), "season")
+    return seasons.unionByName(lv.sketched_levels(kept).withColumn("season", F.lit(None).cast("int"))) \
+        .select("season", "variable", "filled", "levels")
