@@ -90,12 +90,14 @@ def lasso_margin_model(train: DataFrame, features, alpha: float, label: str = "m
     return gram.linear_column(zs, beta, c), scaler
 
 
-def _accuracy(model, df: DataFrame, label: str):
-    row = model.transform(df).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("prediction") == F.col(label).cast("double")).cast("double")).alias("acc")
-    ).collect()[0]
-    return row["n"], row["acc"]
+def accuracy_score(prediction: Column, label: Column) -> Column:
+    """Share of rows whose prediction equals the label."""
+    return F.avg((prediction == label).cast("double"))
+
+
+def r2_score(prediction: Column, label: Column) -> Column:
+    """1 - squared error / squared deviation from the mean label; NULL for a constant label."""
+    return 1 - F.try_divide(F.sum((label - prediction) ** 2), F.var_pop(label) * F.count(label))
 
 
 def round_draws(round_number, seed: int) -> tuple[Column, Column]:
@@ -105,29 +107,39 @@ def round_draws(round_number, seed: int) -> tuple[Column, Column]:
 
 
 def curve_points(data: DataFrame, features, label: str, make_estimator, rounds: int, sizes,
-                 parallelism: int = 4, seed: int = 42, test_fraction: float = 0.2):
-    """[(size, n_train, train_mean, train_std, test_mean, test_std)] over shuffle rounds.
-
-    ``data`` has one row per game; a game's role in a round follows from a hash in
-    the filter, so no copy per round is stored.  Smaller training subsets are nested in
-    larger ones.  Fits run concurrently as separate Spark jobs.
+                 parallelism: int = 4, seed: int = 42, test_fraction: float = 0.2, score=accuracy_score):
+    """[(size, n_train, train_mean, train_std, test_mean, test_std)] over shuffle rounds, for any estimator.
+
+    ``make_estimator`` gives a new estimator for each fit, and ``score(prediction, label)`` the aggregate
+    that grades it.  ``data`` has one row per game and should be stored; a game's role in a round
+    follows from a hash in the filter, so no copy per round is stored.  Smaller training subsets are
+    nested in larger ones.  One aggregate counts all subsets; fits run concurrently, and each is
+    scored on its training and test rows in one pass.  A subset with a single label is not fitted.
     """
+    target = F.col(label).cast("double")
+    role, subset = round_draws(F.col("round"), seed)
+    drawn = data.select("*", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round")) \
+        .select("round", role.alias("role"), subset.alias("subset"), target.alias("y")).filter(F.col("role") >= test_fraction)
+    counted = {r["round"]: r for r in drawn.groupBy("round").agg(*[
+        F.struct(F.count_if(F.col("subset") < size).alias("n"), F.min(F.when(F.col("subset") < size, F.col("y"))).alias("low"),
+                 F.max(F.when(F.col("subset") < size, F.col("y"))).alias("high")).alias(f"size{k}")
+        for k, size in enumerate(sizes)]).collect()}
+
     def one(args):
-        r, size = args
+        r, k = args
+        found = counted[r][f"size{k}"] if r in counted else {"n": 0, "low": None, "high": None}
+        if found["low"] == found["high"]:
+            return sizes[k], found["n"], None, None
         role, subset = round_draws(r, seed)
-        train = data.filter((role >= test_fraction) & (subset < size))
-        test = data.filter(role < test_fraction)
-        n_train = train.count()
-        if n_train == 0 or train.select(label).distinct().count() < 2:
-            return size, n_train, None, None
-        model = pl.fit_scaled(train, features, make_estimator())
-        _, tr = _accuracy(model, train, label)
-        n_test, te = _accuracy(model, test, label)
-        return size, n_train, tr, te if n_test else None
-
-    tasks = [(r, s) for s in sizes for r in range(rounds)]
+        test = role < test_fraction
+        rows = data.withColumn("_test", test).filter(test | (subset < sizes[k]))
+        model = pl.fit_scaled(rows.filter(~F.col("_test")), features, make_estimator())
+        scores = {x["_test"]: x["score"] for x in model.transform(rows).groupBy("_test").agg(
+            score(F.col("prediction"), target).alias("score")).collect()}
+        return sizes[k], found["n"], scores.get(False), scores.get(True)
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, tasks))
+        results = list(pool.map(one, [(r, k) for k in range(len(sizes)) for r in range(rounds)]))
     return _summary(results, sizes)
 
 
