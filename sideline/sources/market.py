@@ -1,10 +1,10 @@
 """The market-line feed: de-duplicated quotes tied to games, and closing lines.
 
 Team names in the feed differ from the games' spelling in case, spacing and
-Unicode composition, so both sides are compared on a normalised key: trimmed,
-inner white space collapsed, under the ICU ``UNICODE_CI`` collation.  That
-collation compares canonically equivalent text (composed or decomposed
-accents) as equal and ignores case, and Spark hashes, groups and joins on
+Unicode composition, so both sides are compared on a normalised key: inner
+white space collapsed, trimmed, in lower case, under the ICU ``UNICODE`` collation.
+That collation compares canonically equivalent text (composed or decomposed
+accents) as equal, and Spark hashes, groups and joins on
 collated strings by their collation keys, so the match stays a JVM hash
 join with no Python in the path.
 """
@@ -19,12 +19,17 @@ from sideline.operators.dedupe import one_per_key
 from sideline.schema import GAME_KEY
 
 
-NAME_COLLATION = "UNICODE_CI"
+NAME_COLLATION = "UNICODE"
+WHITE = r"[\s\p{Z}]+"
 
 
 def name_key(c: Column) -> Column:
-    """Comparison key of a team name: trimmed, single-spaced, canonical and case-free."""
-    return F.collate(F.regexp_replace(F.trim(c), r"\s+", " "), NAME_COLLATION)
+    """Comparison key of a team name: single-spaced, trimmed, canonical and case-free."""
+    return F.collate(F.lower(F.trim(F.regexp_replace(c, WHITE, " "))), NAME_COLLATION)
+
+
+def trimmed(c: Column) -> Column:
+    return F.regexp_replace(c, f"^{WHITE}|{WHITE}$", "")
 
 
 def is_pick_text(text: Column) -> Column:
@@ -59,7 +64,7 @@ def clean_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
     """
     q = lines.select(
         "line_id", "book", "league", "game_date", "line_text", "total", "posted_at", "received_at",
-        F.trim("home_team").alias("q_home"), F.trim("away_team").alias("q_away"),
+        trimmed(F.col("home_team")).alias("q_home"), trimmed(F.col("away_team")).alias("q_away"),
         name_key(F.col("home_team")).alias("hk"), name_key(F.col("away_team")).alias("ak"),
         name_key(P.line_favourite(F.col("line_text"))).alias("fk"))
     q = one_per_key(q, ["league", "game_date", "hk", "ak", "line_id"])
