@@ -96,7 +96,7 @@ def _training(spark, data_dir, cutoff, seed):
 
 
 def winner_recipe(spark: SparkSession, data_dir: str, cutoff: str = gj.DEFAULT_CUTOFF,
-                  seed: int = 42) -> DataFrame:
+                  seed: int = 42, rounds: int = 10) -> DataFrame:
     """Linear SVM for winners: holdout accuracy, forward accuracy, learning curve."""
     name = "winner"
     data = _training(spark, data_dir, cutoff, seed)
@@ -108,7 +108,7 @@ def winner_recipe(spark: SparkSession, data_dir: str, cutoff: str = gj.DEFAULT_C
     hold, n_hold = _accuracy(model.transform(data.filter(F.col("split") == "test")), "prediction", "win")
     fwd_rows = forward_matchups(spark, data_dir, cutoff)
     fwd, n_fwd = _accuracy(model.transform(fwd_rows), "prediction", "win")
-    curve = mj.learning_curve(spark, data_dir, seed=seed, sizes=(1.0,), cutoff=cutoff).collect()
+    curve = mj.learning_curve(spark, data_dir, rounds, seed, sizes=(1.0,), cutoff=cutoff).collect()
     tm = curve[0]["test_mean"] if curve else None
     n_curve = data.count() - int(round(curve[0]["n_train"])) if curve and curve[0]["n_train"] else 0
     return _metrics(spark, name, [("holdout_accuracy", hold, n_hold), ("forward_accuracy", fwd, n_fwd),

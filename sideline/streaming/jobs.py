@@ -67,9 +67,11 @@ def closing_lines_batch(table: str, games: DataFrame, quarantine: str):
         clean = mk.clean_lines(batch, games)
         _quarantine(mk.unmatched(clean), quarantine, epoch)
         before = F.col("posted_at") < F.date_add(F.col("game_date"), 1).cast("timestamp")
+        # By month of the game, so a batch rewrites only the games that are quoted at the time.
+        month = (F.year("game_date") * 100 + F.month("game_date")).alias("game_month")
         quotes = clean.filter(F.col("matched") & before).select(
-            *GAME_KEY, "book", "posted_at", "line_id", "home_line", "total")
-        merge_batch(quotes, table, list(GAME_KEY) + ["book"], QUOTE_RANK, "league",
+            *GAME_KEY, month, "book", "posted_at", "line_id", "home_line", "total")
+        merge_batch(quotes, table, list(GAME_KEY) + ["book"], QUOTE_RANK, "game_month",
                     f"{table}_log", epoch)
     return on_batch
 
