@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +19,6 @@ LONGEST = 3
 FIT_ROWS = 4_000
 NO_LANGUAGE = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all n-grams (one row for each n) and where each text starts; case is ignored."""
@@ -90,7 +87,7 @@ def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray,
             for start, end in chunks(texts):
                 part = texts[start:end]
                 names, scores = [NO_LANGUAGE] * len(part), np.zeros(len(part))
-                lettered = [_LETTER.search(t) is not None for t in part]
+                lettered = [any(map(str.isalpha, t)) for t in part]
                 if languages:
                     grams, starts = _grams(part)
                     logs = np.stack([

@@ -19,6 +19,9 @@ def test_languages_of_held_out_texts(spark):
     assert all(r["lang_pred"] == r["lang"] for r in found if r["doc_id"] is not None and r["doc_id"] < 900)
     unknown = {r["doc_id"] for r in found if r["lang_pred"] == "und"}
     assert unknown == {900, 901, 902, 907}
+    letters = [(k, t, None, None) for k, t in enumerate(["½ ² ①", "٣ _ 7", "½ ñ", "12 ʰ", "中"])]
+    named = {r["row"]["doc_id"]: r["lang_pred"] != "und" for r in language.identify_languages(frame(spark, letters), *model).collect()}
+    assert named == {0: False, 1: False, 2: True, 3: True, 4: True}
     empty = language.fit_languages(frame(spark, rows).limit(0))
     assert language.identify_languages(frame(spark, rows[:1]), *empty).first()["lang_pred"] == "und"
 
