@@ -9,6 +9,7 @@ shards.  Every stage is written to the shared folder before the next one reads i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sideline.llm import decontaminate, language, mixing, near_duplicates, shards
 from sideline.llm.tables import stored
@@ -16,9 +17,14 @@ from sideline.storage import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with text in some language, learned or not; NULL texts and texts without letters go."""
-    found = language.identify_languages(docs, *language.fit_languages(docs))
-    return found.filter("lettered").select("row.*")
+    """Documents in a language that the model names; NULL texts and texts without letters go.
+
+    Where no document has a language to learn from, every text with a letter stays.
+    """
+    languages, model = language.fit_languages(docs)
+    found = language.identify_languages(docs, languages, model)
+    named = F.col("lang_pred") != language.NO_LANGUAGE
+    return found.filter(named if languages else F.col("lettered")).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
