@@ -35,7 +35,7 @@ def file_layouts(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> dic
                  .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("n")))
         for header, found in lines.groupBy("file").agg(F.min_by("value", "n").alias("header")) \
                 .groupBy("header").agg(F.sort_array(F.collect_list("file"))).collect():
-            names = tuple(next(csv.reader([header.lstrip("﻿")], delimiter=separator), ()))
+            names = tuple(next(csv.reader([header.lstrip("\ufeff")], delimiter=separator), ()))
             layouts.setdefault((separator, names), []).extend(found)
     return layouts
 
