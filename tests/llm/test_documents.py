@@ -213,3 +213,29 @@ def test_language_stage_keeps_texts_without_any_label(spark):
     left = corpus_pipeline.with_language(spark, frame(spark, docs), "")
     assert Counter(r["doc_id"] for r in left.collect()) == Counter(
         d[0] for d in docs if d[1] and re.search("[a-z]", d[1]))
+
+
+def test_batches_add_only_lines_that_the_runs_do_not_settle(spark):
+    def batch(*pairs):
+        return spark.createDataFrame([(line, line, doc) for line, doc in pairs], "a long, b long, doc_id long")
+
+    def rows(table):
+        return {tuple(r) for r in table.collect()}
+
+    runs = lines.LineRuns(spark, least_docs=3)
+    runs.add(batch((1, 10), (1, 11), (1, 12), (2, 10), (3, 10)))
+    runs.add(batch((1, 5), (2, 5), (2, 6)))  # line 1 is settled, line 2 is not
+    assert runs.levels[0] is None and rows(spark.table(runs.levels[1])) == {(1, 1, 3, 12), (2, 2, 3, 10), (3, 3, 1, 10)}
+    runs.add(batch((1, 13), (2, 9), (3, 4)))  # a later document now holds line 1
+    assert rows(spark.table(runs.levels[0])) == {(1, 1, 1, 13), (3, 3, 1, 4)}
+    assert "Exchange" not in runs._merged(*runs.levels)._jdf.queryExecution().executedPlan().toString()
+    assert rows(runs.repeated()) == {(1, 1, 13), (2, 2, 10)}
+    runs.forget()
+
+
+def test_time_for_repeated_lines_grows_with_the_text(spark):
+    text = "\n".join(f"{k} is the number of this line, which five documents hold" for k in range(30_000))
+    docs = frame(spark, [(k, text, "en", "a") for k in range(5)])
+    found = lines.drop_repeated_lines(docs).select("row.doc_id", "n_dropped", "kept").collect()
+    assert {(r["doc_id"], r["n_dropped"], r["kept"]) for r in found} == {
+        *((k, 30_000, "") for k in range(4)), (4, 0, text)}
