@@ -8,7 +8,7 @@ them.  Findings are joined back to all paths.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +39,9 @@ RULES = (
     Rule("hex", 1, "[0-9a-f]{24,}", least=24),
 )
 
+#: Matches whose positions are summed at a time.
+BLOCK = 256
+
 LEDGER_SCHEMA = "blob binary, kind string, version int, spans array<struct<start: int, end: int>>"
 
 
@@ -47,6 +50,32 @@ def blob_id(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def _ends(steps: Column) -> Column:
+    """Running sums of an array of numbers.
+
+    Blocks are summed one by one, then the block totals, so that growing lists stay short.
+    """
+    def grown(values: Column) -> Column:
+        return F.aggregate(values, F.array().cast("array<int>"), lambda sums, v: F.concat(
+            sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + v)))
+
+    def shifted(blocks: Column) -> Column:
+        def shift(totals: Column) -> Column:
+            return F.flatten(F.transform(blocks, lambda block, k: F.transform(
+                block, lambda end: end + F.coalesce(F.get(totals, k - 1), F.lit(0)))))
+        return _bound(grown(F.transform(blocks, lambda block: F.element_at(block, -1))), shift)
+
+    def blocked(steps: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), (F.size(steps) - 1).cast("int"), F.lit(BLOCK)),
+                           lambda start: grown(F.slice(steps, start + 1, BLOCK)))
+    return _bound(steps, lambda s: F.when(F.size(s) > 0, _bound(blocked(s), shifted)))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def spans_of(text: Column, rule: Rule) -> Column:
     """Start and end (exclusive, in characters) of the rule's matches in ``text``.
 
@@ -56,20 +85,17 @@ def spans_of(text: Column, rule: Rule) -> Column:
     gaps = F.transform(F.split(text, rule.pattern), F.length)
     whole = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.length)
     group = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length)
+
+    def spans(matches: Column) -> Column:
+        ends = _ends(F.transform(matches, lambda m: m["gap"] + m["whole"]))
+        found = _bound(ends, lambda e: F.transform(matches, lambda m, k: F.when(
+            m["kept"] >= rule.least, F.struct((F.get(e, k) - m["whole"]).alias("start"), F.get(e, k).alias("end")))))
+        return F.filter(found, lambda span: span.isNotNull())
+
     matches = F.arrays_zip(F.slice(gaps, 1, F.size(whole)).alias("gap"), whole.alias("whole"),
                            group.alias("kept"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
-
-    def step(state: Column, match: Column) -> Column:
-        begin = state["at"] + match["gap"]
-        end = begin + match["whole"]
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"),
-                        F.when(match["kept"] >= rule.least, F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    found = F.aggregate(matches, start, step, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), found).otherwise(start["spans"])
+    none = F.array().cast("array<struct<start: int, end: int>>")
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), _bound(matches, spans)).otherwise(none)
 
 
 def read_ledger(spark, path: str) -> DataFrame | None:

@@ -142,6 +142,17 @@ def test_ledger_scans_a_text_once_per_rule_version(spark):
     assert {r["doc_id"]: len(r["findings"]) for r in again} == {0: 1, 1: 1, 2: 0, 3: 0, 4: 0}
 
 
+def test_texts_with_very_many_secrets(spark):
+    # Made-up credentials: every third value is too short to count.
+    texts = [" ".join(f"\u00fc token={'x' * (5 + k % 3)}" for k in range(n)) for n in (1, 255, 256, 257, 70_000)]
+    rule = secrets.RULES[0]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = df.select(secrets.spans_of(df["text"], rule).alias("spans")).collect()
+    for text, row in zip(texts, found):
+        want = [m.span() for m in re.finditer(r"token=(x+)", text) if len(m[1]) >= 6]
+        assert [tuple(s) for s in row["spans"]] == want
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = frame(spark, [(k, prose(k, 20), "en", "abc"[k % 3] if k % 50 else None) for k in range(3000)])
     sized = mixing.sized_documents(docs)
