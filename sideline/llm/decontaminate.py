@@ -4,8 +4,8 @@ A seed hashes some of nine neighbouring words and ignores the others, in a fixed
 pattern, so a hit survives changed words at the ignored places.  Seeds of the
 benchmark are joined with seeds of the documents, and around every hit the
 words of both texts are compared one by one: a document holds a passage if
-at least ``similar`` of ``window`` aligned words agree.  Short items must occur word for
-word; those shorter than a seed are found by a hash of all their words.
+at least ``similar`` of ``window`` aligned words agree.  Items shorter than a seed must occur
+word for word, and are found by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ SEPARATOR = (r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\u3000-\u3003\u3008-\u3020\u
 UNSPACED = (r"[\u0E00-\x{3FFFF}&&[\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3031-\u30FF\u31F0-\u31FF"
             r"\u3400-\u4DBF\u4E00-\u9FFF\uA9E0-\uA9FF\uAA60-\uAA7F\uF900-\uFAFF\uFF66-\uFF9F"
             r"\x{20000}-\x{3FFFF}]]")
-#: Items with fewer words leave no room for changed ones: all their words must agree.
-LEAST_WORDS = 13
+#: Items with fewer words say too little for a document to go because of them.
+LEAST_WORDS = 5
 #: Rows of the benchmark's seeds that are broadcast at a time.
 BLOCK_ROWS = 200_000
 #: The first and last word of a seed choose one of 2**PAIR_BITS flags.
@@ -121,7 +121,7 @@ def _overlaps_with(docs: DataFrame, seeds: DataFrame, window: int, similar: floa
         F.sequence(F.lit(1), 2 * margin + SPAN + 1 - F.col("window")),
         lambda start: F.aggregate(F.slice("same", start, F.col("window")), F.lit(0), lambda a, b: a + b)))
     return (hits.withColumn("same", same).withColumn("matched", best / F.col("window"))
-            .filter(F.col("matched") >= F.when(F.col("window") < LEAST_WORDS, 1.0).otherwise(similar))
+            .filter(F.col("matched") >= F.when(F.col("window") < SPAN, 1.0).otherwise(similar))
             .groupBy("doc_id", "text_hash", "item_id")
             .agg(F.min("at").cast("long").alias("word"), F.max("matched").alias("matched")))
 
@@ -132,8 +132,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20,
 
     Returns doc_id, text_hash, item_id, word (where the first seed hit starts) and matched
     (the best share of equal words in a window).  NULL texts and items without words overlap
-    with nothing, and items of fewer than 13 words only where all their words occur in a row.
-    Repeated rows count once.
+    with nothing, and items of fewer than 9 words only where all their words occur in a row.
+    In an item of exactly 9 words, the first and the last must agree.  Repeated rows count once.
     """
     seeds = benchmark_seeds(benchmark, window)
     blocks = max(1, -(-seeds.count() // BLOCK_ROWS))
@@ -148,8 +148,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20,
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 20,
-                  similar: float = 0.8) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage; columns unchanged."""
+                  similar: float = 0.8, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without those that hold a benchmark passage; columns unchanged.
+
+    Items of fewer than ``least_words`` words remove nothing, as common phrases would take
+    much of a corpus with them.
+    """
+    benchmark = benchmark.filter(F.size(word_hashes(benchmark["text"])) >= least_words)
     found = stored(benchmark_overlaps(docs, benchmark, window, similar)
                    .select("doc_id", "text_hash").distinct(), "contaminated").alias("f")
     same = docs["doc_id"].eqNullSafe(F.col("f.doc_id")) & (F.xxhash64(docs["text"]) == F.col("f.text_hash"))

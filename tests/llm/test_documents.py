@@ -40,16 +40,24 @@ def test_short_items_and_scripts_without_spaces(spark):
     chinese, thai = "长江是亚洲最长的河流，它从青藏高原流向哪一片海？", "แม่น้ำสายใดยาวที่สุด"
     items = [(1, "Who wrote Hamlet?"), (2, chinese), (3, thai), (4, "?!"), (5, "Osmium"),
              (6, "Which metal melts at the lowest temperature of all?"), (7, ""),
-             (8, "name the ten largest moons of the outer planets now")]
+             (8, "name the ten largest moons of the outer planets now"),
+             (9, "in which year did the first railway cross the alps"),
+             (10, "in which year did the first steam ship cross the wide ocean")]
     docs = [(1, prose(1) + " who wrote  HAMLET, " + prose(2), "en", "a"), (2, "他问：" + chinese + "没有人知道。", "zh", "a"),
             (3, "ถามว่า" + thai + "ครับ", "th", "a"), (4, "osmium", "en", "a"), (5, "Who wrote the Hamlet", "en", "a"),
             (6, prose(3) + " which metal melts at the lowest temperature of all", "en", "a"),
             (7, "which metal melts at the lowest temperature of them", "en", "a"), (8, "?!", "en", "a"),
             (9, "name the ten largest moons of the outer planets now", "en", "a"),
-            (10, "name the ten largest moons of the outer planets then", "en", "a"), *odd_rows()]
+            (10, "name the ten largest moons of the outer planets then", "en", "a"),
+            (11, "in which year did the last railway cross the alps", "en", "a"),
+            (12, "in which year did the first steam boat cross the wide ocean", "en", "a"), *odd_rows()]
     found = decontaminate.benchmark_overlaps(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r["doc_id"], r["item_id"], r["matched"]) for r in found.collect()} == {
-        (1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 5, 1.0), (6, 6, 1.0), (9, 8, 1.0)}
+    assert {(r["doc_id"], r["item_id"], round(r["matched"], 2)) for r in found.collect()} == {
+        (1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 5, 1.0), (6, 6, 1.0), (9, 8, 1.0), (10, 8, 0.9), (11, 9, 0.9),
+        (12, 10, 0.92)}
+    left = decontaminate.decontaminate(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"] for r in left.collect()} >= {1, 4, 5, 7, 8}  # a name or a word removes no document
+    assert left.filter("doc_id in (2, 3, 6, 9, 10, 11, 12)").count() == 0
 
 
 def shingles(text):
