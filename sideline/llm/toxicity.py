@@ -2,7 +2,8 @@
 
 Words and word beginnings that labelled toxic texts use far more often than others are
 dealt into many small lexicons; each votes on a text by whether one of its entries
-occurs.  A generative model of the votes estimates, without labels, how often each
+occurs.  Patterns vote beside them: beginnings that several words of a text share, and words
+whose letters are replaced by digits or symbols.  A generative model of the votes estimates, without labels, how often each
 voter is right and how much voters repeat each other, and gives every text of the fit a
 probability.  A linear classifier on all words learns those probabilities, so it
 also weighs words that no lexicon holds.
@@ -22,30 +23,49 @@ from sideline.llm.text_arrays import chunks, mixed, word_hashes
 
 #: Hash buckets of words and word beginnings.
 BUCKETS = 1 << 18
-#: Letters of a word beginning.
-STEM = 5
+#: Bytes of a short and a long word beginning.
+STEMS = (5, 7)
+#: Digits and symbols that stand for letters, and those letters.
+DISGUISE = bytes.maketrans(b"013457@$", b"oieastas")
 #: About so many labelled documents, chosen by hash, teach the model.
 FIT_ROWS = 16_000
-#: Lexicons that vote, and entries in all of them.
-VOTERS = 12
+#: Lexicons and patterns that vote, and the most entries in all of them.
+LEXICONS, PATTERNS = 12, 4
 ENTRIES = 240
 #: Least evidence for an entry: its toxic texts times the log of how much likelier it is in them.
 EVIDENCE = 12.0
 
 
+def _bucket(hashes: np.ndarray, pattern: int) -> np.ndarray:
+    return (hashes & np.uint64(BUCKETS // 2 - 1)).astype(np.int64) * 2 + pattern
+
+
 def _features(texts: list[bytes], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of every text's words and word beginnings, and the text each belongs to.
+    """Distinct buckets of every text's words and patterns, and the text each belongs to.
 
-    With ``known`` (true or false for every bucket), only those.
+    Words and word beginnings have even buckets, patterns odd ones.  With ``known`` (true or
+    false for every bucket), only those.
     """
     words, ends = word_hashes(texts, letters_only=True)
-    stems, _ = word_hashes(texts, letters_only=True, first=STEM)
     owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    buckets = np.concatenate([mixed(words, 7), mixed(stems, 8)]) & np.uint64(BUCKETS - 1)
-    buckets, owner = buckets.astype(np.int64), np.tile(owner, 2)
+    # Each text's distinct words; the rest works on them alone.
+    _, once = np.unique(owner * BUCKETS + _bucket(mixed(words, 7), 0), return_index=True)
+    found = [(_bucket(mixed(words[once], 7), 0), owner[once])]
+    for first in STEMS:
+        stems = mixed(word_hashes(texts, letters_only=True, first=first)[0][once], 7 + first)
+        pairs, times = np.unique(owner[once] * BUCKETS + _bucket(stems, 0), return_counts=True)
+        shared = pairs[times > 1]
+        found += [(pairs % BUCKETS, pairs // BUCKETS), (shared % BUCKETS + 1, shared // BUCKETS)]
+    disguised = [k for k, text in enumerate(texts) if text.translate(DISGUISE) != text]
+    if disguised:
+        plain, ends = word_hashes([texts[k].translate(DISGUISE) for k in disguised], letters_only=True)
+        of = np.repeat(np.array(disguised), np.diff(ends, prepend=0))
+        new = ~np.isin(plain, words[once])
+        found += [(_bucket(mixed(plain[new], 7), pattern), of[new]) for pattern in (0, 1)]
+    buckets, owner = (np.concatenate(part) for part in zip(*found))
     if known is not None:
-        found = known[buckets]
-        buckets, owner = buckets[found], owner[found]
+        held = known[buckets]
+        buckets, owner = buckets[held], owner[held]
     both = np.unique(owner * BUCKETS + buckets)
     return both % BUCKETS, both // BUCKETS
 
@@ -135,8 +155,10 @@ def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, float]:
     owner = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
     entries = choose_entries(buckets, owner, toxic)
     voter = np.full(BUCKETS, -1)
-    voter[entries] = np.arange(len(entries)) % VOTERS
-    votes = np.zeros((len(toxic), VOTERS))
+    words, patterns = entries[entries % 2 == 0], entries[entries % 2 == 1]
+    voter[words] = np.arange(len(words)) % LEXICONS
+    voter[patterns] = LEXICONS + np.arange(len(patterns)) % PATTERNS
+    votes = np.zeros((len(toxic), LEXICONS + PATTERNS))
     held = voter[buckets] >= 0
     votes[owner[held], voter[buckets[held]]] = 1
     weights, bias = linear_classifier(buckets, owner, label_model(votes, toxic.mean()))

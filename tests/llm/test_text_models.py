@@ -114,3 +114,18 @@ def test_url_rules_equal_a_scan_of_all_rules(spark, monkeypatch):
     df = spark.createDataFrame(pages, "page_id long, url string")
     found = urls.filter_urls(df, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
     assert sorted(str(tuple(r)) for r in found) == sorted(str((k, *best(u))) for k, u in pages)
+
+
+def test_patterns_see_disguised_words_and_shared_beginnings():
+    def buckets(text):
+        found, owner = toxicity._features([b"", text.encode()])
+        assert (owner == 1).all()
+        return set(found.tolist())
+
+    # An insult made up for the test, spelled with digits and symbols.
+    plain, disguised = buckets("idiot"), buckets("1d10t")
+    patterns = {b for b in disguised if b % 2}
+    assert len(patterns) == 1 and not any(b % 2 for b in plain)
+    assert min(patterns) - 1 in plain
+    assert not any(b % 2 for b in buckets("wonder wonder"))  # one word twice
+    assert len({b for b in buckets("wonderful wonderfully") if b % 2}) == 2  # five and seven letters
