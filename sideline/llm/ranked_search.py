@@ -79,7 +79,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             for start, end in text_pieces(texts, SEGMENT_BYTES):
                 yield _segment(ids.slice(start, end - start), texts.slice(start, end - start))
 
-    return stored(packed_rows(docs, ["doc_id"]).mapInArrow(run, INDEX_SCHEMA), "search-index")
+    return stored(packed_rows(docs, ["doc_id"]).mapInArrow(run, INDEX_SCHEMA), "search-index", group_rows=1)
 
 
 @dataclass

@@ -16,14 +16,16 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 500_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
     """``df`` written once as Parquet under the shared folder and read back.
 
     Later passes read the written columns instead of repeating the work, and
-    a lost executor costs at most the tasks it was running.
+    a lost executor costs at most the tasks it was running.  Spark reads up to 4096 rows of
+    a row group at once, so rows of many megabytes need groups of few rows: ``group_rows``.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write if group_rows is None else df.write.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from corpus_rows import frame, odd_rows, prose
@@ -70,6 +71,14 @@ def test_search_in_blocks_of_queries(spark, monkeypatch):
     assert found == all_scores([(d[0], d[1]) for d in docs], items)
 
 
+def test_segments_are_read_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "SEGMENT_BYTES", 500)
+    index = ranked_search.build_index(frame(spark, [(k, prose(k, 30), "en", "a") for k in range(40)]).coalesce(1))
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles()]
+    assert index.count() > 5
+    assert all(m.row_group(k).num_rows == 1 for m in groups for k in range(m.num_row_groups))
+
+
 def test_search_without_documents_or_queries(spark):
     docs = frame(spark, [(1, "one two", "en", "a")])
     queries = spark.createDataFrame([(1, "one")], "item_id long, text string")
