@@ -8,10 +8,11 @@ and a single aggregate grades them all.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,26 +23,94 @@ from sideline.operators.splits import unit_hash
 from sideline.schema import GAME_KEY
 
 
+class _Elimination:
+    """One penalty's backward elimination: the fit under way and the finished fit of every feature count."""
+
+    def __init__(self, features: list, c: float):
+        self.features, self.c, self.active = features, c, list(range(len(features) + 1))
+        self.weights = self.good = np.zeros(len(features) + 1)
+        self.loss, self.models = np.inf, {}
+
+    def finish(self) -> None:
+        """Keep the fit and drop the feature with the smallest coefficient; the next fit starts from the rest."""
+        chosen, coefs = self.active[1:], self.weights[self.active[1:]]
+        self.models[len(chosen)] = ([self.features[k - 1] for k in chosen], coefs.tolist(), float(self.weights[0]))
+        weakest = chosen[int(np.argmin(np.abs(coefs)))]
+        self.active.remove(weakest)
+        self.weights = np.where(np.arange(len(self.weights)) == weakest, 0.0, self.weights)
+        self.loss = np.inf
+
+    def step(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """A Newton step from the sums over all rows at the current weights."""
+        penalty = np.append(0.0, np.full(len(self.features), 1 / self.c))
+        loss += penalty @ self.weights ** 2 / 2
+        if not np.isfinite(loss):
+            raise ValueError("features and labels must be finite numbers")
+        if loss > self.loss * (1 + 1e-10):
+            self.weights = (self.weights + self.good) / 2  # the step went too far
+            return
+        self.good, self.loss = self.weights, loss
+        own = np.ix_(self.active, self.active)
+        change = np.zeros(len(self.weights))
+        change[self.active] = np.linalg.solve((curvature + np.diag(penalty + 1e-12))[own],
+                                              (gradient + penalty * self.weights)[self.active])
+        self.weights = self.weights - change
+        if np.abs(change).max() < 1e-7:
+            self.finish()
+
+
+def elimination_paths(data: DataFrame, features, cs, least: int = 1, label: str = "win") -> dict:
+    """{c: {feature count: (features, coefficients, intercept)}} of L2-logistic backward eliminations.
+
+    sum(loss) + |w|^2 / (2c) is least for every model.  ``data`` has scaled features and a 0/1
+    label, and should be stored.  All penalties share each pass over the rows, which gives
+    the sums for one Newton step of every fit, so the passes don't multiply with the penalties.
+    """
+    features = list(features)
+    paths = [_Elimination(features, c) for c in cs]
+    low, high = data.agg(F.min(label), F.max(label)).first()
+    if low == high:  # one outcome alone is certain, whatever the features
+        for path in paths:
+            while len(path.active) > least:
+                path.weights = np.append(np.inf if high else -np.inf, np.zeros(len(features)))
+                path.finish()
+    rows = data.select(*[F.col(f).cast("double").alias(f"x{k}") for k, f in enumerate(features)],
+                       F.col(label).cast("double").alias("y"))
+    i, j = np.triu_indices(len(features) + 1)
+    while todo := [p for p in paths if len(p.active) > least]:
+        weights = np.array([p.weights for p in todo])
+
+        def sums(batches: Iterator[pd.DataFrame], weights=weights) -> Iterator[pd.DataFrame]:
+            totals = np.zeros((len(weights), 1 + weights.shape[1] + len(i)))
+            for batch in batches:
+                x, y = batch.to_numpy(), batch["y"].to_numpy()[:, None]
+                x = np.column_stack([np.ones(len(x)), x[:, :-1]])
+                score = x @ weights.T
+                p = 1 / (1 + np.exp(-np.clip(score, -500, 500)))
+                totals += np.column_stack([(np.logaddexp(0, score) - y * score).sum(axis=0), (p - y).T @ x,
+                                           (p * (1 - p)).T @ (x[:, i] * x[:, j])])
+            fit, place = np.indices(totals.shape)
+            yield pd.DataFrame({"fit": fit.ravel(), "place": place.ravel(), "v": totals.ravel()})
+
+        found = rows.mapInPandas(sums, "fit long, place long, v double") \
+            .groupBy("fit", "place").agg(F.sum("v").alias("v")).toPandas()
+        totals = np.zeros((len(todo), 1 + weights.shape[1] + len(i)))
+        totals[found["fit"], found["place"]] = found["v"]
+        for path, (loss, *rest) in zip(todo, totals):
+            curvature = np.zeros((weights.shape[1],) * 2)
+            curvature[i, j] = curvature[j, i] = rest[weights.shape[1]:]
+            path.step(loss, np.array(rest[:weights.shape[1]]), curvature)
+    return {p.c: p.models for p in paths}
+
+
 def recursive_elimination(data: DataFrame, features: list, keep: int, c: float,
                           label: str = "win") -> dict:
     """{feature: step at which it was removed} for L2-logistic backward elimination."""
-    remaining = list(features)
-    removed = {}
-    n = data.count()
-    if n == 0:
-        for step, f in enumerate(remaining[keep:], start=1):
-            removed[f] = step
-        return removed
-    step = 0
-    while len(remaining) > keep:
-        step += 1
-        va = VectorAssembler(inputCols=remaining, outputCol=pl.FEATURES_COL, handleInvalid="keep")
-        model = pl.logistic(c, n, label).fit(va.transform(data))
-        coefs = np.abs(model.coefficients.toArray())
-        weakest = remaining[int(np.argmin(coefs))]
-        removed[weakest] = step
-        remaining.remove(weakest)
-    return removed
+    if data.limit(1).count() == 0:
+        return {f: step for step, f in enumerate(features[keep:], start=1)}
+    models = elimination_paths(data, features, [c], keep + 1, label)[c]
+    return {chosen[int(np.argmin(np.abs(coefs)))]: len(features) - count + 1
+            for count, (chosen, coefs, _) in models.items()}
 
 
 def lasso_sweep(train: DataFrame, graded: DataFrame, features, alphas, label: str = "margin"):

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.functions.ladder import pick_side, prob_to_spread
 from sideline.learn import gram
 from sideline.learn import pipelines as pl
-from sideline.learn.selection import lasso_margin_model, lasso_sweep
+from sideline.learn.selection import elimination_paths, lasso_margin_model, lasso_sweep
 from sideline.learn.stored import LinearModel, all_null
 from sideline.operators import decisions as dec
 from sideline.operators import form as form_ops
@@ -253,42 +252,27 @@ def neural_regressor_recipe(spark: SparkSession, data_dir: str, cutoff: str = gj
 
 
 def logistic_selection_recipe(spark: SparkSession, data_dir: str, cutoff: str = "2016-08-01",
-                              min_week: int = 4, parallelism: int = 4) -> DataFrame:
+                              min_week: int = 4) -> DataFrame:
     """Feature count and C chosen by tuning-season hit rate; picks for the later seasons.
 
     For each C one backward elimination (nine features down to one) yields
     the model of every feature count; all (count, C) candidates are graded
     on the tuning season and the best is applied to the report seasons.
     """
-    t = gj.training_differentials(spark, data_dir, cutoff)
+    t = cut_lineage(gj.training_differentials(spark, data_dir, cutoff))
     scaler = scaling.fit_scaler(t, DIFFS)
     data = cut_lineage(scaler.transform(t, ["win"]))
-    n = data.count()
     fwd = forward_matchups(spark, data_dir, cutoff, min_week=min_week, max_week=None,
                            drop_unknown=False)
     z = fwd.select("*", *[scaler.column(f).alias(f"{f}_z") for f in DIFFS])
     tune = mj.tuning_season(fwd, cutoff)
     schema = ("league string, game_date date, home_team string, away_team string, keep int, "
               "c double, predicted_spread double, pick int")
-    if n == 0:
+    if data.limit(1).count() == 0:
         return spark.createDataFrame([], schema)
     tuning = z.filter((F.col("season") == tune) & F.col("covered").isNotNull())
 
-    def path(c):
-        # Backward elimination that keeps the model fitted at every feature count.
-        models = {}
-        remaining = list(DIFFS)
-        while remaining:
-            va = VectorAssembler(inputCols=remaining, outputCol=pl.FEATURES_COL)
-            lr = pl.logistic(c, n).fit(va.transform(data))
-            coefs = [float(x) for x in lr.coefficients.toArray()]
-            models[len(remaining)] = (list(remaining), coefs, float(lr.intercept))
-            weakest = min(range(len(coefs)), key=lambda i: abs(coefs[i]))
-            remaining.pop(weakest)
-        return c, models
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        paths = list(pool.map(path, mj.SWEEP_ALPHAS))
+    paths = elimination_paths(data, DIFFS, mj.SWEEP_ALPHAS)
 
     def prob_expr(feats, coefs, icpt):
         s = F.lit(icpt)
@@ -297,7 +281,7 @@ def logistic_selection_recipe(spark: SparkSession, data_dir: str, cutoff: str =
         return 1 / (1 + F.exp(-s))
 
     cands = []
-    for c, models in paths:
+    for c, models in paths.items():
         for keep in range(1, len(DIFFS)):
             feats, coefs, icpt = models[keep]
             cands.append((keep, c, feats, coefs, icpt))

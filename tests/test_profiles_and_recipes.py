@@ -7,11 +7,12 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
 from sideline.learn import selection
-from sideline.operators import profile
+from sideline.operators import profile, scaling
 from sideline.plans import file_jobs, game_jobs, model_jobs, recipes, scoring_jobs
-from sideline.schema import GAME_KEY
+from sideline.schema import EFF8, GAME_KEY
 
 LATE = "2018-08-01"
 
@@ -94,3 +95,26 @@ def test_winner_recipe_reports_holdout_and_later_games_apart(spark, small_dir):
     assert found["forward_accuracy"][1] == later and 0 < found["holdout_accuracy"][1] < len(train)
     assert found["holdout_accuracy"][0] > max(train.win.mean(), 1 - train.win.mean())
     assert 0.5 < found["test_mean_at_100"][0] <= 1
+
+
+def test_eliminations_share_passes_and_equal_single_fits(spark, small_dir):
+    games = game_jobs.training_differentials(spark, small_dir, LATE)
+    data = scaling.fit_scaler(games, EFF8).transform(games, ["win"]).cache()
+    passes, started = [], type(data).mapInPandas
+
+    def counted(self, *args):
+        passes.append(1)
+        return started(self, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(data), "mapInPandas", counted)
+        found = selection.elimination_paths(data, EFF8, model_jobs.SWEEP_ALPHAS)
+    assert len(passes) < len(EFF8) * 12
+    for c in (0.003,):
+        for chosen, coefs, intercept in found[c].values():
+            rows = VectorAssembler(inputCols=chosen, outputCol="features").transform(data)
+            fitted = model_jobs.pl.logistic(c, data.count()).fit(rows)
+            assert [*coefs, intercept] == pytest.approx([*fitted.coefficients, fitted.intercept], abs=1e-5)
+    won = selection.elimination_paths(data.filter("win = 1"), EFF8, [1.0])[1.0]
+    assert sorted(won) == list(range(1, 9)) and won[1] == ([EFF8[-1]], [0.0], float("inf"))
+    data.unpersist()
