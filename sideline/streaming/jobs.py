@@ -18,6 +18,7 @@ from sideline.schema import GAME_COLUMNS, GAME_KEY
 from sideline.sources import game_exports as gx
 from sideline.sources import market as mk
 from sideline.sources import pages as pg
+from sideline.storage import cut_lineage
 from sideline.streaming.upsert import merge_batch, read_if_exists, run_to_end
 
 EXPORT_RANK = ("_r_played", "_r_at", "_r_line", "_r_file")
@@ -48,8 +49,10 @@ def upsert_game_exports(stream: DataFrame, table: str, checkpoint: str, quaranti
 
 def crawl_pages_batch(table: str, quarantine: str):
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        _quarantine(pg.page_rejects(batch), quarantine, epoch)
-        recs = pg.extract_boxscores(batch)
+        # Pages are parsed once, for the rejects and the records.
+        parsed = cut_lineage(pg.parse_boxscores(pg.good_pages(batch)))
+        _quarantine(pg.page_rejects(batch, parsed), quarantine, epoch)
+        recs = parsed.filter("parsed")
         ranked = recs.select(
             F.col("played").alias("_r_played"), F.col("fetched_at").alias("_r_at"),
             F.col("page_id").alias("_r_id"), "page_id", "url", *GAME_COLUMNS)
