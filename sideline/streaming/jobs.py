@@ -67,7 +67,7 @@ def upsert_crawl_pages(stream: DataFrame, table: str, checkpoint: str, quarantin
 def closing_lines_batch(table: str, games: DataFrame, quarantine: str):
     """Clean each batch of quotes against the (static) games and keep each book's latest."""
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        clean = mk.clean_lines(batch, games)
+        clean = cut_lineage(mk.clean_lines(batch, games))
         _quarantine(mk.unmatched(clean), quarantine, epoch)
         before = F.col("posted_at") < F.date_add(F.col("game_date"), 1).cast("timestamp")
         # By month of the game, so a batch rewrites only the games that are quoted at the time.
