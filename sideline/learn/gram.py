@@ -10,9 +10,11 @@ one pass per solver iteration per candidate.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,31 @@ def stats_by(df: DataFrame, xs: list[Column], y: Column, group: str | None = Non
     return out
 
 
+def quadratic_stats_by(df: DataFrame, xs: list[Column], y: Column, group: str) -> dict:
+    """{group value: Stats} of ``xs`` followed by their products (squares too, as in ``triu_indices``), in one pass."""
+    i, j = np.triu_indices(len(xs))
+    size = 2 + len(xs) + len(i)
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {}
+        for batch in batches:
+            for g, part in batch.groupby("g"):
+                x = part.drop(columns="g").to_numpy()
+                x = np.column_stack([np.ones(len(x)), x[:, :-1], x[:, i] * x[:, j], x[:, -1]])
+                totals[g] = totals.get(g, 0.0) + x.T @ x
+        for g, total in totals.items():
+            yield pd.DataFrame({"g": g, "place": np.arange(total.size), "v": total.ravel()})
+
+    found = df.select(F.col(group).cast("long").alias("g"), *[x.cast("double").alias(f"x{k}") for k, x in enumerate(xs)],
+                      y.cast("double").alias("y")) \
+        .mapInPandas(sums, "g long, place long, v double").groupBy("g", "place").agg(F.sum("v").alias("v")).toPandas()
+    out = {}
+    for g, part in found.groupby("g"):
+        m = part.sort_values("place")["v"].to_numpy().reshape(size, size)
+        out[int(g)] = Stats(m[0, 0], m[0, 1:-1], m[0, -1], m[1:-1, 1:-1], m[1:-1, -1], m[-1, -1])
+    return out
+
+
 def lasso_from_stats(s: Stats, alpha: float, rotation: np.ndarray | None = None,
                      iters: int = 10000, tol: float = 1e-12):
     """(beta, intercept) minimising sum((y - c - x.beta)^2) / (2n) + alpha * |beta|_1.
@@ -113,6 +140,31 @@ def lasso_from_stats(s: Stats, alpha: float, rotation: np.ndarray | None = None,
     return beta, c
 
 
+def elastic_net_from_stats(s: Stats, reg: float, l1: float, basis: np.ndarray):
+    """(beta, intercept) of the elastic net that Spark's ``LinearRegression`` fits with these settings.
+
+    It is fitted on the combinations of features in the columns of ``basis``, each
+    divided by its deviation; the returned beta is mapped back to the features.  With
+    z for those and w for their coefficients, it minimises sum((y - c - z.w)^2) / (2n)
+    + reg * (l1 * |w|_1 + (1 - l1) * |w|^2 / (2 sd(y))).
+    """
+    sxx, sxy = s.centred()
+    sd = np.sqrt(np.maximum(np.einsum("ik,ij,jk->k", basis, sxx, basis) / s.n, 0.0))
+    sd_y = np.sqrt(max(s.yy / s.n - s.mean_y ** 2, 0.0))
+    beta = np.zeros(len(sxy))
+    varies = sd > 1e-7 * sd.max(initial=0.0)
+    if varies.any() and sd_y > 0:
+        z = basis[:, varies] / sd[varies]
+        zz = z.T @ sxx @ z / s.n + reg * (1 - l1) / sd_y * np.eye(z.shape[1])
+        zy = z.T @ sxy / s.n
+        if reg * l1 > 0:
+            w, _ = lasso_from_stats(Stats(1.0, np.zeros(len(zy)), 0.0, zz, zy, 0.0), reg * l1)
+        else:
+            w = np.linalg.lstsq(zz, zy, rcond=1e-12)[0]
+        beta = z @ w
+    return beta, s.mean_y - float(s.mean_x @ beta)
+
+
 def ridge_from_stats(s: Stats, alpha: float):
     """(beta, intercept) minimising sum((y - c - x.beta)^2) + alpha * |beta|^2; the intercept is free."""
     sxx, sxy = s.centred()

@@ -5,9 +5,13 @@ with its settings.  Each generation is scored by k-fold mean squared error
 (folds from a hash of the row key, so they are fixed for the whole search);
 the best half survive and the other half are refilled with mutated or
 crossed-over children, drawn from a seeded generator.  Genomes already
-scored are not refitted.  Scoring runs candidates concurrently as separate
-Spark jobs; every fit is an ordinary MLlib fit on the checkpointed
-training frame.
+scored are not refitted.
+
+All linear candidates of a search are scored from one pass over the rows: it
+sums the products of the features and of their squares and pairs in each fold,
+and these sums determine every fit and its held-out error.  Trees, forests and
+boosted trees are MLlib fits, one per candidate and fold, that run concurrently
+on the cached training rows.
 """
 
 from __future__ import annotations
@@ -15,7 +19,10 @@ from __future__ import annotations
 import json
 import random
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import add
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import MinMaxScaler, PCA, PolynomialExpansion, StandardScaler, VectorAssembler
@@ -24,6 +31,9 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sideline.learn import gram
+from sideline.operators.scaling import fit_scaler
+
 SPACE = {
     "pre": ["none", "standard", "minmax", "pca", "poly2"],
     "model": ["linear", "tree", "forest", "gbt"],
@@ -103,21 +113,52 @@ def build(genome: dict, features, label: str, seed: int) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def cv_mse(data: DataFrame, genome: dict, features, label: str, k: int, seed: int) -> float:
-    """Mean over folds of the held-out mean squared error."""
-    ev = RegressionEvaluator(labelCol=label, metricName="mse")
+def linear_basis(pre: str, train: gram.Stats, d: int) -> np.ndarray:
+    """The preprocessed features as combinations (columns) of the ``d`` features and their products.
+
+    Constants are left out, as every fit has an intercept.  The regression divides
+    each column by its deviation, so scaled features are the features themselves.
+    """
+    basis = np.eye(len(train.sx))
+    if pre not in ("pca", "poly2"):
+        return basis[:, :d]
+    sxx, _ = train.centred()
+    sxx, mean = sxx[:d, :d], train.mean_x[:d]
+    sd = np.sqrt(np.diag(sxx) / train.n)
+    scale = np.divide(1.0, sd, out=np.zeros(d), where=sd > 1e-9)
+    if pre == "pca":
+        return basis[:, :d] @ (scale[:, None] * np.linalg.eigh(sxx * np.outer(scale, scale))[1])
+    i, j = np.triu_indices(d)
+    pairs = np.arange(len(i)) + d
+    np.subtract.at(basis, (i, pairs), mean[j])
+    np.subtract.at(basis, (j, pairs), mean[i])
+    return basis * np.append(scale, scale[i] * scale[j])
+
+
+def linear_mse(folds: dict, genome: dict, d: int) -> float:
+    """Mean over folds of a linear candidate's held-out mean squared error, from the folds' statistics."""
     errs = []
-    for f in range(k):
-        train = data.filter(F.col("fold") != f)
-        test = data.filter(F.col("fold") == f)
-        model = build(genome, features, label, seed).fit(train)
-        errs.append(ev.evaluate(model.transform(test)))
-    return float(sum(errs) / len(errs))
+    for fold, held in folds.items():
+        train = reduce(add, (s for f, s in folds.items() if f != fold))
+        fit = gram.elastic_net_from_stats(train, genome["reg"], genome["l1"], linear_basis(genome["pre"], train, d))
+        errs.append(held.sse(*fit) / held.n)
+    # Equal models stay equal whatever the order in which their sums were added.
+    return round(float(np.mean(errs)), 9)
+
+
+def fold_mse(data: DataFrame, genome: dict, features, label: str, fold: int, seed: int) -> float:
+    """Mean squared error on one fold of the pipeline fitted on the others."""
+    model = build(genome, features, label, seed).fit(data.filter(F.col("fold") != fold))
+    return RegressionEvaluator(labelCol=label, metricName="mse").evaluate(
+        model.transform(data.filter(F.col("fold") == fold)))
 
 
 def evolve(data: DataFrame, features, label: str, generations: int = 5, population: int = 10,
-           k: int = 5, seed: int = 42, parallelism: int = 4):
-    """[(generation, candidate, description, cv_mse)] for every scored candidate."""
+           seed: int = 42, parallelism: int = 4):
+    """[(generation, candidate, description, cv_mse)] for every scored candidate; ``data`` has a ``fold`` column."""
+    data = data.select("fold", label, *features).persist()
+    scaler = fit_scaler(data, features)
+    folds = gram.quadratic_stats_by(data, [scaler.column(f) for f in features], F.col(label), "fold")
     rng = random.Random(seed)
     pop = []
     while len(pop) < population:
@@ -128,10 +169,12 @@ def evolve(data: DataFrame, features, label: str, generations: int = 5, populati
     board = []
     for gen in range(generations):
         todo = [g for g in pop if describe(g) not in scores]
+        fits = [(g, f) for g in todo if g["model"] != "linear" for f in folds]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(lambda g: cv_mse(data, g, features, label, k, seed), todo))
-        for g, s in zip(todo, results):
-            scores[describe(g)] = s
+            errs = iter(list(pool.map(lambda x: fold_mse(data, x[0], features, label, x[1], seed), fits)))
+        for g in todo:
+            scores[describe(g)] = linear_mse(folds, g, len(features)) if g["model"] == "linear" \
+                else float(np.mean([next(errs) for _ in folds]))
         for i, g in enumerate(pop):
             board.append((gen, i, describe(g), scores[describe(g)]))
         ranked = sorted(pop, key=lambda g: (scores[describe(g)], describe(g)))
@@ -149,6 +192,7 @@ def evolve(data: DataFrame, features, label: str, generations: int = 5, populati
                 seen.add(describe(child))
                 children.append(child)
         pop = parents + children
+    data.unpersist()
     return board
 
 

@@ -371,20 +371,21 @@ SEARCH_CUTOFF = "2016-08-01"
 
 def model_search(spark: SparkSession, data_dir: str, cutoff: str = SEARCH_CUTOFF,
                  generations: int = 5, population: int = 10, k: int = 5, seed: int = 42,
-                 model_dir: str | None = None) -> DataFrame:
+                 model_dir: str | None = None, games: DataFrame | None = None) -> DataFrame:
     """Leaderboard of an evolutionary pipeline search on volume differentials (margin label).
 
     Every scored candidate is a row; the winner is refitted on all training
-    rows and saved, and its path is given on the best row.
+    rows and saved, and its path is given on the best row.  ``games`` spares
+    reading the exports where the caller has stored the games already.
     """
     from sideline.learn import search
     schema = ("generation int, candidate int, pipeline string, cv_mse double, rank int, "
               "best boolean, model_path string")
-    t = volume_differentials(gj.stored_games(spark, data_dir), cutoff)
+    t = volume_differentials(gj.games(spark, data_dir) if games is None else games, cutoff)
     data = cut_lineage(sp.kfold_ids(t, k, seed))
     if data.limit(1).count() == 0:
         return spark.createDataFrame([], schema)
-    board = search.evolve(data, VOL8, "margin", generations, population, k, seed)
+    board = search.evolve(data, VOL8, "margin", generations, population, seed)
     order = sorted(board, key=lambda r: (r[3], r[0], r[1]))
     winner = order[0][2]
     out = model_dir or run_folder(spark, "search_winner")

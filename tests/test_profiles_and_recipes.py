@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 
-from sideline.learn import selection
+from sideline.learn import search, selection
 from sideline.operators import profile, scaling
 from sideline.plans import file_jobs, game_jobs, model_jobs, recipes, scoring_jobs
 from sideline.schema import EFF8, GAME_KEY
@@ -79,6 +79,22 @@ def test_search_keeps_its_best_pipeline(spark, small_dir):
     assert ((fitted.prediction - fitted.margin) ** 2).mean() < 1.05 * fitted.margin.var()
 
 
+def test_linear_candidates_share_one_pass_and_equal_spark_fits(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(150, 4))
+    rows = [(*map(float, r[:3]), float(3 * r[0] - 20 * r[1] + r[1] * r[2] + r[3]), k % 3) for k, r in enumerate(x)]
+    data = spark.createDataFrame(rows, "a double, b double, c double, margin double, fold int").cache()
+    fitted = []
+    with monkeypatch.context() as patch:
+        patch.setattr(search, "fold_mse", lambda data, genome, *rest: fitted.append(genome["model"]) or 1e9)
+        board = search.evolve(data, list("abc"), "margin", generations=2)
+    assert fitted and "linear" not in fitted
+    linear = {g["pre"]: (g, mse) for g, mse in ((search.genome_of(r[2]), r[3]) for r in board) if g["model"] == "linear"}
+    assert {"none", "standard", "pca", "poly2"} <= set(linear)
+    for genome, mse in linear.values():
+        single = [search.fold_mse(data, genome, list("abc"), "margin", fold, 42) for fold in range(3)]
+        assert mse == pytest.approx(np.mean(single), rel=1e-5)
+
+
 def test_neural_recipes_grade_every_later_game(spark, small_dir):
     later = recipes.forward_matchups(spark, small_dir, LATE)
     graded, pushes = later.filter("covered is not null").count(), later.filter("push").count()
