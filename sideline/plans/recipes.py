@@ -355,13 +355,13 @@ def model_search_recipe(spark: SparkSession, data_dir: str, cutoff: str = mj.SEA
     schema = ("league string, game_date date, home_team string, away_team string, week int, "
               "predicted_margin double, home_line double, pick int, covered int, hit int, "
               "pipeline string, model_path string")
-    board = mj.model_search(spark, data_dir, cutoff, seed=seed)
+    w = gj.stored_weeks(spark, data_dir)
+    board = mj.model_search(spark, data_dir, cutoff, seed=seed, games=w)
     best = board.filter("best").collect()
     if not best:
         return spark.createDataFrame([], schema)
     winner = best[0]
     model = PipelineModel.load(winner["model_path"])
-    w = gj.stored_weeks(spark, data_dir)
     form = form_ops.team_form(tg.team_games(w), wk.last_weeks(w), [s for _, s in VOL_OF_STAT])
     m = mu.matchup_features(w, form, min_week, VOL_OF_STAT) \
         .filter((F.col("game_date") >= F.lit(cutoff).cast("date")) & (F.col("week") <= max_week))
